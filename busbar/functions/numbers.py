@@ -19,9 +19,9 @@ def rounded(value: str, places: int) -> str:
     Spark rounds every double through its decimal text. That only matters close to a tie, so all other
     values are rounded arithmetically.
     """
-    scaled = f"(({value}) * 1e{places})"
-    clear_of_tie = f"abs({scaled} - rint({scaled})) < 0.499D AND abs({scaled}) < 1e12"
-    return f"IF({clear_of_tie}, rint({scaled}) / 1e{places} + 0D, round({value}, {places}))"
+    nearest = f"(rint(({value}) * 1e{places}) / 1e{places} + 0D)"
+    clear_of_tie = f"abs(({value}) - {nearest}) < 0.499e-{places} AND abs({nearest}) < 1e{12 - places}"
+    return f"IF({clear_of_tie}, {nearest}, round({value}, {places}))"
 
 
 def exact_mean(value: str, places: int) -> str:

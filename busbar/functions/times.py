@@ -1,9 +1,9 @@
 """Calendar features and time arithmetic that never consult the session's time zone."""
 
 import math
-from datetime import datetime
+from collections.abc import Callable
 
-from busbar.functions.numbers import rounded
+from busbar.functions.literals import array_literal
 
 HOUR_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}"
 
@@ -14,11 +14,6 @@ WEEKEND_DAYS = (1, 7)
 PEAK_HOURS = ((7, 10), (17, 21))
 
 
-def time_literal(moment: datetime) -> str:
-    """A UTC moment as a constant."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
-
-
 def parse_hour(text: str) -> str:
     """Text such as `2024-03-05T06` as a time; null unless it is a real time of exactly that form."""
     return rf"IF({text} RLIKE r'\A{HOUR_PATTERN}\z', try_cast({text} || ':00' AS TIMESTAMP_NTZ), NULL)"
@@ -61,6 +56,10 @@ def is_peak_hour(hour: str) -> str:
 
 
 def cyclical_encoding(name: str, value: str, period: int) -> dict[str, str]:
-    """`<name>_sin` and `<name>_cos`, which place the end of a cycle next to its start."""
-    angle = f"{value} * {math.tau / period!r}D"
-    return {f"{name}_{wave}": rounded(f"{wave}({angle})", 4) for wave in ("sin", "cos")}
+    """`<name>_sin` and `<name>_cos` of a whole number, which place the end of a cycle next to its start."""
+
+    def looked_up(wave: Callable[[float], float]) -> str:
+        table = (round(wave(step * math.tau / period), 4) + 0.0 for step in range(period))
+        return f"get({array_literal(table, 'double')}, pmod({value}, {period}))"
+
+    return {f"{name}_sin": looked_up(math.sin), f"{name}_cos": looked_up(math.cos)}

@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from busbar.operators.keys import shuffle_order
 from busbar.operators.ordering import TotalOrder
@@ -41,13 +40,13 @@ class Split:
         """The `timestamp` and `region` of every row, with its `position`, `split` and `fold`."""
         order = self._order(rows)
         block = " + ".join(f"INT(position >= {start})" for start in self.block_starts(order.size))
-        return self._labelled(order.numbered().select(*_TIME_ORDER, "position"), F.expr(block))
+        return self._labelled(order.numbered().selectExpr(*_TIME_ORDER, "position", f"{block} AS _block"))
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add `split` and `fold`. `rows` are read twice, but only their keys are ever shuffled."""
         order = self._order(rows)
-        block = order.cuts_at(self.block_starts(order.size)).passed()
-        return self._labelled(self._with_sort_key(rows), block).drop("_shuffle")
+        starts = order.cuts_at(self.block_starts(order.size))
+        return self._labelled(starts.count_passed(self._with_sort_key(rows), "_block"))
 
     def _with_sort_key(self, rows: DataFrame) -> DataFrame:
         if self.shuffle_seed is None:
@@ -58,7 +57,7 @@ class Split:
         keys = self._with_sort_key(rows.select(*_TIME_ORDER))
         return TotalOrder.of(keys, keys.columns)
 
-    def _labelled(self, rows: DataFrame, block: Column) -> DataFrame:
+    def _labelled(self, rows: DataFrame) -> DataFrame:
         in_training = f"_block <= {self.folds}"
         labels = (f"IF({in_training}, 'train', 'test') AS split", f"IF({in_training}, _block, NULL) AS fold")
-        return rows.withColumn("_block", block).selectExpr(*rows.columns, *labels)
+        return rows.selectExpr("*", *labels).drop("_block", "_shuffle")

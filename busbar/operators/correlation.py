@@ -1,12 +1,11 @@
 """Pearson correlations in which each pair of columns uses all rows where both are present."""
 
-import json
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from busbar.functions.literals import array_literal
 from busbar.operators.frames import summarize
 
 
@@ -16,8 +15,8 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     Each task keeps one small accumulator per pair of columns, and only those are shuffled.
     """
     columns = sorted({name for pair in pairs for name in pair})
-    places = json.dumps([{"a": columns.index(a), "b": columns.index(b)} for a, b in pairs])
-    listed = f"inline(from_json('{places}', 'array<struct<a:int,b:int>>'))"
+    places = [{"a": columns.index(a), "b": columns.index(b)} for a, b in pairs]
+    listed = f"inline({array_literal(places, 'struct<a:int,b:int>')})"
     numbers = ", ".join(f"CAST(`{name}` AS DOUBLE)" for name in columns)
 
     values = (
@@ -33,15 +32,14 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
         varies="min(x) < max(x) AND min(y) < max(y)",
         pearson="try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))",
     )
-    names = F.lit(columns)
     return (
         rows.sparkSession.sql(f"SELECT {listed}")
         .join(moments, ["a", "b"], "left")
-        .select(
-            names[F.col("a")].alias("feature_a"),
-            names[F.col("b")].alias("feature_b"),
-            F.expr("coalesce(pair_count, 0) AS pair_count"),
-            F.expr("IF(varies, IF(a = b OR abs(pearson) > 1, sign(pearson), pearson), NULL) AS correlation"),
+        .selectExpr(
+            f"{array_literal(columns)}[a] AS feature_a",
+            f"{array_literal(columns)}[b] AS feature_b",
+            "coalesce(pair_count, 0) AS pair_count",
+            "IF(varies, IF(a = b OR abs(pearson) > 1, sign(pearson), pearson), NULL) AS correlation",
         )
     )
 

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from busbar.functions.literals import array_literal
 from busbar.operators.frames import summarize, with_formulas
 from busbar.operators.pieces import Cuts, cuts_for_large_groups, even_cuts
 from busbar.runtime import materialize
@@ -27,9 +28,9 @@ class TotalOrder:
         """Store `rows`, cut them into pieces and count those. A row takes up `weight` positions."""
         rows = materialize(rows)
         cuts = even_cuts(rows.select(*order), rows.count())
-        pieces = rows.withColumn("_piece", cuts.passed())
+        pieces = cuts.count_passed(rows, "_piece")
         sizes = dict(summarize(pieces, ["_piece"], size=f"sum({weight})").collect())
-        before = accumulate((sizes.get(piece, 0) for piece in range(cuts.count + 1)), initial=0)
+        before = accumulate((sizes.get(piece, 0) for piece in range(len(cuts.keys) + 1)), initial=0)
         return cls(pieces, tuple(order), weight, tuple(before))
 
     @property
@@ -50,7 +51,7 @@ class TotalOrder:
         return Cuts.gather(found.where("position = wanted").select(*self.order))
 
     def _number(self, pieces: DataFrame) -> DataFrame:
-        before = f"from_json('{list(self.rows_before_piece)}', 'array<bigint>')[_piece]"
+        before = f"{array_literal(self.rows_before_piece, 'bigint')}[_piece]"
         window = f"PARTITION BY _piece ORDER BY {', '.join(self.order)} ROWS UNBOUNDED PRECEDING"
         return with_formulas(pieces, {"position": f"{before} + sum({self.weight}) OVER ({window})"}).drop("_piece")
 
@@ -64,7 +65,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amo
     if cuts is None:
         return _totals_in_window(rows, by, order, amounts)
 
-    pieces = rows.withColumn("_piece", F.struct(cuts.passed().alias("number"), *by))
+    pieces = cuts.count_passed(rows, "_piece").withColumn("_piece", F.struct("_piece", *by))
     sums = summarize(pieces, ["_piece", *by], **{amount: f"sum({amount})" for amount in amounts})
     carried = _totals_in_window(sums, by, ["_piece"], amounts).selectExpr(
         "_piece",

@@ -9,9 +9,12 @@ before the main job starts, so a retried task puts every row into the same piece
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
+
+from busbar.functions.literals import text_literal
+from busbar.operators.frames import evaluate_once, with_formulas
 
 # A group up to this many rows is never worth splitting.
 SMALL_GROUP_SETTING = "spark.busbar.smallGroupRows"
@@ -22,37 +25,38 @@ MAX_PIECES = 32_768
 SAMPLES_PER_PIECE = 16
 PIECES_PER_TASK = 4
 
-_LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_LOSSLESS_JSON = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """An ascending list of keys, held as a constant of the query plan."""
+    """An ascending list of keys, each as JSON, that becomes a constant of the query plan."""
 
-    columns: tuple[str, ...]
-    keys: Column
-    count: int
+    key_type: StructType
+    keys: Sequence[str]
 
     @classmethod
     def gather(cls, keys: DataFrame, every: int = 1) -> "Cuts":
         """Cut at each `every`-th row of `keys` in ascending order. The caller bounds the size of `keys`."""
-        ascending = F.sort_array(F.collect_list(F.struct(*keys.columns)))
-        chosen = F.filter(ascending, lambda _, place: (place + 1) % every == 0)
-        text, count = (
-            keys.agg(chosen.alias("cuts")).select(F.to_json("cuts", _LOSSLESS_JSON), F.size("cuts")).first()
-        )
-        return cls(tuple(keys.columns), F.from_json(F.lit(text), ArrayType(keys.schema), _LOSSLESS_JSON), count)
-
-    def passed(self) -> Column:
-        """How many cuts lie at or before the row, found by binary search."""
-        key = F.struct(*self.columns)
-        strides = [2**power for power in reversed(range(max(self.count, 1).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            ahead = passed + stride
-            return F.when(F.try_element_at(self.keys, ahead) <= key, ahead).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        ascending = f"sort_array(collect_list(struct({', '.join(keys.columns)})))"
+        chosen = f"filter({ascending}, (key, place) -> (place + 1) % {every} = 0)"
+        [texts] = keys.selectExpr(f"transform({chosen}, key -> to_json(key, {_LOSSLESS_JSON}))").first()
+        return cls(keys.schema, texts)
+
+    def count_passed(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column `name`: how many cuts lie at or before the row.
+
+        This is a binary search with one projection per level, which Spark compiles; a loop over an array
+        would be interpreted and cost several times as much.
+        """
+        key = f"struct({', '.join(self.key_type.names)})"
+        searching = rows.selectExpr("*", "0 AS _branch")
+        for power in reversed(range(len(self.keys).bit_length())):
+            stride = 2**power
+            level = text_literal(f"[{','.join(self.keys[stride - 1 :: 2 * stride])}]")
+            cut = f"get(from_json({level}, 'array<{self.key_type.simpleString()}>', {_LOSSLESS_JSON}), _branch)"
+            searching = with_formulas(searching, {"_branch": f"2 * _branch + IF({cut} <= {key}, 1, 0)"})
+        return evaluate_once(searching, **{name: "_branch"}).drop("_branch")
 
 
 def task_rows(spark: SparkSession, total_rows: int) -> int:

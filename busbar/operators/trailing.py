@@ -35,9 +35,7 @@ class TrailingWindow:
 
         stretch = Window.partitionBy("stretch")
         marks = (
-            rows.select(series, time)
-            .distinct()
-            .withColumn("stretch", cuts.passed())
+            cuts.count_passed(rows.select(series, time).distinct(), "stretch")
             .withColumn("place", F.row_number().over(stretch.orderBy(series, time)))
             .where(F.col("place") <= lookback + 1)
             .withColumn("last_place", F.max("place").over(stretch))
@@ -50,7 +48,7 @@ class TrailingWindow:
         if self.marks is None:
             return add_columns(rows, f"PARTITION BY {self.series} ORDER BY {self.time}")
 
-        overlapping = rows.withColumn("_marks", self.marks.passed()).selectExpr(
+        overlapping = self.marks.count_passed(rows, "_marks").selectExpr(
             "*", "explode(sequence(_marks DIV 2, (_marks + 1) DIV 2)) AS _piece"
         )
         computed = add_columns(overlapping, f"PARTITION BY _piece, {self.series} ORDER BY {self.time}")

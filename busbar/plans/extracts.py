@@ -7,7 +7,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from busbar.functions.times import time_literal
+from busbar.functions.literals import time_literal
 from busbar.operators.frames import summarize, with_formulas
 from busbar.operators.ordering import TotalOrder
 from busbar.runtime import map_concurrently

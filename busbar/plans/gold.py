@@ -84,12 +84,14 @@ def join_observations(demand: DataFrame, mix: DataFrame | None, weather: DataFra
 
 
 def _with_history(rows: DataFrame, window: str) -> DataFrame:
-    return with_rolling(with_lags(rows, window, LAGS), window, ROLLING)
+    # The lags come last so that the rounding is compiled apart from the row features. Together they
+    # would make one generated method too long for the JVM to optimise, and run several times slower.
+    rounding = {name: rounded(name, ROLLING_PLACES[rolling.column]) for name, rolling in ROLLING.items()}
+    return with_lags(with_formulas(with_rolling(rows, window, ROLLING), rounding), window, LAGS)
 
 
 def _with_row_features(rows: DataFrame) -> DataFrame:
-    rounding = {name: rounded(name, ROLLING_PLACES[rolling.column]) for name, rolling in ROLLING.items()}
-    rows = with_formulas(rows, {**rounding, **times.calendar_parts("timestamp")})
+    rows = with_formulas(rows, times.calendar_parts("timestamp"))
     formulas = {
         **calendar_region_formulas(),
         "demand_log": energy.demand_log("demand_mwh"),

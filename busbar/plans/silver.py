@@ -15,7 +15,7 @@ from busbar.functions import energy
 from busbar.functions.numbers import decimal_number, finite
 from busbar.functions.times import calendar_parts
 from busbar.operators.distributions import approximate_quartiles, column_frequencies, lower_medians
-from busbar.operators.frames import union_labelled, with_formulas
+from busbar.operators.frames import evaluate_once, union_labelled, with_formulas
 from busbar.operators.keys import first_per_key
 from busbar.operators.quality import null_report
 from busbar.runtime import materialize, run_concurrently, small_frame
@@ -66,8 +66,8 @@ class BronzeRows:
 
 def usable_demand(bronze: DataFrame) -> DataFrame:
     """The rows with a time, a region and a positive number for demand. Keys may still repeat."""
-    typed = with_formulas(bronze, {"demand_mwh": decimal_number("CAST(demand_mwh AS STRING)")})
-    return typed.where("timestamp IS NOT NULL AND region IS NOT NULL AND demand_mwh > 0")
+    keyed = bronze.where("timestamp IS NOT NULL AND region IS NOT NULL")
+    return evaluate_once(keyed, demand_mwh=decimal_number("CAST(demand_mwh AS STRING)")).where("demand_mwh > 0")
 
 
 def first_demand(rows: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from busbar.functions.numbers import decimal_number
-from busbar.operators.frames import union_all, union_labelled, with_formulas
+from busbar.operators.frames import union_all, union_labelled
 from busbar.operators.quality import coverage
 from busbar.plans import bronze, extracts, reports
 from busbar.queries.common import bronze_tables, read, working_copy
@@ -76,19 +75,11 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().drop("payload")
 
 
-def with_numbers(rows: DataFrame) -> DataFrame:
-    """Bronze rows as readers want them: demand text as a number, and NaN as null."""
-    numbers = {name: f"nanvl({name}, NULL)" for name, data_type in rows.dtypes if data_type == "double"}
-    if "demand_mwh" in rows.columns:
-        numbers["demand_mwh"] = decimal_number("demand_mwh")
-    return with_formulas(rows, numbers)
-
-
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     inputs = InputTables(spark, data_dir)
     warehouse = working_copy(inputs, [feed])
     bronze.run(warehouse, inputs, [feed])
-    return with_numbers(warehouse.append_only(feed.table).read())
+    return bronze.with_numbers(warehouse.append_only(feed.table).read())
 
 
 def ingest_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,44 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from busbar.plans.bronze import series_report
+from busbar import streaming
+from busbar.plans.bronze import series_report, with_numbers
 from busbar.queries.common import saved_models, working_copy
-from busbar.queries.ingestion import with_numbers
 from busbar.sources.feeds import ALL_FEEDS, DEMAND
 from busbar.sources.inputs import InputTables
 from busbar.storage.warehouse import Warehouse
-from busbar.streaming import bronze, demand, generation, requests
 
 
 def stream_ingest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that streaming the demand responses adds to bronze: one per unseen key."""
     inputs = InputTables(spark, data_dir)
-    added = bronze.run(working_copy(inputs, [DEMAND]), inputs, [DEMAND])
+    added = streaming.load_bronze(working_copy(inputs, [DEMAND]), inputs, [DEMAND])
     return with_numbers(added[DEMAND.table.full_name])
 
 
 def stream_bronze_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each series gains from streaming all four kinds of responses into bronze."""
     inputs = InputTables(spark, data_dir)
-    return series_report(bronze.run(working_copy(inputs, ALL_FEEDS), inputs), count="added_rows")
+    return series_report(streaming.load_bronze(working_copy(inputs, ALL_FEEDS), inputs), count="added_rows")
 
 
 def stream_silver_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver demand table as maintained from a stream of bronze rows."""
-    return demand.run_silver(Warehouse.scratch(spark), InputTables(spark, data_dir).stream("bronze_demand"))
+    stream = InputTables(spark, data_dir).stream("bronze_demand")
+    return streaming.maintain_silver_demand(Warehouse.scratch(spark), stream)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing demand-spike alerts as maintained from a stream of bronze rows."""
-    return demand.run_alerts(Warehouse.scratch(spark), InputTables(spark, data_dir).stream("bronze_demand"))
+    stream = InputTables(spark, data_dir).stream("bronze_demand")
+    return streaming.maintain_spike_alerts(Warehouse.scratch(spark), stream)
 
 
 def stream_fuel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuel mix table as maintained from a stream of bronze rows."""
-    return generation.run(Warehouse.scratch(spark), InputTables(spark, data_dir).stream("bronze_generation"))
+    stream = InputTables(spark, data_dir).stream("bronze_generation")
+    return streaming.maintain_fuel_mix(Warehouse.scratch(spark), stream)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer, a prediction or a refusal, for every request of the streamed log."""
     stream = InputTables(spark, data_dir).stream("score_requests")
-    return requests.run(Warehouse.scratch(spark), stream, saved_models(spark, data_dir))
+    return streaming.answer_requests(Warehouse.scratch(spark), stream, saved_models(spark, data_dir))

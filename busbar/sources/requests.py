@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from busbar.functions.json_text import is_json_object, member, object_members, tag_strings, untagged
+from busbar.functions.literals import array_literal
 from busbar.functions.numbers import decimal_number
 from busbar.operators.frames import evaluate_once
 from busbar.schemas import INTEGER_FEATURES, MODEL_FEATURES
@@ -12,14 +13,15 @@ from busbar.schemas import INTEGER_FEATURES, MODEL_FEATURES
 ACCEPTED = "ok"
 
 
-def _number(value: str) -> str:
-    """SQL for a tagged JSON value as a double: numbers, booleans and numeric text count."""
-    text = decimal_number(f"coalesce({untagged(value)}, {value})")
-    return f"CASE {value} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {text} END"
+def _numeral(value: str) -> str:
+    """SQL for a tagged JSON value as the text of a finite number. Numbers, booleans and numeric text count."""
+    text = f"coalesce({untagged(value)}, {value})"
+    numeral = f"IF({decimal_number(text)} IS NULL, NULL, {text})"
+    return f"CASE {value} WHEN 'true' THEN '1' WHEN 'false' THEN '0' ELSE {numeral} END"
 
 
 def check_requests(log: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """One row per request with its `status`, its `missing` and `extra` names, and its `inputs` in order.
+    """One row per request with its `status`, its `missing` and `extra` names, and its `inputs` as text.
 
     The status is the first that applies: 'malformed' (not one JSON object), 'bad_fields' (anything but
     a `features` object at the top), 'bad_value', 'feature_mismatch', or else 'ok'.
@@ -31,10 +33,10 @@ def check_requests(log: DataFrame, features: Sequence[str] = MODEL_FEATURES) ->
     rows = evaluate_once(
         rows,
         names=f"reverse(transform(map_keys(sent), name -> {untagged('name')}))",
-        numbers=f"reverse(transform(map_values(sent), value -> {_number('value')}))",
+        numbers=f"reverse(transform(map_values(sent), value -> {_numeral('value')}))",
     )
 
-    required = f"array({', '.join(repr(name) for name in features)})"
+    required = array_literal(features)
     rows = evaluate_once(
         rows,
         missing=f"sort_array(array_except({required}, names))",
@@ -64,8 +66,10 @@ def model_inputs(checked: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
     Integer features are truncated toward zero and stop at the limits of 64 bits.
     """
 
-    def typed(name: str, value: str) -> str:
-        return f"IF({value} < 0, ceil({value}), floor({value}))" if name in INTEGER_FEATURES else value
+    def typed(name: str, text: str) -> str:
+        if name not in INTEGER_FEATURES:
+            return f"DOUBLE({text})"
+        return f"coalesce(try_cast({text} AS BIGINT), IF(DOUBLE({text}) < 0, ceil(DOUBLE({text})), floor(DOUBLE({text}))))"
 
     columns = (f"{typed(name, f'inputs[{place}]')} AS {name}" for place, name in enumerate(features))
     return checked.where(f"status = '{ACCEPTED}'").selectExpr("request_id", "received_at", *columns)

@@ -27,6 +27,9 @@ SPIKE_ALERTS = TableSpec("gold", "spike_alerts", schemas.SPIKE_ALERTS, READING_K
 PREDICTIONS = TableSpec("serving", "predictions", schemas.REQUEST_PREDICTIONS, ("request_id",), "received_at")
 REFUSALS = TableSpec("serving", "refusals", schemas.REFUSED_REQUESTS, ("request_id",), "received_at")
 
+APPEND_ONLY_TABLES = (BRONZE_DEMAND, BRONZE_GENERATION, BRONZE_WEATHER, BRONZE_LOAD, QUARANTINE, PREDICTIONS, REFUSALS)
+REWRITABLE_TABLES = (SILVER_DEMAND, SILVER_GENERATION, SILVER_WEATHER, GOLD_FEATURES, FUEL_MIX, SPIKE_ALERTS)
+
 
 class Warehouse:
     """A root folder with one namespace per layer. Namespaces and tables are created on first use.
@@ -82,6 +85,12 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{spec.name}` AS {select}")
 
+    def expose_all(self) -> None:
+        """Expose every table that has been written."""
+        for table in (*map(self.append_only, APPEND_ONLY_TABLES), *map(self.rewritable, REWRITABLE_TABLES)):
+            if table.exists():
+                self.expose(table)
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the unpartitioned result `name`, such as 'reports/fuel_summary', and read it back."""
         path = f"{self.root}/{name}"

@@ -4,3 +4,10 @@ No row is ever too late, so there are no watermarks, and the stored tables take
 state. Spark delivers a batch again after a stop, and every batch step is one that can be repeated, so
 rows are neither lost nor doubled.
 """
+
+from busbar.streaming.bronze import load_bronze
+from busbar.streaming.demand import maintain_silver_demand, maintain_spike_alerts
+from busbar.streaming.generation import maintain_fuel_mix
+from busbar.streaming.requests import answer_requests
+
+__all__ = ["answer_requests", "load_bronze", "maintain_fuel_mix", "maintain_silver_demand", "maintain_spike_alerts"]

@@ -12,7 +12,7 @@ from busbar.storage.warehouse import Warehouse
 from busbar.streaming.runner import drain
 
 
-def run(
+def load_bronze(
     warehouse: Warehouse, inputs: InputTables, feeds: Sequence[Feed] = ALL_FEEDS, files_per_batch: int | None = None
 ) -> dict[str, DataFrame]:
     """Run one stream per feed, and return the added rows by table name.

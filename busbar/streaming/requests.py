@@ -12,7 +12,9 @@ from busbar.storage.warehouse import PREDICTIONS, REFUSALS, Warehouse
 from busbar.streaming.runner import drain
 
 
-def run(warehouse: Warehouse, requests: DataFrame, models: SavedModels, model_uri: str | None = None) -> DataFrame:
+def answer_requests(
+    warehouse: Warehouse, requests: DataFrame, models: SavedModels, model_uri: str | None = None
+) -> DataFrame:
     """Drain a stream of requests into the prediction and refusal tables, and return every answer so far.
 
     The model is loaded before the stream starts. A request that is logged again keeps its first answer.
