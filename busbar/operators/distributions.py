@@ -6,7 +6,7 @@ first counted, which is the only pass over the input, and then ranked with `runn
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from busbar.operators.frames import long_form, one_row_per_name, summarize, union_labelled, with_formulas
@@ -90,17 +90,20 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], label: str =
     return one_row_per_name(spread_out, label, columns, counts=["value_count", "null_count"])
 
 
-def histograms(counted: DataFrame, by: str, bins: int | Column) -> DataFrame:
-    """Equal-width bins over each group's own range, empty ones included.
+def histograms(counted: DataFrame, by: str, bins: Mapping[str | int, int]) -> DataFrame:
+    """For each group in `bins`, that many equal-width bins over its own range, empty ones included.
 
     The last bin includes the maximum. A group of one value gets a range of 1 around it.
     """
     padding = "IF(min(value) = max(value), 0.5D, 0D)"
-    ranges = summarize(counted, [by], low=f"min(value) - {padding}", high=f"max(value) + {padding}")
-    ranges = ranges.withColumn("bins", F.lit(bins))
+    bins_of_group = F.create_map(*(F.lit(part) for entry in bins.items() for part in entry))[F.col(by)]
+    listed = counted.where(F.col(by).isin(list(bins)))
+    ranges = summarize(listed, [by], low=f"min(value) - {padding}", high=f"max(value) + {padding}")
+    ranges = ranges.withColumn("bins", bins_of_group)
 
     bin_of_value = "CAST(least(floor(try_divide(value - low, high - low) * bins), bins - 1) AS INT) AS bin"
-    filled = counted.join(ranges, by).selectExpr(*ranges.columns, bin_of_value, "frequency")
+    # There is at most one range per entry of `bins`.
+    filled = listed.join(F.broadcast(ranges), by).selectExpr(*ranges.columns, bin_of_value, "frequency")
     empty = ranges.selectExpr("*", "explode(sequence(0, bins - 1)) AS bin", "0L AS frequency")
     return summarize(filled.unionByName(empty), [*ranges.columns, "bin"], row_count="sum(frequency)").selectExpr(
         by,
@@ -112,6 +115,7 @@ def histograms(counted: DataFrame, by: str, bins: int | Column) -> DataFrame:
 
 
 def _fences(counted: DataFrame, factor: float) -> DataFrame:
+    """A single row with the quartiles and fences of the one column that was counted."""
     box = quantiles(counted, "feature", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     reach = f"{factor}D * (q3 - q1)"
     return with_formulas(box, {"lower_fence": f"q1 - {reach}", "upper_fence": f"q3 + {reach}"})
@@ -124,7 +128,7 @@ def box_stats(rows: DataFrame, column: str, factor: float = FENCE_FACTOR) -> Dat
     inside = "value BETWEEN lower_fence AND upper_fence"
     outliers = f"sum(IF({inside}, 0, frequency))"
     return summarize(
-        counted.join(fences, "feature"),
+        counted.join(F.broadcast(fences), "feature"),
         [],
         total_rows="coalesce(sum(frequency), 0)",
         **{name: f"max({name})" for name in fences.columns if name != "feature"},

@@ -21,13 +21,14 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
 
 
-def earliest_arrivals(rows: DataFrame, key: Sequence[str], arrival: str) -> DataFrame:
-    """All rows that share the earliest `arrival` of their key, repeats included.
+def first_unseen_arrivals(rows: DataFrame, stored: DataFrame, key: Sequence[str], arrival: str) -> DataFrame:
+    """For each key that is not in `stored`, all rows that share its earliest `arrival`, repeats included.
 
-    This is a join rather than a window, because Spark can split a hot key of a join between tasks.
+    Only aggregated keys meet the stored ones. The rows themselves are picked by a join rather than a
+    window, because Spark can split the hot key of a join between tasks.
     """
-    earliest = rows.groupBy(*key).agg(F.min(arrival).alias(arrival))
-    return rows.join(earliest, [*key, arrival], "left_semi").select(*rows.columns)
+    earliest = unseen_rows(rows.groupBy(*key).agg(F.min(arrival).alias(arrival)), stored, key)
+    return rows.join(earliest, [*key, arrival], "left_semi")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -98,17 +98,16 @@ def with_rolling(rows: DataFrame, window: str, statistics: Mapping[str, Rolling]
     for rolling in statistics.values():
         wanted.setdefault(rolling.size, set()).update((rolling.column, part) for part in _PARTS[rolling.statistic])
 
-    block_of = {size: max((other for other in wanted if other < size and size % other == 0), default=0) for size in wanted}
+    def block_of(size: int) -> int | None:
+        return max((other for other in wanted if other < size and size % other == 0), default=None)
+
     for size in sorted(wanted, reverse=True):
-        if block_of[size]:
-            wanted[block_of[size]] |= wanted[size]
+        if block := block_of(size):
+            wanted[block] |= wanted[size]
 
     for size in sorted(wanted):
-        parts = sorted(wanted[size])
-        if block_of[size]:
-            rows = _merge_blocks(rows, window, parts, size, block_of[size])
-        else:
-            rows = _sum_frames(rows, window, parts, size)
+        parts, block = sorted(wanted[size]), block_of(size)
+        rows = _merge_blocks(rows, window, parts, size, block) if block else _sum_frames(rows, window, parts, size)
 
     results = (
         f"{_STATISTIC_OF_PARTS[rolling.statistic].format(frame=_frame(rolling.column, rolling.size))} AS {name}"

@@ -47,8 +47,7 @@ def approx_feature_quartiles(gold: DataFrame) -> DataFrame:
 
 def _histograms_with_median(gold: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     counted = distributions.column_frequencies(gold, list(bins))
-    bins_of_feature = " ".join(f"WHEN '{name}' THEN {count}" for name, count in bins.items())
-    binned = distributions.histograms(counted, "feature", F.expr(f"CASE feature {bins_of_feature} END"))
+    binned = distributions.histograms(counted, "feature", bins)
     return binned.join(distributions.quantiles(counted, "feature", {"median": 0.5}), "feature")
 
 
@@ -64,7 +63,8 @@ def feature_histograms(gold: DataFrame, columns: Sequence[str] = HISTOGRAM_COLUM
 
 def peak_histograms(gold: DataFrame, bins: int = 40) -> DataFrame:
     """Demand histograms for peak and off-peak hours, each with its own edges."""
-    return distributions.histograms(distributions.frequencies(gold, "is_peak_hour", TARGET), "is_peak_hour", bins)
+    counted = distributions.frequencies(gold, "is_peak_hour", TARGET)
+    return distributions.histograms(counted, "is_peak_hour", {0: bins, 1: bins})
 
 
 def demand_outliers(gold: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from busbar.operators.frames import union_all, union_labelled
 from busbar.operators.quality import coverage
-from busbar.plans import bronze, extracts, reports
+from busbar.plans import audits, bronze, extracts, reports
 from busbar.queries.common import bronze_tables, read, working_copy
 from busbar.sources import feeds, grid, load, lookups, weather
 from busbar.sources.feeds import ALL_FEEDS, Feed
@@ -121,6 +121,16 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_keys(bronze_tables(spark, data_dir))
 
 
+def ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the corrections in the landed responses that bronze passes over because it never updates."""
+    return audits.ignored_revisions(InputTables(spark, data_dir))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours readings take to reach each bronze table."""
+    return audits.arrival_delays(bronze_tables(spark, data_dir))
+
+
 def avg_generation_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean raw generation per fuel code, as a check after loading."""
     return reports.avg_generation_by_fuel(InputTables(spark, data_dir).scan("bronze_generation"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from busbar.operators.frames import with_formulas
-from busbar.operators.keys import earliest_arrivals, first_per_key
+from busbar.operators.keys import first_per_key, first_unseen_arrivals, unseen_rows
 from busbar.sources import grid, load, lookups, weather
 from busbar.sources.inputs import InputTables
 from busbar.sources.responses import accepted_readings
@@ -69,11 +69,12 @@ class Feed:
         stamp = {"ingested_at": F.col("run_at"), "source": F.lit(self.source)}
         return accepted_readings(decoded).withColumns(stamp).select(*self.table.schema, *self.precedence)
 
-    def winners(self, candidates: DataFrame, one_per_key: bool) -> DataFrame:
-        """What applying the runs one after another would insert: each key's rows from its earliest run."""
+    def new_rows(self, candidates: DataFrame, stored: DataFrame, one_per_key: bool) -> DataFrame:
+        """What applying the runs one after another would insert: each unseen key's rows from its earliest run."""
+        key = self.table.key
         if self.keeps_repeats and not one_per_key:
-            return earliest_arrivals(candidates, self.table.key, "ingested_at")
-        return first_per_key(candidates, self.table.key, ("ingested_at", *self.precedence))
+            return first_unseen_arrivals(candidates, stored, key, "ingested_at")
+        return unseen_rows(first_per_key(candidates, key, ("ingested_at", *self.precedence)), stored, key)
 
 
 DEMAND = Feed(BRONZE_DEMAND, "EIA_API", "region", "demand_mwh", grid.decode_demand)

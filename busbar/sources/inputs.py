@@ -23,8 +23,9 @@ SCHEMAS = {
     "saved_models": schemas.SAVED_MODELS,
 }
 
-# Spark reads a table this small with at most three tasks, although it may unpack to millions of rows.
-SMALL_TABLE_BYTES = 12 * 2**20
+# Spark reads a table this small with one or two tasks, although it may unpack to millions of rows.
+# Spreading it helps even if a third of those rows share a key.
+SMALL_TABLE_BYTES = 8 * 2**20
 # The columns by which a small table is spread: those that the next steps group and join by.
 SPREAD_KEYS = {
     "demand_payloads": ("payload_id",),

@@ -69,7 +69,8 @@ def model_inputs(checked: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
     def typed(name: str, text: str) -> str:
         if name not in INTEGER_FEATURES:
             return f"DOUBLE({text})"
-        return f"coalesce(try_cast({text} AS BIGINT), IF(DOUBLE({text}) < 0, ceil(DOUBLE({text})), floor(DOUBLE({text}))))"
+        toward_zero = f"IF(DOUBLE({text}) < 0, ceil(DOUBLE({text})), floor(DOUBLE({text})))"
+        return f"coalesce(try_cast({text} AS BIGINT), {toward_zero})"
 
     columns = (f"{typed(name, f'inputs[{place}]')} AS {name}" for place, name in enumerate(features))
     return checked.where(f"status = '{ACCEPTED}'").selectExpr("request_id", "received_at", *columns)

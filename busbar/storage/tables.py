@@ -20,8 +20,6 @@ PERIOD_START = {"month": "trunc(CAST({time} AS DATE), 'MONTH')", "day": "CAST({t
 # Spark's folder name for a null partition value.
 NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
-Choice = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -71,11 +69,19 @@ class StoredTable:
             raise FileNotFoundError(f"There is no table at {self.path}; run the {self.spec.layer} job first.")
         return self.read()
 
+    def as_sql(self) -> str:
+        """A SELECT of all rows, which looks for the table's files afresh each time it runs."""
+        return f"SELECT {', '.join(f'`{name}`' for name in self.spec.schema)} FROM parquet.`{self.path}`"
+
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that `rows` fall in. The calendar bounds how many there are."""
         found = rows.selectExpr(f"{self._period} AS period").distinct().collect()
         return [str(row.period or NO_PERIOD) for row in found]
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with `rows`: those of the same periods."""
+        return self.read(self.periods_of(rows) if self.exists() else [])
+
     def rows_in_periods(self, rows: DataFrame, periods: Collection[str]) -> DataFrame:
         """Those of any `rows` whose time falls in the periods. The scan can skip files that end earlier."""
         dated = sorted(set(periods) - {NO_PERIOD})
@@ -146,16 +152,9 @@ class AppendOnlyTable(StoredTable):
             self._write_schema(staging)
         self._files.rename(staging, f"{self.path}/load={load}")
 
-    def insert_unseen(self, rows: DataFrame, choose: Choice | None = None) -> None:
-        """Append the rows whose key the table lacks. Doing so again adds nothing.
-
-        `choose` selects among the new rows of one key. Only the periods that `rows` fall in are searched,
-        and `rows` are read once more to find those.
-        """
-        chosen = choose(rows) if choose else rows
-        if self.exists():
-            chosen = unseen_rows(chosen, self.read(self.periods_of(rows)), self.spec.key)
-        self.append(chosen)
+    def insert_unseen(self, rows: DataFrame) -> None:
+        """Append the rows whose key the table lacks. Doing so again adds nothing. `rows` are read twice."""
+        self.append(unseen_rows(rows, self.read_around(rows), self.spec.key))
 
 
 class RewritableTable(StoredTable):
@@ -175,7 +174,7 @@ class RewritableTable(StoredTable):
         """Make `rows`, which must not derive from this table, the content of the periods they fall in."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
-    def upsert(self, rows: DataFrame, choose: Choice | None = None) -> None:
+    def upsert(self, rows: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Merge rows of distinct keys into the table. Doing so again changes nothing.
 
         A new row replaces the stored row of its key, unless `choose` is given to reduce both to one row

@@ -35,7 +35,7 @@ class Warehouse:
     """A root folder with one namespace per layer. Namespaces and tables are created on first use.
 
     `grain` is the span of one partition, 'month' or 'day', and is fixed when the warehouse is created.
-    With a `catalog_prefix`, exposed tables are also registered in the databases `<prefix>_<layer>`.
+    With a `catalog_prefix`, the jobs also register their tables in the databases `<prefix>_<layer>`.
     """
 
     def __init__(
@@ -75,15 +75,17 @@ class Warehouse:
         """A table derived from others."""
         return RewritableTable(self.spark, self.root, spec, self.grain)
 
-    def expose(self, table: StoredTable) -> None:
-        """Let SQL read the current content of a table as `<layer>_<name>`."""
-        spec = table.spec
-        select = f"SELECT {', '.join(f'`{name}`' for name in spec.schema)} FROM parquet.`{table.path}`"
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {spec.full_name} AS {select}")
+    def register(self, table: StoredTable) -> None:
+        """Enter a table in the catalog database of its layer, if the warehouse has a `catalog_prefix`."""
         if self.catalog_prefix:
-            database = f"`{self.catalog_prefix}_{spec.layer}`"
+            database = f"`{self.catalog_prefix}_{table.spec.layer}`"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{spec.name}` AS {select}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{table.spec.name}` AS {table.as_sql()}")
+
+    def expose(self, table: StoredTable) -> None:
+        """Register a table, and let this session's SQL read its current content as `<layer>_<name>`."""
+        self.register(table)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table.spec.full_name} AS {table.as_sql()}")
 
     def expose_all(self) -> None:
         """Expose every table that has been written."""

@@ -42,7 +42,7 @@ def grid_responses() -> list[Record]:
     bad_periods = ["2024-02-30T06", "2024-03-05T24", "2024-3-5T6", "2024-03-05T06:00", "2024-03-05", "", 2024, {}]
     texts = [
         *[every_value, repeats] * 4,
-        response(record(None), {"value": 3}, record(type="DF"), record(type=None, fueltype=None), record(fueltype="sun")),
+        response(record(None), {"value": 3}, record(type="DF", fueltype="sun"), record(type=None, fueltype=None)),
         response(record(respondent="TEX"), record(respondent=None), record("2023-01-01T00"), record("2024-03-08T02")),
         response(5, None, "text", [record(value=8)], record("2024-04-02T00", 6)),
         *(response(record(), record(period, type="other")) for period in bad_periods),
@@ -65,7 +65,7 @@ def weather_responses() -> list[Record]:
     two = ["2024-04-01T00:00", "2024-04-01T00:00"]
     texts = [
         *(response(days, temperature_2m=[number] * len(days)) for number in range(30)),
-        response([*two, None, *two], temperature_2m=[1, 2.5, 3, "4", None], cloud_cover=[True, [1], 0, {"a": "b"}, 1e2]),
+        response([*two, None, *two], temperature_2m=[1, 2.5, 3, "4", None], cloud_cover=[True, [1], 0, {"a": ""}, 1e2]),
         response(two, units="[1]", extra=[1, 2], precipitation="[1, 2]", cloud_cover=5),
         response(two, temperature_2m=[1]),
         response(two, extra=[1, 2, 3]),
@@ -123,7 +123,8 @@ def request_body(**changes: object) -> str:
 def _score_requests(chance: random.Random) -> list[Record]:
     bodies = [request_body(**{name: chance.uniform(-5, 2000) for name in MODEL_FEATURES}) for _ in range(20)]
     bodies += [request_body(hour_of_day=value) for value in [*ODD_VALUES, "true", False, -0.5]]
-    bodies += [request_body(zone=1), '{"features": {}}', '{"features": "{}"}', '{"features": {}, "id": 1}', *NOT_OBJECTS]
+    bodies += [request_body(zone=1), '{"features": {}}', '{"features": "{}"}', '{"features": {}, "id": 1}']
+    bodies += NOT_OBJECTS
     log = [{"request_id": number, "received_at": hour(number * 40), "body": body} for number, body in enumerate(bodies)]
     return log + log[::7]
 
@@ -163,7 +164,8 @@ def _readings(chance: random.Random) -> dict[str, list[Record]]:
     for region, count in lengths.items():
         for at in (FIRST_HOUR + n / (4 if region == "TEX" else 1) for n in range(count)):
             for _ in range(chance.choice([0] + [1] * 20 + [2, 3])):
-                load = {"ingested_at": hour(at // 24 * 24 + chance.choice([24, 24, 48, 200])), "source": chance.choice("ab")}
+                loaded = hour(at // 24 * 24 + chance.choice([24, 24, 48, 200]))
+                load = {"ingested_at": loaded, "source": chance.choice("ab")}
                 value = chance.choice([chance.randint(3200, 4800) / 4] * 40 + [2000, 30, None, "n/a", "0", " 1e3 "])
                 demand.append(demand_row(at, value, region, **load))
                 for fuel in chance.sample(["SUN", "WND", "NG", "COL", "WAT", " sun", "géo", "OTH\t", "", None], 3):
@@ -184,7 +186,7 @@ def awkward_tables() -> dict[str, list[Record]]:
     chance = random.Random(7)
     used = ["demand_lag_1h", "temperature_2m", "renewable_pct", "hour_of_day", "demand_vs_roll_mean"]
     load = [
-        {"timestamp": chance.choice([None, hour(1), datetime(2024, 3, 10, 2, 30)]), "ingested_at": RUN, "source": "test"}
+        {"timestamp": chance.choice([None, hour(1), RUN]), "ingested_at": RUN, "source": "test"}
         | {"country": chance.choice([None, "DE", "de", "Å", "😀", "ａ"]), "load_mw": chance.choice([None, NAN, 0.0, 5.0])}
         for _ in range(200)
     ]

@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from itertools import combinations, groupby
@@ -142,8 +143,7 @@ def decode(feed: Feed, response: Record) -> tuple[list[Record], str | None]:
         return [], refusal.args[0]
 
 
-def ingest(folder: str, feed: Feed, from_empty: bool = False) -> tuple[list[Record], list[Record]]:
-    """The rows that applying a feed's runs one at a time inserts, and the responses it refuses."""
+def _landed(folder: str, feed: Feed) -> tuple[list[Record], list[Record]]:
     listed = {row[feed.series] for row in read_input(folder, feed.lookup.table)} if feed.lookup else None
     readings, refused = [], []
     for response in read_input(folder, feed.payload_table):
@@ -153,7 +153,26 @@ def ingest(folder: str, feed: Feed, from_empty: bool = False) -> tuple[list[Reco
         readings += rows
         if reason:
             request = {"payload_id": response["payload_id"], "run_at": response["run_at"]}
-            refused.append(request | {"table_name": feed.payload_table, "series": response[feed.series], "reason": reason})
+            origin = {"table_name": feed.payload_table, "series": response[feed.series]}
+            refused.append(request | origin | {"reason": reason})
+    return readings, refused
+
+
+def values_by_load(folder: str, feed: Feed) -> dict[tuple, dict[tuple[bool, datetime], list[float]]]:
+    """For each whole key, the values of each load, which is named by whether it is still landed and its time."""
+    stored = [((False, row["ingested_at"]), row) for row in read_input(folder, feed.table.full_name)]
+    landed = [((True, row["run_at"]), row) for row in _landed(folder, feed)[0]]
+    found = defaultdict(lambda: defaultdict(list))
+    for load, row in stored + landed:
+        key, value = tuple(row[name] for name in feed.table.key), _number(row[feed.measure])
+        if None not in key:
+            found[key][load] += [] if value is None else [value]
+    return found
+
+
+def ingest(folder: str, feed: Feed, from_empty: bool = False) -> tuple[list[Record], list[Record]]:
+    """The rows that applying a feed's runs one at a time inserts, and the responses it refuses."""
+    readings, refused = _landed(folder, feed)
 
     def key(row: Record) -> tuple:
         return tuple(row[name] for name in feed.table.key)

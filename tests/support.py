@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from busbar.queries.catalog import Query
 from busbar.queries.cross_checks import duckdb_sql
-from busbar.runtime import small_frame
+from busbar.runtime import map_concurrently, small_frame
 from busbar.schemas import WEATHER_VARIABLES, Schema, ddl
 from busbar.sources.inputs import SCHEMAS
 
@@ -86,6 +87,12 @@ def records(rows: DataFrame | Iterable[Record]) -> list[Record]:
     return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(rows)
 
 
+def results_of(spark: SparkSession, folder: str, *queries: Query) -> dict[str, list[Record]]:
+    """The rows of slow queries by name. They mostly wait for small jobs, so they run side by side."""
+    results = map_concurrently(spark, lambda query: records(query(spark, folder)), queries)
+    return {query.__name__: rows for query, rows in zip(queries, results)}
+
+
 def values(rows: DataFrame | Iterable[Record], *names: str) -> list:
     """The sorted values of one column, or the sorted tuples of several."""
     picked = sorted((tuple(row[name] for name in names) for row in records(rows)), key=_sort_key)

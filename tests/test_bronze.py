@@ -40,7 +40,8 @@ def test_european_load_can_be_left_out(spark, empty_data):
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_european_load_is_merged_into_its_history(spark, request, data):
     folder = request.getfixturevalue(data)
-    history = [row | {"load_mw": None} if str(row["load_mw"]) == "nan" else row for row in read_input(folder, "bronze_load")]
+    stored = read_input(folder, "bronze_load")
+    history = [row | {"load_mw": None} if str(row["load_mw"]) == "nan" else row for row in stored]
     assert_same_rows(ingestion.ingest_load(spark, folder), history + brute_force.ingest(folder, LOAD)[0])
 
 
@@ -87,6 +88,29 @@ def test_a_first_load_from_files_creates_every_table(spark, awkward_data, wareho
     assert warehouse.append_only(DEMAND.table).read_existing().isEmpty()
 
 
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_revisions_compare_the_first_load_of_a_key_with_its_last_landed_one(spark, request, data):
+    folder = request.getfixturevalue(data)
+    changes = defaultdict(list)
+    for feed in ALL_FEEDS:
+        for key, loads in brute_force.values_by_load(folder, feed).items():
+            first, last = min(loads), max(loads)
+            if last > first and last[0] and loads[last]:
+                change = abs(min(loads[last]) - min(loads[first])) if loads[first] else None
+                changes[feed.table.full_name, key[0]].append(change)
+
+    wanted = []
+    for (table, series), resent in changes.items():
+        revised = [change for change in resent if change]
+        wanted.append(
+            {"table_name": table, "series": series, "resent_keys": len(resent), "revised_keys": len(revised)}
+            | {"fillable_keys": resent.count(None), "max_abs_change": max(revised, default=None)}
+            | {"mean_abs_change": sum(revised) / len(revised) if revised else None}
+        )
+    assert any(row["revised_keys"] for row in wanted)
+    assert_same_rows(ingestion.ignored_revisions(spark, folder), wanted)
+
+
 def test_exported_files_in_name_order_hold_the_positions_in_order(spark, awkward_data, warehouse, tiny_pieces):
     exported = extracts.export_load(warehouse, InputTables(spark, awkward_data).scan("bronze_load"))
     files = [pq.read_table(file)["position"].to_pylist() for file in sorted(exported.inputFiles())]

@@ -15,7 +15,8 @@ STEPS = [
     ["refresh-gold", "forecast-carbon", "query demand_summary --inputs {data}"],
     ["train --shorten 500", "forecast-demand --shorten 150", "forecast-renewables --shorten 150", "explore"],
     ["score --inputs {data}", "score-gold", "detect-anomalies", "stream-demand --inputs {data}"],
-    ["stream-alerts --inputs {data}", "stream-fuel-mix --inputs {data}", "stream-requests --inputs {data} --input-models"],
+    ["stream-alerts --inputs {data}", "stream-fuel-mix --inputs {data}"],
+    ["stream-requests --inputs {data} --input-models"],
     ["sql 'SELECT * FROM gold_spike_alerts JOIN gold_fuel_mix USING (region, timestamp)'"],
 ]
 
@@ -27,7 +28,8 @@ def run(spark, root, command):
 def test_every_job_runs_and_returns_rows(spark, small_data, tmp_path):
     assert {command.split()[0] for step in STEPS for command in step} | {"stream-bronze"} == set(cli.JOBS)
     for step in STEPS:
-        counts = map_concurrently(spark, lambda command: run(spark, tmp_path, command.format(data=small_data)).count(), step)
+        commands = [command.format(data=small_data) for command in step]
+        counts = map_concurrently(spark, lambda command: run(spark, tmp_path, command).count(), commands)
         assert all(counts), step
     assert run(spark, tmp_path, f"stream-bronze --inputs {small_data}").isEmpty()
 

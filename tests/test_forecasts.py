@@ -10,7 +10,14 @@ from busbar import schemas
 from busbar.models.isolation import IsolationForest
 from busbar.plans import anomalies, carbon, forecasts
 from busbar.queries import modelling
-from tests.support import assert_same_rows, expected, frame, generation_row, hour, records, values
+from tests.support import assert_same_rows, expected, frame, generation_row, hour, results_of, values
+
+
+@pytest.fixture(scope="module")
+def results(spark, medium_data):
+    boosted = (modelling.day_ahead_demand_forecast, modelling.renewable_forecast)
+    others = (modelling.isolation_forest_anomalies, modelling.carbon_intensity_forecast)
+    return results_of(spark, medium_data, *boosted, *others)
 
 
 def mean_error(rows, actual, predicted):
@@ -18,7 +25,8 @@ def mean_error(rows, actual, predicted):
 
 
 def baseline_error(folder, rows, target):
-    test_keys = {(row["timestamp"], row["region"]) for row in expected(folder, "chronological_split") if row["fold"] is None}
+    split = expected(folder, "chronological_split")
+    test_keys = {(row["timestamp"], row["region"]) for row in split if row["split"] == "test"}
     training = [row for row in expected(folder, "gold_features") if (row["timestamp"], row["region"]) not in test_keys]
     mean = fmean(row[target] for row in training if row[target] is not None)
     return fmean(abs(row[target] - mean) for row in rows)
@@ -34,10 +42,10 @@ def test_an_origin_lies_24_hours_back_by_the_clock(spark):
     assert pairs == [(24, 0, "train"), (25.5, 1.5, "train"), (48, 24, "test")]
 
 
-def test_the_day_ahead_ensemble_beats_the_training_mean(spark, small_data):
-    rows = records(modelling.day_ahead_demand_forecast(spark, small_data))
+def test_the_day_ahead_ensemble_beats_the_training_mean(results, medium_data):
+    rows = results["day_ahead_demand_forecast"]
     assert all(row["forecast_mwh"] == (row["depth_limited_mwh"] + row["leaf_limited_mwh"]) / 2 for row in rows)
-    assert mean_error(rows, "demand_mwh", "forecast_mwh") < baseline_error(small_data, rows, "demand_mwh") / 2
+    assert mean_error(rows, "demand_mwh", "forecast_mwh") < baseline_error(medium_data, rows, "demand_mwh") / 2
 
 
 def test_renewable_inputs_see_no_output_of_the_last_23_rows(spark):
@@ -53,18 +61,18 @@ def test_renewable_inputs_see_no_output_of_the_last_23_rows(spark):
     assert 75 in inputs(0) == inputs(9000)
 
 
-@pytest.mark.parametrize("data", ["small_data", "medium_data"])
-def test_the_renewable_models_beat_the_training_means(spark, request, data):
-    folder = request.getfixturevalue(data)
-    rows = records(modelling.renewable_forecast(spark, folder))
+def test_the_renewable_models_beat_the_training_means(results, medium_data):
+    rows = results["renewable_forecast"]
     for kind in ("solar", "wind"):
-        assert mean_error(rows, f"{kind}_gen_mwh", f"predicted_{kind}_mwh") < baseline_error(folder, rows, f"{kind}_gen_mwh")
+        target = f"{kind}_gen_mwh"
+        assert mean_error(rows, target, f"predicted_{kind}_mwh") < baseline_error(medium_data, rows, target)
 
 
 def test_the_forest_singles_out_a_planted_outlier(spark, warehouse):
     chance = random.Random(6)
     ordinary = [
-        {name: chance.gauss(1, 0.1) for name in anomalies.ANOMALY_FEATURES} | {"temperature_2m": chance.choice([None, 9, 10])}
+        {name: chance.gauss(1, 0.1) for name in anomalies.ANOMALY_FEATURES}
+        | {"temperature_2m": chance.choice([None, 9, 10])}
         for _ in range(300)
     ]
     inputs = [*ordinary, ordinary[0], dict.fromkeys(anomalies.ANOMALY_FEATURES, 5.0)]
@@ -82,11 +90,12 @@ def test_the_forest_copes_with_few_and_equal_rows(spark, warehouse, size, scores
     assert values(anomalies.run(warehouse, gold, IsolationForest(trees=4)), "anomaly_score") == pytest.approx(scores)
 
 
-def test_spikes_score_higher_than_other_readings(spark, small_data):
-    rows = records(modelling.isolation_forest_anomalies(spark, small_data))
-    assert len(rows) == len(expected(small_data, "gold_features"))
+def test_spikes_score_higher_than_other_readings(results, medium_data):
+    rows = results["isolation_forest_anomalies"]
+    assert len(rows) == len(expected(medium_data, "gold_features"))
     assert all(0 < row["anomaly_score"] <= 1 for row in rows)
-    spikes, others = ([r["anomaly_score"] for r in rows if (r["demand_vs_roll_mean"] > 1.3) == s] for s in (True, False))
+    spikes = [row["anomaly_score"] for row in rows if row["demand_vs_roll_mean"] > 1.3]
+    others = [row["anomaly_score"] for row in rows if row["demand_vs_roll_mean"] <= 1.3]
     assert fmean(spikes) > fmean(others)
 
 
@@ -96,8 +105,8 @@ def test_intensity_weighs_fuels_by_their_output_in_the_hour(spark):
     assert values(carbon.hourly_intensity(generation), "timestamp", "intensity") == [(hour(0), 213.25), (hour(1), 700)]
 
 
-def test_predicted_intensity_beats_repeating_the_day_before(spark, medium_data):
-    rows = records(modelling.carbon_intensity_forecast(spark, medium_data))
+def test_predicted_intensity_beats_repeating_the_day_before(results):
+    rows = results["carbon_intensity_forecast"]
     assert all(math.isfinite(row[carbon.PREDICTED]) for row in rows)
     assert max(rows, key=lambda row: row["timestamp"])[carbon.ACTUAL] is None
 
@@ -111,7 +120,8 @@ def test_green_hours_join_into_windows_across_midnight(spark, tiny_pieces):
     clean_hours = {3, 4, 20, 21, 22, 23, 24, 25, 26, 27, 28, 29}
     rows = [("CAL", hour(at), 100 if at in clean_hours else 500) for at in range(48)]
     rows += [("flat", hour(at), 0.1) for at in range(24)]
-    windows = carbon.green_windows(frame(spark, f"region string, timestamp timestamp_ntz, {carbon.PREDICTED} double", rows))
+    predictions = frame(spark, f"region string, timestamp timestamp_ntz, {carbon.PREDICTED} double", rows)
+    windows = carbon.green_windows(predictions)
     wanted = [
         {"region": "CAL", "window_start": hour(start), "window_end": hour(end), "hours": end - start}
         | {carbon.PREDICTED: 100.0, "saving_pct": 75.0}

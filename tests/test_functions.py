@@ -46,7 +46,8 @@ def test_formula(spark, formula, data_type, cases):
 @pytest.mark.parametrize("places", [0, 1, 2, 4])
 def test_fast_rounding_equals_sparks_own(spark, places):
     chance = random.Random(places)
-    ties = [(chance.randrange(-(10**digits), 10**digits) + 0.5) / 10**places for digits in range(16) for _ in range(100)]
+    steps = [chance.randrange(-(10**digits), 10**digits) for digits in range(16) for _ in range(100)]
+    ties = [(step + 0.5) / 10**places for step in steps]
     near_ties = [tie * (1 + nudge) for tie in ties for nudge in (-3e-16, 3e-16, 1e-9)]
     others = [chance.uniform(-1, 1) * 10**power for power in range(-8, 22) for _ in range(50)]
     inputs = [*ties, *near_ties, *others, 1.005, -1e-9, 1.7e308, NAN, INFINITY, None]

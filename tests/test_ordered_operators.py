@@ -70,7 +70,11 @@ def test_trailing_windows_equal_a_plain_loop_however_the_series_are_cut(spark, t
     rows = frame(spark, SERIES, wanted)
     window = TrailingWindow.over(rows.union(rows), lookback=12)
     assert (window.marks is None) == (small_group_rows == 10_000)
-    computed = window.apply(rows, lambda part, over: with_lags(with_rolling(part, over, rolling), over, {"lag": ("x", 12)}))
+
+    def with_history(part, over):
+        return with_lags(with_rolling(part, over, rolling), over, {"lag": ("x", 12)})
+
+    computed = window.apply(rows, with_history)
     assert_same_rows(computed, wanted)
 
 
@@ -90,7 +94,8 @@ def test_running_totals_carry_over_the_cuts(spark, tiny_pieces):
         for group, size in sizes.items()
         for key, running in enumerate(accumulate(key % 7 for key in range(size)))
     ]
-    assert_same_rows(running_totals(frame(spark, "name string, key int, amount int", rows), ["name"], ["key"], ["amount"]), wanted)
+    amounts = frame(spark, "name string, key int, amount int", rows)
+    assert_same_rows(running_totals(amounts, ["name"], ["key"], ["amount"]), wanted)
 
 
 def test_only_days_within_reach_of_a_change_are_recomputed(spark):

@@ -52,7 +52,8 @@ def test_missing_and_extra_names_are_listed_in_code_point_order(spark):
 
 def test_integer_features_are_truncated_toward_zero(spark):
     limit = 2**63 - 1
-    truncated = {7.9: 7, -0.5: 0, "-3.7": -3, True: 1, 1e30: limit, -1e30: -limit - 1, 10**30: limit, limit - 1: limit - 1}
+    truncated = {7.9: 7, -0.5: 0, "-3.7": -3, True: 1}
+    truncated |= {1e30: limit, -1e30: -limit - 1, 10**30: limit, limit - 1: limit - 1}
     inputs = model_inputs(checked(spark, [request_body(hour_of_day=value, hour_sin=0.12345) for value in truncated]))
     assert values(inputs, "request_id", "hour_of_day") == list(enumerate(truncated.values()))
     assert set(values(inputs, "hour_sin")) == {0.12345}
@@ -103,7 +104,8 @@ def test_contributions_equal_shapley_values_by_definition(spark):
 
     assert_same_rows(shapley.feature_contributions(inputs, model), wanted)
     predicted = inputs.select("timestamp", model.prediction().alias("predicted"))
-    assert values(predicted, "timestamp", "predicted") == [(r["timestamp"], brute_force.worth(saved, r, names)) for r in rows]
+    worths = [(row["timestamp"], brute_force.worth(saved, row, names)) for row in rows]
+    assert values(predicted, "timestamp", "predicted") == worths
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
@@ -117,5 +119,8 @@ def test_contributions_add_up_to_the_predictions_and_rank_the_features(spark, re
 
     means = contributions.contribution.abs().groupby(contributions.feature).mean()
     ranked = sorted(means.items(), key=lambda item: (-item[1], item[0]))
-    wanted = [{"feature": name, "mean_abs_contribution": mean, "position": n} for n, (name, mean) in enumerate(ranked, 1)]
+    wanted = [
+        {"feature": name, "mean_abs_contribution": mean, "position": position}
+        for position, (name, mean) in enumerate(ranked, start=1)
+    ]
     assert_same_rows(queries.feature_importance(spark, folder), wanted)

@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, expected, frame, records, values
 
 def test_quantiles_of_a_hot_group_are_exact(spark, tiny_pieces):
     chance = random.Random(2)
-    groups = {"hot": [chance.lognormvariate(0, 3) for _ in range(2000)] + [1.0] * 1000, "one": [4.0], "even": [1, 2, 3, 4]}
+    hot = [chance.lognormvariate(0, 3) for _ in range(2000)] + [1.0] * 1000
+    groups = {"hot": hot, "one": [4.0], "even": [1, 2, 3, 4]}
     rows = frame(spark, "name string, x double", [(name, x) for name, xs in groups.items() for x in [*xs, None]])
     counted = distributions.frequencies(rows, "name", "x")
     shares = {"least": 0.0, "tenth": 0.1, "half": 0.5, "most": 1.0}
@@ -28,12 +29,14 @@ def test_quantiles_of_a_hot_group_are_exact(spark, tiny_pieces):
         for name, xs in groups.items()
     ]
     assert_same_rows(distributions.quantiles(counted, "name", shares), wanted)
-    assert values(distributions.lower_medians(counted, "name"), "name", "median") == [("even", 2), ("hot", 1), ("one", 4)]
+    lower = distributions.lower_medians(counted, "name")
+    assert values(lower, "name", "median") == [("even", 2), ("hot", 1), ("one", 4)]
 
 
 def test_histograms_close_the_last_bin_and_widen_a_single_value(spark):
     rows = frame(spark, "spread double, single double, absent double", [(0, 3, None), (1, 3, None), (4, None, None)])
-    binned = distributions.histograms(distributions.column_frequencies(rows, rows.columns), "feature", 2)
+    counted = distributions.column_frequencies(rows, rows.columns)
+    binned = distributions.histograms(counted, "feature", dict.fromkeys(rows.columns, 2))
     assert values(binned, "feature", "bin", "bin_start", "bin_end", "row_count") == [
         ("single", 0, 2.5, 3.0, 0),
         ("single", 1, 3.0, 3.5, 2),
@@ -91,7 +94,8 @@ def test_sketched_medians_of_nothing_are_zero(spark, empty_data):
 
 def test_the_sample_is_uniform_over_regions_and_time(spark, medium_data):
     gold = {(row["region"], row["timestamp"]): row for row in expected(medium_data, "gold_features")}
-    sample = {(row["region"], row["timestamp"]): row for row in records(profiles.weather_demand_sample(spark, medium_data))}
+    sampled = records(profiles.weather_demand_sample(spark, medium_data))
+    sample = {(row["region"], row["timestamp"]): row for row in sampled}
     assert len(sample) == 5000
     assert all(row.items() <= gold[key].items() for key, row in sample.items())
 
@@ -102,7 +106,7 @@ def test_the_sample_is_uniform_over_regions_and_time(spark, medium_data):
 
 def test_the_sample_does_not_depend_on_the_layout(spark):
     rows = spark.range(1000)
-    assert values(sample_rows(rows, ["id"], 50, 42), "id") == values(sample_rows(rows.repartition(3), ["id"], 50, 42), "id")
+    assert_same_rows(sample_rows(rows.repartition(3), ["id"], 50, 42), sample_rows(rows, ["id"], 50, 42))
     assert sample_rows(rows, ["id"], 5000, 42).count() == 1000
 
 

@@ -46,7 +46,8 @@ def replay(spark, awkward_data, tmp_path, monkeypatch):
 
 
 def test_silver_demand_and_alerts_do_not_depend_on_arrival(replay, warehouse, awkward_data):
-    alerts = replay("bronze_demand", lambda inputs: streaming.maintain_spike_alerts(warehouse, inputs.stream("bronze_demand", 1)))
+    table = "bronze_demand"
+    alerts = replay(table, lambda inputs: streaming.maintain_spike_alerts(warehouse, inputs.stream(table, 1)))
     assert_same_rows(warehouse.rewritable(SILVER_DEMAND).read(), expected(awkward_data, "silver_demand"))
     assert_same_rows(alerts, expected(awkward_data, "stream_spike_alerts"))
 
@@ -97,7 +98,8 @@ def test_streamed_ingestion_adds_the_keys_that_the_daily_job_adds(spark, request
         for row in brute_force.ingest(folder, feed)[0]:
             gained[feed.table.full_name, row[feed.series]].add((row["timestamp"], row.get("fuel_type", "")))
     wanted = [
-        {"table_name": table, "series": series, "added_rows": len(keys), "earliest": min(keys)[0], "latest": max(keys)[0]}
+        {"table_name": table, "series": series, "added_rows": len(keys)}
+        | {"earliest": min(keys)[0], "latest": max(keys)[0]}
         for (table, series), keys in gained.items()
     ]
     assert_same_rows(streams.stream_bronze_ingestion(spark, folder), wanted)

@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 from statistics import fmean
 
+import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
@@ -56,7 +57,8 @@ def test_a_shuffled_split_mixes_the_periods_repeatably(readings, tiny_pieces):
 
 
 def test_the_shuffled_query_keeps_the_sizes_of_the_chronological_one(spark, awkward_data):
-    shuffled, chronological = records(modelling.shuffled_split(spark, awkward_data)), expected(awkward_data, "chronological_split")
+    shuffled = records(modelling.shuffled_split(spark, awkward_data))
+    chronological = expected(awkward_data, "chronological_split")
     for columns in (("position", "split", "fold"), ("timestamp", "region")):
         assert values(shuffled, *columns) == values(chronological, *columns)
 
@@ -84,7 +86,8 @@ def test_test_rows_influence_no_fit_and_earlier_runs_stay_on_record(warehouse, t
     assert store.models(task.features).load().model_uri == second.model_uri
     assert values(store.runs(), "model_uri") == sorted([first.model_uri, second.model_uri])
     run = store.runs().orderBy("created_at").first()
-    assert (run.n_features, run.train_rows, run.parameters["trees"], run.signature) == (2, 320, "3", "`a` double, `b` double")
+    assert (run.n_features, run.train_rows, run.parameters["trees"]) == (2, 320, "3")
+    assert run.signature == "`a` double, `b` double"
     assert run.metrics["test_mae"] < run.metrics["baseline_mae"] / 4
     assert warehouse.saved(f"{first.model_uri}/input_example").count() == 5
 
@@ -118,16 +121,22 @@ def test_the_training_job_records_both_families_and_explains_the_winner(warehous
     assert {name: warehouse.saved(f"{deep.model_uri}/{name}").count() for name in sizes} == sizes
 
 
-@pytest.mark.parametrize("fit", [modelling.fit_depth_limited_trees, modelling.fit_leaf_limited_trees])
-def test_both_families_halve_the_baseline_error(spark, small_data, fit):
-    [baseline], predicted = expected(small_data, "mean_baseline"), records(fit(spark, small_data))
+@pytest.fixture(scope="module")
+def results(spark, small_data):
+    fits = (modelling.fit_depth_limited_trees, modelling.fit_leaf_limited_trees, modelling.retrain_and_score_requests)
+    return results_of(spark, small_data, *fits, modelling.grid_search, modelling.train_demand_model)
+
+
+@pytest.mark.parametrize("fit", ["fit_depth_limited_trees", "fit_leaf_limited_trees"])
+def test_both_families_halve_the_baseline_error(results, small_data, fit):
+    [baseline], predicted = expected(small_data, "mean_baseline"), results[fit]
     assert values(predicted, "trees_used") == [20] * baseline["test_rows"]
     assert fmean(abs(row["demand_mwh"] - row["predicted_demand_mwh"]) for row in predicted) < baseline["mae"] / 2
 
 
-def test_training_refits_the_best_settings_of_the_full_search(spark, small_data):
-    trials = records(modelling.grid_search(spark, small_data))
-    trained = {row["model"]: row for row in records(modelling.train_demand_model(spark, small_data))}
+def test_training_refits_the_best_settings_of_the_full_search(results, small_data):
+    trials = results["grid_search"]
+    trained = {row["model"]: row for row in results["train_demand_model"]}
     assert trained["baseline"]["test_mae"] == pytest.approx(expected(small_data, "mean_baseline")[0]["mae"])
 
     parameters = ("trees", "max_depth", "learning_rate", "min_leaf_rows", "max_leaves")
@@ -142,9 +151,10 @@ def test_training_refits_the_best_settings_of_the_full_search(spark, small_data)
         assert trained[name]["test_mae"] < trained["baseline"]["test_mae"]
 
 
-def test_a_retrained_model_follows_the_demand_in_the_requests(spark, small_data):
-    scored = modelling.retrain_and_score_requests(spark, small_data).toArrow().to_pandas()
+def test_a_retrained_model_follows_the_demand_in_the_requests(results, small_data):
+    scored = pd.DataFrame(results["retrain_and_score_requests"])
     last_demand = {row["request_id"]: row["demand_lag_1h"] for row in expected(small_data, "coerce_requests")}
     assert sorted(scored.request_id) == sorted(last_demand)
-    assert set(zip(scored.n_features, scored.train_rows)) == {(30, expected(small_data, "mean_baseline")[0]["train_rows"])}
+    [baseline] = expected(small_data, "mean_baseline")
+    assert set(zip(scored.n_features, scored.train_rows)) == {(30, baseline["train_rows"])}
     assert scored.predicted_demand_mwh.corr(scored.request_id.map(last_demand)) > 0.5
