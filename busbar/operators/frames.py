@@ -15,13 +15,13 @@ def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
 def evaluate_once(rows: DataFrame, **formulas: str) -> DataFrame:
     """Like `with_formulas`, for formulas that are too costly to repeat, such as parsing a document.
 
-    Spark copies a projected formula into every filter that it pushes down. It does not do that with
-    the output of a generator, so the columns are produced by a generator of one row.
+    Spark copies a projected formula into every filter that it pushes down. It pushes no filter past the
+    generator of a column, so the results are handed on through a generator of one row.
     """
-    fields = ", ".join(f"'_new_{name}', {formula}" for name, formula in formulas.items())
-    generated = rows.selectExpr("*", f"inline(array(named_struct({fields})))")
-    names = dict.fromkeys([*rows.columns, *formulas])
-    return generated.selectExpr(*(f"`_new_{name}` AS `{name}`" if name in formulas else f"`{name}`" for name in names))
+    computed = with_formulas(rows, formulas)
+    handed_on = ", ".join(f"`{name}` AS `_once_{name}`" for name in formulas)
+    columns = (f"`_once_{name}` AS `{name}`" if name in formulas else f"`{name}`" for name in computed.columns)
+    return computed.selectExpr("*", f"inline(array(struct({handed_on})))").selectExpr(*columns)
 
 
 def summarize(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:

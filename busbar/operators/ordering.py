@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from busbar.functions.literals import array_literal
 from busbar.operators.frames import summarize, with_formulas
-from busbar.operators.pieces import Cuts, cuts_for_large_groups, even_cuts
+from busbar.operators.pieces import Cuts, even_cuts, piece_size, piece_size_if_skewed
 from busbar.runtime import materialize
 
 
@@ -27,7 +27,7 @@ class TotalOrder:
     def of(cls, rows: DataFrame, order: Sequence[str], weight: str = "1") -> "TotalOrder":
         """Store `rows`, cut them into pieces and count those. A row takes up `weight` positions."""
         rows = materialize(rows)
-        cuts = even_cuts(rows.select(*order), rows.count())
+        cuts = even_cuts(rows.select(*order), piece_size(rows.sparkSession, rows.count()))
         pieces = cuts.count_passed(rows, "_piece")
         sizes = dict(summarize(pieces, ["_piece"], size=f"sum({weight})").collect())
         before = accumulate((sizes.get(piece, 0) for piece in range(len(cuts.keys) + 1)), initial=0)
@@ -61,10 +61,11 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amo
 
     `order` identifies a row within its group. `rows` are read several times.
     """
-    cuts = cuts_for_large_groups(rows, by, order)
-    if cuts is None:
+    size = piece_size_if_skewed(rows, by)
+    if size is None:
         return _totals_in_window(rows, by, order, amounts)
 
+    cuts = even_cuts(rows.select(*by, *order), size)
     pieces = cuts.count_passed(rows, "_piece").withColumn("_piece", F.struct("_piece", *by))
     sums = summarize(pieces, ["_piece", *by], **{amount: f"sum({amount})" for amount in amounts})
     carried = _totals_in_window(sums, by, ["_piece"], amounts).selectExpr(

@@ -59,23 +59,26 @@ class Cuts:
         return evaluate_once(searching, **{name: "_branch"}).drop("_branch")
 
 
-def task_rows(spark: SparkSession, total_rows: int) -> int:
+def _task_rows(spark: SparkSession, total_rows: int) -> int:
     """The most rows of one group that a single task should take: its even share of the table."""
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     tasks = max(int(partitions), spark.sparkContext.defaultParallelism)
     return max(int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS))), total_rows // tasks)
 
 
-def even_cuts(keys: DataFrame, total_rows: int) -> Cuts:
-    """Cuts that divide `keys`, ordered by all its columns, into pieces a task takes several of."""
-    piece_rows = max(task_rows(keys.sparkSession, total_rows) / PIECES_PER_TASK, total_rows / MAX_PIECES)
-    sample = keys.sample(min(1.0, SAMPLES_PER_PIECE / piece_rows), seed=0)
-    return Cuts.gather(sample, every=SAMPLES_PER_PIECE)
+def piece_size(spark: SparkSession, total_rows: int) -> float:
+    """The rows of one piece: a task takes several, and there are never more than `MAX_PIECES`."""
+    return max(_task_rows(spark, total_rows) / PIECES_PER_TASK, total_rows / MAX_PIECES)
 
 
-def cuts_for_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Even cuts along (`by`, `order`), or None if every group fits a task as it is."""
+def piece_size_if_skewed(rows: DataFrame, by: Sequence[str]) -> float | None:
+    """The `piece_size` for `rows`, or None if every group fits a task as it is."""
     total, largest = rows.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
-    if not total or largest <= task_rows(rows.sparkSession, total):
+    if not total or largest <= _task_rows(rows.sparkSession, total):
         return None
-    return even_cuts(rows.select(*by, *order), total)
+    return piece_size(rows.sparkSession, total)
+
+
+def even_cuts(keys: DataFrame, size: float) -> Cuts:
+    """Cuts that divide `keys`, ordered by all its columns, into pieces of about `size` rows."""
+    return Cuts.gather(keys.sample(min(1.0, SAMPLES_PER_PIECE / size), seed=0), every=SAMPLES_PER_PIECE)

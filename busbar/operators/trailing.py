@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from busbar.operators.frames import with_formulas
-from busbar.operators.pieces import Cuts, cuts_for_large_groups
+from busbar.operators.pieces import Cuts, even_cuts, piece_size_if_skewed
+from busbar.runtime import materialize
+
+# About this share of a large piece is copied to the next one.
+OVERLAP_SHARE = 0.04
 
 
 @dataclass(frozen=True)
 class TrailingWindow:
     """A window over each series in time order that sees at least `lookback` earlier rows.
 
-    Long series are computed in pieces. The last `lookback` rows of each piece are copied to the next
-    one, so the result is exactly that of an undivided window. `marks` alternates between the first row
-    to be copied and the first row of the next piece.
+    Long series are computed in pieces. The end of each piece, `lookback` rows or more, is copied to the
+    next one, so the result is exactly that of an undivided window. `marks` alternates between the first
+    row to be copied and the first row of the next piece.
     """
 
     series: str
@@ -29,13 +33,18 @@ class TrailingWindow:
         cls, rows: DataFrame, lookback: int, series: str = "region", time: str = "timestamp"
     ) -> "TrailingWindow":
         """Measure the series of `rows`. The window fits any frame with one row for each of their keys."""
-        cuts = cuts_for_large_groups(rows, [series], [time])
-        if cuts is None:
+        size = piece_size_if_skewed(rows, [series])
+        if size is None:
             return cls(series, time, lookback, None)
 
+        # A stretch that holds `lookback` sampled keys holds at least as many rows, so a sample is enough
+        # to place the overlaps safely.
+        share = min(1.0, lookback / (OVERLAP_SHARE * size))
+        sample = materialize(rows.select(series, time).sample(share, seed=1).distinct())
         stretch = Window.partitionBy("stretch")
         marks = (
-            cuts.count_passed(rows.select(series, time).distinct(), "stretch")
+            even_cuts(sample, size * share)
+            .count_passed(sample, "stretch")
             .withColumn("place", F.row_number().over(stretch.orderBy(series, time)))
             .where(F.col("place") <= lookback + 1)
             .withColumn("last_place", F.max("place").over(stretch))

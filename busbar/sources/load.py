@@ -27,18 +27,17 @@ def _period_texts(document: str | None) -> list[tuple] | None:
     except (ElementTree.ParseError, ValueError):
         return None
 
-    def point_texts(point: ElementTree.Element) -> tuple[str, ...]:
-        return tuple(point.findtext(_NS + name, "").strip() for name in ("position", "quantity"))
-
-    described = (
-        (period.findtext(f"{_NS}timeInterval/{_NS}start"), period.findtext(f"{_NS}resolution"), period)
-        for period in root.iterfind(f".//{_NS}TimeSeries/{_NS}Period[1]")
-    )
-    return [
-        (start.strip(), resolution.strip(), [point_texts(point) for point in period.findall(f"{_NS}Point")])
-        for start, resolution, period in described
-        if start is not None and resolution is not None
-    ]
+    def point_texts(point: ElementTree.Element) -> tuple[str, str]:
+        return point.findtext(f"{_NS}position", "").strip(), point.findtext(f"{_NS}quantity", "").strip()
+
+    periods = []
+    for series in root.iterfind(f".//{_NS}TimeSeries"):
+        for period in series.findall(f"{_NS}Period")[:1]:
+            start, resolution = period.findtext(f"{_NS}timeInterval/{_NS}start"), period.findtext(f"{_NS}resolution")
+            if start is not None and resolution is not None:
+                points = [point_texts(point) for point in period.findall(f"{_NS}Point")]
+                periods.append((start.strip(), resolution.strip(), points))
+    return periods
 
 
 def _extract_periods(documents: pa.Array) -> pa.Array:

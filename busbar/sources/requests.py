@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from busbar.functions.json_text import is_json_object, member, object_members, tag_strings, untagged
-from busbar.functions.literals import array_literal
+from busbar.functions.literals import array_literal, text_literal
 from busbar.functions.numbers import decimal_number
 from busbar.operators.frames import evaluate_once
 from busbar.schemas import INTEGER_FEATURES, MODEL_FEATURES
@@ -20,6 +20,11 @@ def _numeral(value: str) -> str:
     return f"CASE {value} WHEN 'true' THEN '1' WHEN 'false' THEN '0' ELSE {numeral} END"
 
 
+def _last_sent(name: str) -> str:
+    """SQL for the number under a name, given the parallel arrays `names` and `numbers`."""
+    return f"get(numbers, CAST(array_position(names, {name}) AS INT) - 1)"
+
+
 def check_requests(log: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """One row per request with its `status`, its `missing` and `extra` names, and its `inputs` as text.
 
@@ -44,11 +49,10 @@ def check_requests(log: DataFrame, features: Sequence[str] = MODEL_FEATURES) ->
     )
     other_field = f"exists(map_keys(fields), name -> {untagged('name')} != 'features')"
     unreadable = "filter(names, (name, place) -> numbers[place] IS NULL)"
-    last_value = "get(numbers, CAST(array_position(names, name) AS INT) - 1)"
     status = f"""CASE
         WHEN fields IS NULL THEN 'malformed'
         WHEN names IS NULL OR {other_field} THEN 'bad_fields'
-        WHEN exists({unreadable}, name -> {last_value} IS NULL) THEN 'bad_value'
+        WHEN exists({unreadable}, name -> {_last_sent('name')} IS NULL) THEN 'bad_value'
         WHEN array_size(missing) + array_size(extra) > 0 THEN 'feature_mismatch'
         ELSE '{ACCEPTED}' END"""
     return rows.selectExpr(
@@ -56,7 +60,7 @@ def check_requests(log: DataFrame, features: Sequence[str] = MODEL_FEATURES) ->
         f"{status} AS status",
         "missing",
         "extra",
-        f"transform({required}, name -> {last_value}) AS inputs",
+        f"array({', '.join(_last_sent(text_literal(name)) for name in features)}) AS inputs",
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from busbar.operators.days import days_to_recompute
 from busbar.operators.ordering import TotalOrder, running_totals
-from busbar.operators.pieces import SMALL_GROUP_SETTING, Cuts, cuts_for_large_groups
+from busbar.operators.pieces import SMALL_GROUP_SETTING, Cuts, piece_size_if_skewed
 from busbar.operators.trailing import Rolling, TrailingWindow, with_lags, with_rolling
 from tests.support import assert_same_rows, frame, hour, values
 
@@ -26,7 +26,7 @@ def test_rows_count_the_cuts_at_or_before_them(spark, cut_count):
 
 def test_even_groups_are_not_cut(spark, tiny_pieces):
     rows = spark.range(100_000).selectExpr("id % 1000 AS region", "id")
-    assert cuts_for_large_groups(rows, ["region"], ["id"]) is None
+    assert piece_size_if_skewed(rows, ["region"]) is None
 
 
 def test_a_burst_inside_a_hot_series_is_spread_over_many_windows(spark):
@@ -36,13 +36,16 @@ def test_a_burst_inside_a_hot_series_is_spread_over_many_windows(spark):
         f"TIMESTAMP_NTZ '2024-01-01' + {microseconds} * INTERVAL '0.000001' SECOND AS timestamp",
     )
 
-    def window_size(part, window):
-        return part.selectExpr("*", f"row_number() OVER ({window}) AS place")
+    def look_back(part, window):
+        numbered = part.selectExpr("*", f"row_number() OVER ({window}) AS place")
+        return with_lags(numbered, window, {"lag": ("timestamp", 168)})
 
-    placed = TrailingWindow.over(rows, lookback=168).apply(rows, window_size)
-    count, longest = placed.selectExpr("count(*)", "max(place)").first()
+    in_pieces = TrailingWindow.over(rows, lookback=168).apply(rows, look_back)
+    undivided = look_back(rows, "PARTITION BY region ORDER BY timestamp")
+    count, longest = in_pieces.selectExpr("count(*)", "max(place)").first()
     assert count == 300_000
     assert longest < 25_000
+    assert undivided.drop("place").exceptAll(in_pieces.drop("place")).isEmpty()
 
 
 @pytest.mark.parametrize("small_group_rows", [5, 100, 10_000])
