@@ -142,6 +142,11 @@ def _forecast_demand(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return forecasts.forecast_demand(warehouse, _gold_rows(warehouse), settings)
 
 
+def _forecast_next_day(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """Forecast the coming 24 hours with the saved day-ahead ensemble."""
+    return forecasts.forecast_next_day(warehouse, _gold_rows(warehouse))
+
+
 def _forecast_renewables(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Train and test the solar and wind models."""
     settings = forecasts.RENEWABLE_MODEL.shortened(args.shorten)
@@ -227,6 +232,7 @@ JOBS: dict[str, tuple[Callable[[Warehouse, Namespace], DataFrame], Sequence[str]
     "score": (_score, _MODEL_OPTIONS),
     "score-gold": (_score_gold, ("--model-uri",)),
     "forecast-demand": (_forecast_demand, ("--shorten",)),
+    "forecast-next-day": (_forecast_next_day, ()),
     "forecast-renewables": (_forecast_renewables, ("--shorten",)),
     "forecast-carbon": (_forecast_carbon, ()),
     "detect-anomalies": (_detect_anomalies, ()),

@@ -29,6 +29,7 @@ class TreeEnsemble:
     """
 
     model_uri: str
+    model_type: str
     features: tuple[str, ...]
     base_value: float
     roots: np.ndarray
@@ -40,11 +41,9 @@ class TreeEnsemble:
     cover: np.ndarray
 
     @classmethod
-    def from_nodes(
-        cls, model_uri: str, features: Sequence[str], base_value: float, nodes: Sequence[Mapping[str, Any]]
-    ) -> "TreeEnsemble":
-        """Build the arrays from the `nodes` of a saved model, which may come in any order."""
-        nodes = sorted(nodes, key=lambda node: (node["tree"], node["node"]))
+    def from_saved(cls, saved: Mapping[str, Any], features: Sequence[str]) -> "TreeEnsemble":
+        """Build the arrays from a row of the saved models table, whose nodes may come in any order."""
+        nodes = sorted(saved["nodes"], key=lambda node: (node["tree"], node["node"]))
         place = {(node["tree"], node["node"]): index for index, node in enumerate(nodes)}
         column = {None: 0} | {name: index for index, name in enumerate(features)}
         children = [
@@ -56,9 +55,10 @@ class TreeEnsemble:
             return np.array([node[field] or 0 for node in nodes], kind)
 
         return cls(
-            model_uri,
+            saved["model_uri"],
+            saved["model_type"],
             tuple(features),
-            base_value,
+            saved["base_value"],
             roots=np.flatnonzero(values("node", int) == 0),
             feature=np.array([column[node["feature"]] for node in nodes], int),
             threshold=values("threshold", float),

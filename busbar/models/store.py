@@ -59,9 +59,13 @@ class TrainedModel:
     seconds: float
     tags: Mapping[str, str] = field(default_factory=dict)
 
+    def as_saved(self) -> dict[str, Any]:
+        """The model as a row of the saved models table, but for its time."""
+        return {"model_uri": self.model_uri, "model_type": self.model_type, "base_value": 0.0, "nodes": self.nodes}
+
     def ensemble(self) -> TreeEnsemble:
         """The model in the form that predicts."""
-        return TreeEnsemble.from_nodes(self.model_uri, self.features, 0.0, self.nodes)
+        return TreeEnsemble.from_saved(self.as_saved(), self.features)
 
 
 @dataclass(frozen=True)
@@ -105,7 +109,7 @@ class SavedModels:
         if sum(node_counts.values()) > MAX_LOADED_NODES:
             raise ValueError(f"{', '.join(node_counts)} has more than {MAX_LOADED_NODES} tree nodes.")
         saved = self.rows.where(F.col("model_uri").isin(list(node_counts))).collect()
-        return [TreeEnsemble.from_nodes(row.model_uri, self.features, row.base_value, row.nodes) for row in saved]
+        return [TreeEnsemble.from_saved(row, self.features) for row in saved]
 
 
 class ModelStore:
@@ -144,12 +148,9 @@ class ModelStore:
         The model is added last, so that scoring never finds one whose record is missing.
         """
         spark, inputs = self.warehouse.spark, inputs.select(*trained.features)
-        identity = {
-            "model_uri": trained.model_uri,
-            "model_type": trained.model_type,
-            "created_at": datetime.now(UTC).replace(tzinfo=None),
-        }
-        record = identity | {
+        model = trained.as_saved() | {"created_at": datetime.now(UTC).replace(tzinfo=None)}
+        record = {
+            **{name: model[name] for name in ("model_uri", "model_type", "created_at")},
             "model_name": self.model_name,
             "parameters": {name: str(value) for name, value in trained.parameters.items() if value is not None},
             "n_features": len(trained.features),
@@ -164,6 +165,5 @@ class ModelStore:
             lambda: self.warehouse.save(f"{trained.model_uri}/input_example", inputs.limit(EXAMPLE_ROWS)),
             lambda: self._runs.append(small_frame(spark, [record], ddl(RUN_RECORD))),
         )
-        model = identity | {"base_value": 0.0, "nodes": trained.nodes}
         self._models.append(small_frame(spark, [model], ddl(schemas.SAVED_MODELS)))
         return self.models(trained.features).load(trained.model_uri)

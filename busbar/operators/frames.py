@@ -6,12 +6,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from busbar.schemas import Schema
+
 
 def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace columns, each given as SQL text over the columns of `rows`."""
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
+def coerce_types(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Exactly the columns of `schema`, in its order and types. A value that does not convert becomes null."""
+    return rows.selectExpr(*(f"try_cast(`{name}` AS {data_type}) AS `{name}`" for name, data_type in schema.items()))
+
+
 def evaluate_once(rows: DataFrame, **formulas: str) -> DataFrame:
     """Like `with_formulas`, for formulas that are too costly to repeat, such as parsing a document.
 

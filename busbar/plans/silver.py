@@ -177,9 +177,8 @@ def store_weather(warehouse: Warehouse, bronze: DataFrame, exact_medians: bool =
     """Replace the silver weather table, record its fill values, and return it as stored."""
     weather, fills = clean_weather(bronze, exact_medians)
     log.info("Weather fill values: %s", fills)
-    stored = _publish(warehouse, tables.SILVER_WEATHER, weather)
     warehouse.save(WEATHER_FILLS, fills_table(warehouse.spark, fills))
-    return stored
+    return _publish(warehouse, tables.SILVER_WEATHER, weather)
 
 
 def run(warehouse: Warehouse, bronze: BronzeRows, exact_medians: bool = True) -> None:

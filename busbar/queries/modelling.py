@@ -15,10 +15,10 @@ from busbar.models.split import Split
 from busbar.models.store import ModelStore
 from busbar.plans import anomalies, carbon, forecasts, scoring, silver, training
 from busbar.plans.training import LearningTask
-from busbar.queries.common import gold_demand, gold_rows, model_rows, read, split_rows
+from busbar.queries.common import built_warehouse, gold_demand, gold_rows, model_rows, read, split_rows
 from busbar.runtime import materialize, small_frame
 from busbar.schemas import PREDICTION, READING_KEY, TARGET
-from busbar.storage.warehouse import Warehouse
+from busbar.storage.warehouse import GOLD_FEATURES, Warehouse
 
 SHORT_RUN_TREES = 20
 SHORT_SEARCH_FACTOR = 100
@@ -92,6 +92,14 @@ def day_ahead_demand_forecast(spark: SparkSession, data_dir: str, trees: int = S
     return forecasts.forecast_demand(Warehouse.scratch(spark), gold_rows(spark, data_dir, generation=False), settings)
 
 
+def next_day_demand_forecast(spark: SparkSession, data_dir: str, trees: int = SHORT_RUN_TREES) -> DataFrame:
+    """Train the day-ahead ensemble, then forecast the 24 hours that follow each region's last reading."""
+    warehouse = built_warehouse(spark, data_dir)
+    gold = warehouse.rewritable(GOLD_FEATURES).read()
+    forecasts.forecast_demand(warehouse, gold, [replace(family, trees=trees) for family in forecasts.DAY_AHEAD_MODELS])
+    return forecasts.forecast_next_day(warehouse, gold)
+
+
 def renewable_forecast(spark: SparkSession, data_dir: str, trees: int = SHORT_RUN_TREES) -> DataFrame:
     """Predict the test period's solar and wind output from weather, calendar and earlier output."""
     settings = replace(forecasts.RENEWABLE_MODEL, trees=trees)

@@ -1,22 +1,27 @@
 -- One row per hour of the weather responses with even arrays and real times.
 WITH documents AS (
-    -- Patching an empty object keeps the last of repeated names.
-    SELECT *, json_merge_patch('{}', if(json_valid(payload), payload, NULL) -> 'hourly') AS hourly FROM weather_payloads
+    -- Reversed, so that of repeated names the last is found.
+    SELECT
+        *,
+        json_extract(if(json_valid(payload), payload, NULL), 'hourly') AS hourly,
+        list_reverse(json_keys(hourly)) AS names,
+        list_reverse(json_extract(hourly, '$.*')) AS cells
+    FROM weather_payloads
 ), hours AS (
     SELECT
         payload_id, run_at, endpoint, region,
-        generate_subscripts(hourly ->> '$.time[*]', 1)::INT AS position,
-        unnest(hourly ->> '$.time[*]') AS time_text,
-        unnest(hourly -> '$.temperature_2m[*]') AS temperature_2m,
-        unnest(hourly -> '$.apparent_temperature[*]') AS apparent_temperature,
-        unnest(hourly -> '$.shortwave_radiation[*]') AS shortwave_radiation,
-        unnest(hourly -> '$.wind_speed_10m[*]') AS wind_speed_10m,
-        unnest(hourly -> '$.wind_direction_10m[*]') AS wind_direction_10m,
-        unnest(hourly -> '$.cloud_cover[*]') AS cloud_cover,
-        unnest(hourly -> '$.precipitation[*]') AS precipitation,
-        unnest(hourly -> '$.relative_humidity_2m[*]') AS relative_humidity_2m
+        generate_subscripts(cells[list_position(names, 'time')] ->> '$[*]', 1)::INT AS position,
+        unnest(cells[list_position(names, 'time')] ->> '$[*]') AS time_text,
+        unnest(cells[list_position(names, 'temperature_2m')] -> '$[*]') AS temperature_2m,
+        unnest(cells[list_position(names, 'apparent_temperature')] -> '$[*]') AS apparent_temperature,
+        unnest(cells[list_position(names, 'shortwave_radiation')] -> '$[*]') AS shortwave_radiation,
+        unnest(cells[list_position(names, 'wind_speed_10m')] -> '$[*]') AS wind_speed_10m,
+        unnest(cells[list_position(names, 'wind_direction_10m')] -> '$[*]') AS wind_direction_10m,
+        unnest(cells[list_position(names, 'cloud_cover')] -> '$[*]') AS cloud_cover,
+        unnest(cells[list_position(names, 'precipitation')] -> '$[*]') AS precipitation,
+        unnest(cells[list_position(names, 'relative_humidity_2m')] -> '$[*]') AS relative_humidity_2m
     FROM documents
-    WHERE list_unique([json_array_length(a) FOR a IN json_extract(hourly, '$.*') IF json_type(a) = 'ARRAY']) = 1
+    WHERE list_unique([json_array_length(a) FOR a IN cells IF json_type(a) = 'ARRAY']) = 1
 )
 SELECT
     payload_id, position, run_at, endpoint,

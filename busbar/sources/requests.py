@@ -55,13 +55,9 @@ def check_requests(log: DataFrame, features: Sequence[str] = MODEL_FEATURES) ->
         WHEN exists({unreadable}, name -> {_last_sent('name')} IS NULL) THEN 'bad_value'
         WHEN array_size(missing) + array_size(extra) > 0 THEN 'feature_mismatch'
         ELSE '{ACCEPTED}' END"""
-    return rows.selectExpr(
-        *log.columns,
-        f"{status} AS status",
-        "missing",
-        "extra",
-        f"array({', '.join(_last_sent(text_literal(name)) for name in features)}) AS inputs",
-    )
+    inputs = f"array({', '.join(_last_sent(text_literal(name)) for name in features)})"
+    checked = evaluate_once(rows, status=status, inputs=inputs)
+    return checked.select(*log.columns, "status", "missing", "extra", "inputs")
 
 
 def model_inputs(checked: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:

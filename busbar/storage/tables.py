@@ -1,6 +1,6 @@
 """Time-partitioned Parquet tables whose writes can be repeated after a stop.
 
-Each table takes one writer at a time.
+A table takes one writer at a time, except that loads with different keys may be appended side by side.
 """
 
 import time
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from busbar.operators.frames import coerce_types
 from busbar.operators.keys import unseen_rows
 from busbar.schemas import Schema, ddl
 from busbar.storage.files import Files
@@ -75,8 +76,8 @@ class StoredTable:
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that `rows` fall in. The calendar bounds how many there are."""
-        found = rows.selectExpr(f"{self._period} AS period").distinct().collect()
-        return [str(row.period or NO_PERIOD) for row in found]
+        found = rows.selectExpr(f"{self._period} AS period").distinct()
+        return [period or NO_PERIOD for [period] in found.selectExpr("STRING(period)").collect()]
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with `rows`: those of the same periods."""
@@ -94,12 +95,9 @@ class StoredTable:
         reader = self.spark.read.schema(ddl({**self.spec.schema, **self.partition_schema}))
         return reader.parquet(self.path).where(partitions).drop(*self.partition_schema)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.schema.items()))
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
-        dated = self._conformed(rows).selectExpr("*", f"{self._period} AS period")
+        dated = coerce_types(rows, self.spec.schema).selectExpr("*", f"{self._period} AS period")
         return dated.hint("rebalance", "period").write.partitionBy("period")
 
     def _staging(self, name: str) -> str:
@@ -112,7 +110,7 @@ class StoredTable:
     def _write_schema(self, folder: str) -> None:
         """Leave a file without rows, so that any reader finds the columns of an empty table."""
         nothing = self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in self.spec.schema))
-        self._conformed(nothing).write.mode("append").parquet(f"{folder}/period={NO_PERIOD}")
+        coerce_types(nothing, self.spec.schema).write.mode("append").parquet(f"{folder}/period={NO_PERIOD}")
 
 
 def _in_periods(periods: Collection[str]) -> Column:
@@ -189,7 +187,7 @@ class RewritableTable(StoredTable):
             self.replace_periods(rows)
             return
 
-        stored, rows = self.read(periods), self._conformed(rows)
+        stored, rows = self.read(periods), coerce_types(rows, self.spec.schema)
         if choose:
             merged = choose(stored.unionByName(rows))
         else:

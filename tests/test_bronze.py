@@ -13,7 +13,7 @@ from busbar.sources.landing import LandingFolder
 from busbar.storage.files import Files
 from busbar.storage.warehouse import QUARANTINE
 from tests import brute_force
-from tests.support import assert_same_rows, read_input, values
+from tests.support import assert_same_rows, frame, hour, read_input, values
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
@@ -45,6 +45,15 @@ def test_european_load_is_merged_into_its_history(spark, request, data):
     assert_same_rows(ingestion.ingest_load(spark, folder), history + brute_force.ingest(folder, LOAD)[0])
 
 
+def test_history_of_other_column_types_is_converted_on_import(spark, warehouse, tmp_path):
+    columns = "timestamp string, region string, demand_mwh bigint, ingested_at string, source string, note string"
+    history = [("2024-01-01 01:00", "CAL", 7, "2024-01-02", "old", ""), ("soon", "CAL", 8, "2024-01-02", "old", "")]
+    frame(spark, columns, history).write.parquet(str(tmp_path / "bronze_demand.parquet"))
+    bronze.import_history(warehouse, InputTables(spark, str(tmp_path)), [DEMAND])
+    stored = warehouse.append_only(DEMAND.table).read()
+    assert values(stored, "timestamp", "demand_mwh") == [(hour(1), "7"), (None, "8")]
+
+
 def test_a_stopped_job_can_be_run_again_and_again(spark, awkward_data, warehouse, monkeypatch):
     inputs = InputTables(spark, awkward_data)
     bronze.import_history(warehouse, inputs)

@@ -16,7 +16,7 @@ STEPS = [
     ["train --shorten 500", "forecast-demand --shorten 150", "forecast-renewables --shorten 150", "explore"],
     ["score --inputs {data}", "score-gold", "detect-anomalies", "stream-demand --inputs {data}"],
     ["stream-alerts --inputs {data}", "stream-fuel-mix --inputs {data}"],
-    ["stream-requests --inputs {data} --input-models"],
+    ["stream-requests --inputs {data} --input-models", "forecast-next-day"],
     ["sql 'SELECT * FROM gold_spike_alerts JOIN gold_fuel_mix USING (region, timestamp)'"],
 ]
 

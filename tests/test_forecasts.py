@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import timedelta
 from statistics import fmean
 
 import pytest
@@ -12,10 +13,12 @@ from busbar.plans import anomalies, carbon, forecasts
 from busbar.queries import modelling
 from tests.support import assert_same_rows, expected, frame, generation_row, hour, results_of, values
 
+DAY = timedelta(days=1)
+
 
 @pytest.fixture(scope="module")
 def results(spark, medium_data):
-    boosted = (modelling.day_ahead_demand_forecast, modelling.renewable_forecast)
+    boosted = (modelling.day_ahead_demand_forecast, modelling.next_day_demand_forecast, modelling.renewable_forecast)
     others = (modelling.isolation_forest_anomalies, modelling.carbon_intensity_forecast)
     return results_of(spark, medium_data, *boosted, *others)
 
@@ -48,6 +51,17 @@ def test_the_day_ahead_ensemble_beats_the_training_mean(results, medium_data):
     assert mean_error(rows, "demand_mwh", "forecast_mwh") < baseline_error(medium_data, rows, "demand_mwh") / 2
 
 
+def test_the_next_day_is_forecast_close_to_the_readings_that_land_later(results, medium_data):
+    gold = values(expected(medium_data, "gold_features"), "region", "timestamp")
+    last_reading, rows = dict(gold), results["next_day_demand_forecast"]
+    ahead = [(region, time + DAY) for region, time in gold if time + DAY > last_reading[region]]
+    assert values(rows, "region", "timestamp") == ahead
+
+    landed = {(row["region"], row["timestamp"]): row for row in expected(medium_data, "requested_demand_records")}
+    compared = [row | landed[key] for row in rows if (key := (row["region"], row["timestamp"])) in landed]
+    assert mean_error(compared, "demand_mwh", "forecast_mwh") < baseline_error(medium_data, compared, "demand_mwh") / 2
+
+
 def test_renewable_inputs_see_no_output_of_the_last_23_rows(spark):
     def inputs(recent_output):
         rows = [
@@ -110,7 +124,7 @@ def test_predicted_intensity_beats_repeating_the_day_before(results):
     assert all(math.isfinite(row[carbon.PREDICTED]) for row in rows)
     assert max(rows, key=lambda row: row["timestamp"])[carbon.ACTUAL] is None
 
-    day_before = {(row["region"], row["timestamp"] + (hour(24) - hour(0))): row[carbon.ACTUAL] for row in rows}
+    day_before = {(row["region"], row["timestamp"] + DAY): row[carbon.ACTUAL] for row in rows}
     paired = [row | {"repeated": day_before.get((row["region"], row["timestamp"]))} for row in rows]
     held_out = [row for row in paired if row["split"] == "test" and None not in row.values()]
     assert mean_error(held_out, carbon.ACTUAL, carbon.PREDICTED) < mean_error(held_out, carbon.ACTUAL, "repeated")

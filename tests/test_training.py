@@ -17,7 +17,7 @@ from busbar.models.store import ModelStore
 from busbar.plans import training
 from busbar.plans.training import LearningTask
 from busbar.queries import modelling
-from tests.support import assert_same_rows, expected, frame, hour, records, values
+from tests.support import assert_same_rows, expected, frame, hour, records, results_of, values
 
 SMALL = replace(DEPTH_LIMITED, trees=3)
 
@@ -98,11 +98,10 @@ def test_training_on_nothing_is_a_clear_error(warehouse, task):
 
 
 def test_shared_fits_give_the_errors_of_separate_ones(task):
-    with task.training_set() as rows:
-        search = cross_validate(rows, grid(SMALL, trees=(20, 30)), folds=3, shorten=10)
-        for trial in search.trials:
-            scored = trial.fitted.fit(rows.where("fold != 2")).transform(rows.where("fold = 2"))
-            assert trial.fold_mae[1] == pytest.approx(scored.selectExpr("avg(abs(label - prediction))").first()[0])
+    rows = task.training_set()
+    for trial in cross_validate(rows, grid(SMALL, trees=(20, 30)), folds=3, shorten=10).trials:
+        scored = trial.fitted.fit(rows.where("fold != 2")).transform(rows.where("fold = 2"))
+        assert trial.fold_mae[1] == pytest.approx(scored.selectExpr("avg(abs(label - prediction))").first()[0])
 
 
 def test_the_training_job_records_both_families_and_explains_the_winner(warehouse, readings):
