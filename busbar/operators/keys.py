@@ -1,6 +1,8 @@
 """Choosing, matching and sampling rows by key."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,5 +44,13 @@ def shuffle_order(key: Sequence[str], seed: int) -> Column:
 
 
 def sample_rows(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
-    """A uniform sample of exactly `size` rows (or all), the same whatever the layout of the input."""
-    return rows.orderBy(shuffle_order(key, seed), *key).limit(size)
+    """A uniform sample of exactly `size` rows of distinct keys (or all), whatever the layout of the input.
+
+    A plain top-k would send `size` rows from every partition to one task. So `rows` are counted first, and
+    only the start of the shuffled order competes. It holds about twice the rows needed; the chance that it
+    holds too few is below 1e-40.
+    """
+    order = shuffle_order(key, seed)
+    share = min(Fraction(2 * size + 200, max(rows.count(), 1)), 1)
+    last_rank = math.floor(share * 2**64) - 2**63 - 1
+    return rows.where(order <= last_rank).orderBy(order, *key).limit(size)

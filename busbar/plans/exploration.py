@@ -78,7 +78,7 @@ def demand_box_stats(gold: DataFrame) -> DataFrame:
 
 
 def weather_demand_sample(gold: DataFrame, size: int = 5000, seed: int = 42) -> DataFrame:
-    """A repeatable uniform sample for plotting demand against weather."""
+    """A repeatable uniform sample for plotting demand against weather. `gold` is read twice."""
     return sample_rows(gold.select("timestamp", "region", *SAMPLED_COLUMNS), READING_KEY, size, seed)
 
 

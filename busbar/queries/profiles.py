@@ -56,7 +56,8 @@ def demand_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_demand_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 5,000 gold rows for plotting demand against weather."""
-    return exploration.weather_demand_sample(gold_rows(spark, data_dir, generation=False))
+    rows = gold_rows(spark, data_dir, generation=False).select(*READING_KEY, *exploration.SAMPLED_COLUMNS)
+    return exploration.weather_demand_sample(materialize(rows))
 
 
 def demand_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ WITH contenders AS (
 )
 SELECT
     model_type, model_uri,
-    round_even(errors.mae, 2) AS mae, round_even(rmse, 2) AS rmse, round_even(r2, 2) AS r2,
+    round_even(round(errors.mae, 9), 2) AS mae,
+    round_even(round(rmse, 9), 2) AS rmse,
+    round_even(round(r2, 9), 2) AS r2,
     model_uri IS NOT NULL AND row_number() OVER (ORDER BY model_uri IS NULL, errors.mae, model_type) = 1 AS is_winner
 FROM contenders JOIN saved_model_performance AS errors USING (model)
 WHERE split = 'test'

@@ -50,14 +50,14 @@ class InputTables:
         """A table as its files divide it."""
         return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self._path(name))
 
-    def scan_as_written(self, name: str) -> DataFrame:
-        """A table with the column types of its files, for history that another tool has written."""
-        return self.spark.read.parquet(self._path(name))
-
     def read(self, name: str) -> DataFrame:
         """A table ready for parsing or cleaning: a small one is spread over all cores first."""
         return self._spread_if_small(name, self.scan(name))
 
+    def read_as_written(self, name: str) -> DataFrame:
+        """Like `read`, with the column types of the files, for history that another tool has written."""
+        return self._spread_if_small(name, self.spark.read.parquet(self._path(name)))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present and future files."""
         reader = self.spark.readStream.schema(ddl(SCHEMAS[name]))

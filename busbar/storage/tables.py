@@ -52,6 +52,7 @@ class StoredTable:
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.layer}/{spec.name}"
+        self._grain = grain
         self._period = PERIOD_START[grain].format(time=spec.time)
         self._files = Files(spark, root)
         self._files.make_folder(self.path)
@@ -96,9 +97,10 @@ class StoredTable:
         return reader.parquet(self.path).where(partitions).drop(*self.partition_schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small period one file and spreads a large one over many tasks.
         dated = coerce_types(rows, self.spec.schema).selectExpr("*", f"{self._period} AS period")
-        return dated.hint("rebalance", "period").write.partitionBy("period")
+        # A task may write a file for each of a few months, but one for each of hundreds of days would be
+        # tiny. Only then is a shuffle worth it; rebalancing still spreads a large day over many tasks.
+        return (dated.hint("rebalance", "period") if self._grain == "day" else dated).write.partitionBy("period")
 
     def _staging(self, name: str) -> str:
         """A folder that readers of the table skip."""

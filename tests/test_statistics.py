@@ -10,7 +10,7 @@ import pytest
 
 from busbar.operators import distributions
 from busbar.operators.correlation import correlation_matrix
-from busbar.operators.keys import sample_rows
+from busbar.operators.keys import sample_rows, shuffle_order
 from busbar.plans import exploration
 from busbar.queries import cleaning, profiles
 from tests.support import assert_same_rows, expected, frame, records, values
@@ -107,6 +107,7 @@ def test_the_sample_is_uniform_over_regions_and_time(spark, medium_data):
 def test_the_sample_does_not_depend_on_the_layout(spark):
     rows = spark.range(1000)
     assert_same_rows(sample_rows(rows.repartition(3), ["id"], 50, 42), sample_rows(rows, ["id"], 50, 42))
+    assert_same_rows(sample_rows(rows, ["id"], 50, 42), rows.orderBy(shuffle_order(["id"], 42)).limit(50))
     assert sample_rows(rows, ["id"], 5000, 42).count() == 1000
 
 
