@@ -24,10 +24,14 @@ TERM_BITS = 31
 THRESHOLD = 0.7
 TOXIC_SAMPLE = SampleSize(rows=4_000, text_bytes=2**24)
 UNLABELLED_SAMPLE = SampleSize(rows=12_000, text_bytes=2**25)
-STEPS = 500
-LEARNING_RATE = 0.2
-SPARSITY = 1e-4
-MIN_EVIDENCE = 3.0
+STEPS = 200
+LEARNING_RATE = 0.3
+SPARSITY = 3e-6
+# A word is a feature if this share of its texts seems toxic, with this log likelihood ratio against chance.
+MIN_TOXIC_SHARE = 0.28
+MIN_EVIDENCE = 2.0
+# The evidence at which a word's weight is half as free to grow as that of a certain one.
+HALF_TRUST = 10.0
 FREQUENCY_UNIT = 100
 
 
@@ -54,7 +58,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `label`) marks with 1, and from all documents as unlabelled.
 
-    `prior` is the share of toxic texts in the corpus. By default it is their share among the distinct labelled texts,
+    `prior` is the share of toxic texts in the corpus. By default it is estimated from the distinct labelled texts,
     which is the only use of the label 0; give it if only toxic texts were labelled. Each side is a bounded sample in
     which copies of a text count once. Null labels and labels of unknown or null ids are ignored. Without a toxic
     example, every score is 0.
@@ -67,7 +71,7 @@ def fit_toxicity_model(
         return ToxicityModel(np.empty(0, np.int32), np.empty(0), -np.inf)
     unlabelled = [row.key for row in choose(text_index(documents).select("key", "size").distinct(), unlabelled_sample)]
     keys = sorted({*toxic, *unlabelled})
-    prior = prior or labelled.agg(F.expr("count_if(label >= 0.5) / (count(*) + 1)")).first()[0]
+    prior = prior or _estimated_prior(labelled, len(unlabelled))
     return train(collect_terms(documents, keys, count_words), np.isin(keys, toxic), np.isin(keys, unlabelled), prior)
 
 
@@ -89,46 +93,62 @@ def count_words(texts: pa.Array) -> TermCounts:
 
 def train(counts: TermCounts, is_toxic: np.ndarray, is_unlabelled: np.ndarray, prior: float) -> ToxicityModel:
     """Minimise the non-negative risk under the logistic loss, with Adam. A text may be on both sides."""
-    terms = _telling_terms(counts, is_toxic, is_unlabelled)
+    terms, evidence = _telling_terms(counts, is_toxic, is_unlabelled, prior)
     rows, columns, values = _features(counts, terms)
+    trust = evidence / (evidence + HALF_TRUST)
+    values *= trust[columns]
     toxic_share, unlabelled_share = prior * is_toxic / is_toxic.sum(), is_unlabelled / is_unlabelled.sum()
-    parameters = np.append(np.zeros(len(terms)), np.log(prior / (1 - prior)))
+
+    # The last parameter is the bias. A text without any telling word is no likelier to be toxic than any other.
+    prior_odds = np.log(prior / (1 - prior))
+    parameters = np.append(np.zeros(len(terms)), prior_odds)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
         margins = parameters[-1] + np.bincount(rows, values * parameters[columns], counts.height)
         _, slopes = non_negative_risk(margins, toxic_share, unlabelled_share)
         gradient = np.append(np.bincount(columns, values * slopes[rows], len(terms)) + SPARSITY, slopes.sum())
-        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
+        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
+        direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
         parameters -= LEARNING_RATE * (1 - step / STEPS) * direction
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    used = parameters[:-1] > 0
-    return ToxicityModel(terms[used], parameters[:-1][used], parameters[-1])
+        parameters = np.append(np.maximum(parameters[:-1], 0), min(parameters[-1], prior_odds))
+    weights = parameters[:-1] * trust
+    return ToxicityModel(terms[weights > 0], weights[weights > 0], parameters[-1])
 
 
 def non_negative_risk(
     margins: np.ndarray, toxic_share: np.ndarray, unlabelled_share: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """The risk of the texts' log odds, and the slope to descend for each. `toxic_share` sums to the prior.
+    """The risk of the texts' log odds, and its slope in each of them. `toxic_share` sums to the prior.
 
-    A negative estimate of the harmless texts' loss is a sign of overfitting, and the slopes then only raise it.
+    A negative estimate of the harmless texts' loss is a sign of overfitting, and earns nothing.
     """
     harmless_share = unlabelled_share - toxic_share
     toxic_loss, harmless_loss = toxic_share @ np.logaddexp(0, -margins), harmless_share @ np.logaddexp(0, margins)
-    harmless_slopes = harmless_share * _sigmoid(margins)
-    if harmless_loss < 0:
-        return toxic_loss, -harmless_slopes
-    return toxic_loss + harmless_loss, harmless_slopes - toxic_share * _sigmoid(-margins)
+    slopes = (harmless_loss > 0) * harmless_share * _sigmoid(margins) - toxic_share * _sigmoid(-margins)
+    return toxic_loss + max(harmless_loss, 0), slopes
+
+
+def _estimated_prior(labelled: DataFrame, unlabelled_count: int) -> float:
+    """The toxic share of the labelled texts plus two standard errors.
+
+    Too low a prior forces toxic texts to pass as harmless, whereas the non-negative risk absorbs one that is too high.
+    """
+    toxic, total = labelled.agg(F.count_if(F.col("label") >= 0.5), F.count("*")).first()
+    share = toxic / (total + 1)
+    return min(share + 2 * np.sqrt(share * (1 - share) / min(total, unlabelled_count)), (1 + share) / 2)
 
 
-def _telling_terms(counts: TermCounts, is_toxic: np.ndarray, is_unlabelled: np.ndarray) -> np.ndarray:
-    """The words that more toxic texts have than the unlabelled ones lead one to expect, by a likelihood ratio."""
+def _telling_terms(
+    counts: TermCounts, is_toxic: np.ndarray, is_unlabelled: np.ndarray, prior: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words that more toxic texts have than the unlabelled ones lead one to expect, and the evidence for each."""
     terms, observed = np.unique(counts.terms[is_toxic[counts.rows]], return_counts=True)
     others = np.sort(counts.terms[is_unlabelled[counts.rows]])
     frequency = np.searchsorted(others, terms, "right") - np.searchsorted(others, terms)
     expected = (frequency + 1) * is_toxic.sum() / is_unlabelled.sum()
     evidence = observed * np.log(observed / expected) - (observed - expected)
-    return terms[(observed > expected) & (evidence >= MIN_EVIDENCE)]
+    telling = (prior * observed > max(MIN_TOXIC_SHARE, prior) * expected) & (evidence >= MIN_EVIDENCE)
+    return terms[telling], evidence[telling]
 
 
 def _features(counts: TermCounts, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

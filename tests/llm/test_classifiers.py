@@ -90,3 +90,12 @@ def test_a_sample_keeps_to_its_rows_and_bytes(spark):
     texts = samples.text_index(frame(spark, [(n, f"{n:0100}") for n in range(50)]))
     by_rows, by_bytes = (samples.choose(texts, samples.SampleSize(*size)) for size in ((20, 10**6), (20, 500)))
     assert len(by_rows) == 20 and by_bytes == by_rows[:5]
+
+
+@pytest.mark.parametrize("confidence", [0.5, 30])
+def test_the_risk_stays_non_negative_and_its_slopes_are_its_derivatives(confidence):
+    shares = np.array([0.2, 0.2, 0, 0, 0, 0]), np.array([0, 0, 0.25, 0.25, 0.25, 0.25])
+    margins = confidence * np.array([1, 0.1, -1, -1, 0.05, -1])
+    risk, slopes = toxicity.non_negative_risk(margins, *shares)
+    nudged = [toxicity.non_negative_risk(margins + 1e-6 * step, *shares)[0] for step in np.eye(6)]
+    assert risk > 0 and slopes == pytest.approx((np.array(nudged) - risk) / 1e-6, abs=1e-5)
