@@ -1,36 +1,71 @@
 """Pearson correlations in which each pair of columns uses all rows where both are present."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from busbar.functions.literals import array_literal
 from busbar.operators.frames import summarize
 
+_MOMENTS = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y")
+
+
+def _task_moments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """One row of `_MOMENTS` per pair of columns (`a`, `b`); `xx`, `yy` and `xy` are sums of products of deviations.
+
+    Rows with the same gaps form a dense matrix, whose co-moments are one product. Cell [a, b] of each accumulator
+    describes column a over the rows where b is present too.
+    """
+    counts, means, squares, products = np.zeros((4, width, width))
+    lows, highs = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+    for batch in filter(len, batches):
+        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        gaps = np.packbits(np.isnan(values), axis=1)
+        order = np.lexsort(gaps.T)
+        for rows in np.split(values[order], np.flatnonzero(np.diff(gaps[order], axis=0).any(axis=1)) + 1):
+            present = np.flatnonzero(~np.isnan(rows[0]))
+            dense, cells = rows[:, present], np.ix_(present, present)
+            mean = dense.mean(axis=0)
+            comoments = (dense - mean).T @ (dense - mean)
+            step, share = mean[:, None] - means[cells], len(dense) / (counts[cells] + len(dense))
+            squares[cells] += np.diag(comoments)[:, None] + step * step * counts[cells] * share
+            products[cells] += comoments + step * step.T * counts[cells] * share
+            means[cells] += step * share
+            counts[cells] += len(dense)
+            lows[cells] = np.minimum(lows[cells], dense.min(axis=0)[:, None])
+            highs[cells] = np.maximum(highs[cells], dense.max(axis=0)[:, None])
+    a, b = np.nonzero(counts)
+    moments = (counts, means, means.T, squares, squares.T, products, lows, highs, lows.T, highs.T)
+    yield pa.record_batch({"a": a, "b": b} | {name: cells[a, b] for name, cells in zip(_MOMENTS, moments)})
+
 
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """`pair_count` and `correlation` of each listed pair of columns; null if either is constant.
+    """`pair_count` and `correlation` of each listed pair of columns; null if either is constant. NaN is missing.
 
-    Each task keeps one small accumulator per pair of columns, and only those are shuffled.
+    Each task keeps a few small matrices, and only those are shuffled.
     """
     columns = sorted({name for pair in pairs for name in pair})
     places = [{"a": columns.index(a), "b": columns.index(b)} for a, b in pairs]
     listed = f"inline({array_literal(places, 'struct<a:int,b:int>')})"
-    numbers = ", ".join(f"CAST(`{name}` AS DOUBLE)" for name in columns)
 
-    values = (
-        rows.selectExpr(f"array({numbers}) AS numbers")
-        .selectExpr("numbers", listed)
-        .selectExpr("a", "b", "numbers[a] AS x", "numbers[b] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
+    def pooled(first: str, second: str) -> str:
+        return f"sum({first}{second} + n * offset_{first} * offset_{second})"
+
+    pair = "OVER (PARTITION BY a, b)"
+    offsets = (f"mean_{side} - sum(n * mean_{side}) {pair} / sum(n) {pair} AS offset_{side}" for side in "xy")
+    per_task = rows.selectExpr(*(f"CAST(`{name}` AS DOUBLE)" for name in columns)).mapInArrow(
+        lambda batches: _task_moments(batches, len(columns)),
+        f"a long, b long, {', '.join(f'{name} double' for name in _MOMENTS)}",
     )
     moments = summarize(
-        values,
+        per_task.selectExpr("*", *offsets),
         ["a", "b"],
-        pair_count="count(*)",
-        varies="min(x) < max(x) AND min(y) < max(y)",
-        pearson="try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))",
+        pair_count="BIGINT(sum(n))",
+        varies="min(min_x) < max(max_x) AND min(min_y) < max(max_y)",
+        pearson=f"try_divide({pooled('x', 'y')}, sqrt({pooled('x', 'x')}) * sqrt({pooled('y', 'y')}))",
     )
     return (
         rows.sparkSession.sql(f"SELECT {listed}")

@@ -1,4 +1,8 @@
-"""European load documents: XML series whose points are numbered from the start of a period."""
+"""European load documents: XML series whose points are numbered from the start of a period.
+
+Spark's `from_xml` ignores namespaces and what follows the root element. So it reads the documents that a pattern
+shows to be plain: well-formed, laid out as usual, and wholly in the load namespace. Only the rest go to Python.
+"""
 
 from xml.etree import ElementTree
 
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from busbar.functions.literals import text_literal
 from busbar.functions.numbers import decimal_number
 from busbar.functions.times import parse_minute
 from busbar.operators.frames import evaluate_once
@@ -19,11 +24,57 @@ _NS = f"{{{LOAD_NAMESPACE}}}"
 _POINT = pa.struct({"position": pa.string(), "quantity": pa.string()})
 _PERIODS = pa.list_(pa.struct({"start": pa.string(), "resolution": pa.string(), "points": pa.list_(_POINT)}))
 
+_SPACE = r"[ \t\r\n]*+"
+_TEXT = r"[\t\r\n -~&&[^<>&]]*+"
+_UNREAD_NAME = r"(?!(?:TimeSeries|Period|timeInterval|start|resolution|Point|position|quantity)[ />])[A-Za-z][\w.]*+"
+
+
+def _parent(name: str, *children: str) -> str:
+    return f"<{name}>{_SPACE}{''.join(children)}</{name}>{_SPACE}"
+
+
+def _optional_value(name: str) -> str:
+    return f"(?:<{name}>{_TEXT}</{name}>{_SPACE}|<{name}/>{_SPACE})?+"
+
+
+def _unread(label: str, depth: int = 2) -> str:
+    """A pattern for any elements that play no part in the readings. `label` makes its group names unique."""
+    group = f"{label}{depth}"
+    content = _TEXT + (_unread(label, depth - 1) if depth > 1 else "")
+    return rf'(?:<(?<{group}>{_UNREAD_NAME})(?: (?!xml)[A-Za-z]++="\w*+")?+>{content}</\k<{group}>>{_SPACE})*+'
 
-def _period_texts(document: str | None) -> list[tuple] | None:
+
+_PLAIN_PERIOD = _parent(
+    "Period",
+    f"(?:{_parent('timeInterval', _optional_value('start'), _optional_value('end'))})?+",
+    _optional_value("resolution"),
+    f"(?:{_parent('Point', _optional_value('position'), _optional_value('quantity'), _unread('point'))})*+",
+)
+_PLAIN_DOCUMENT = (
+    rf'\A(?:<\?xml version="1\.0"(?: encoding="(?i:utf-8)")?\?>)?+{_SPACE}'
+    rf'<(?<root>{_UNREAD_NAME}) xmlns="\Q{LOAD_NAMESPACE}\E">{_SPACE}{_unread("head")}'
+    f"(?:{_parent('TimeSeries', _unread('series'), f'(?:{_PLAIN_PERIOD})*+')})*+"
+    rf"{_unread('tail')}</\k<root>>{_SPACE}\z"
+)
+_DOCUMENT_SCHEMA = """TimeSeries array<struct<Period: array<struct<
+    timeInterval: struct<start: string>, resolution: string, Point: array<struct<position: string, quantity: string>>
+>>>>"""
+
+
+def _plain_period_texts() -> str:
+    """SQL for what `_period_texts` returns, for a plain document."""
+    series = f"coalesce(from_xml(payload, '{_DOCUMENT_SCHEMA}').TimeSeries, array())"
+    firsts = f"transform({series}, series -> get(series.Period, 0))"
+    read = f"filter({firsts}, period -> period.timeInterval.start IS NOT NULL AND period.resolution IS NOT NULL)"
+    point = "struct(coalesce(point.position, '') AS position, coalesce(point.quantity, '') AS quantity)"
+    points = f"transform(coalesce(period.Point, array()), point -> {point})"
+    return f"transform({read}, period -> struct(period.timeInterval.start, period.resolution, {points} AS points))"
+
+
+def _period_texts(document: str) -> list[tuple] | None:
     """The texts in the first period of each series that has a start and a resolution; None for broken XML."""
     try:
-        root = ElementTree.fromstring(document or "")
+        root = ElementTree.fromstring(document)
     except (ElementTree.ParseError, ValueError):
         return None
 
@@ -41,14 +92,11 @@ def _period_texts(document: str | None) -> list[tuple] | None:
 
 
 def _extract_periods(documents: pa.Array) -> pa.Array:
-    return pa.array((_period_texts(document.as_py()) for document in documents), _PERIODS)
+    return pa.array((_period_texts(text.as_py()) if text.is_valid else None for text in documents), _PERIODS)
 
 
 def decode_load(payloads: DataFrame) -> DataFrame:
-    """Decode load documents. Any unreadable start, resolution, position or quantity refuses the document.
-
-    Spark's `from_xml` ignores namespaces, so a Python helper pulls out the texts. Spark types and checks them.
-    """
+    """Decode load documents. Any unreadable start, resolution, position or quantity refuses the document."""
     extract = F.arrow_udf(_extract_periods, from_arrow_type(_PERIODS))
     point = (
         r"struct(try_cast(regexp_extract(point.position, r'\A[+-]?[0-9]+\z', 0) AS DOUBLE) - 1 AS steps, "
@@ -59,9 +107,10 @@ def decode_load(payloads: DataFrame) -> DataFrame:
         r"try_cast(regexp_extract(period.resolution, r'\APT([0-9]+)M\z') AS DOUBLE) AS step_minutes, "
         f"transform(period.points, point -> {point}) AS points)"
     )
+    sorted_out = evaluate_once(payloads, plain=f"payload RLIKE {text_literal(_PLAIN_DOCUMENT)}")
     typed = evaluate_once(
-        payloads.withColumn("texts", extract("payload")),
-        periods=f"transform(texts, period -> {period})",
+        sorted_out.withColumn("texts", extract(F.expr("IF(plain, NULL, payload)"))),
+        periods=f"transform(IF(plain, {_plain_period_texts()}, texts), period -> {period})",
     )
 
     time = "try_add(period.start, try_multiply(INTERVAL '1' MINUTE, point.steps * period.step_minutes))"

@@ -98,6 +98,8 @@ def load_responses() -> list[Record]:
         return f'<?xml version="1.0" encoding="UTF-8"?>\n<Document xmlns="{namespace}">{body}</Document>'
 
     sound = period((5, " 7.5\n"), (" 1 ", "1e3"), (2, None), (3, ""), (4, " "), (0, -2), (5, "<![CDATA[8]]>"))
+    plain = period((5, " 7.5\n"), ("\t1 ", "1e3"), (2, None), (3, ""), (4, " "), (0, -2))
+    details = '<mRID>1</mRID>\n<domain.mRID codingScheme="A01">10Y-1</domain.mRID><Kind><code>B16</code></Kind>'
     prefixed = tag("TimeSeries", period((9, 9))).replace("<", "<l:").replace("<l:/", "</l:")
     texts = [
         *[document(sound)] * 8,
@@ -108,6 +110,11 @@ def load_responses() -> list[Record]:
         *(document(sound, period(resolution=text)) for text in ("PT1H", "PT1.5M", "PTM", "")),
         *(document(sound, period(start=text)) for text in ("2024-03-10T01:30", "2024-02-30T00:00Z", "")),
         *(document(period(point)) for point in ((None, None), ("1.0", 1), (1, "n/e"), (1, "NaN"), (10**30, 1))),
+        *(document(plain), document(details + plain + period((1, "bad"))), document(plain)[:-5], document(plain) + "x"),
+        *(document(plain.replace("<quantity></quantity>", text)) for text in ("<quantity/>", tag("quantity", 1) * 2)),
+        *(document(), document(""), document(period()), document("<Period></Period>" + plain)),
+        document(plain.replace("<resolution>PT15M</resolution>", "<resolution/>")),
+        document(period((1, 1), start=" ")),
         document(sound)[:-5],
         document(sound) + "<more/>",
         *[None, "", " ", "{}"] * 2,
@@ -198,6 +205,9 @@ def awkward_tables() -> dict[str, list[Record]]:
         "load_payloads": load_responses(),
         "grid_regions": [{"region": "CAL", "lat": 36.0, "lon": -119.0}],
         "load_areas": [{"country": "DE", "area_code": "area-1"}],
+        "emission_factors": [
+            {"fuel_type": fuel, "gco2_per_kwh": grams} for fuel, grams in (("SUN", 0.0), ("NG", 400.0), ("COL", 900.0))
+        ],
         "score_requests": _score_requests(chance),
         "saved_models": [
             random_model(chance, used, model_uri="b"),

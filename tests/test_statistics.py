@@ -58,6 +58,17 @@ def test_a_column_that_is_constant_where_the_other_is_present_has_no_correlation
     assert matrix == [("a", "a", 4, 1), ("a", "b", 3, None), ("b", "a", 3, None), ("b", "b", 3, 1)]
 
 
+def test_correlations_pool_tasks_and_gaps_without_losing_small_differences(spark):
+    chance = random.Random(9)
+    table = [[1e9 + n / 50 + chance.random() * scale for scale in (1, 9, -30)] for n in range(600)]
+    table = [[None if chance.random() < 0.2 else cell for cell in row] for row in table]
+    rows = frame(spark, "a double, b double, c double", map(tuple, table)).repartitionByRange(5, "a")
+    for row in correlation_matrix(rows, "abc").collect():
+        pairs = [(cells["abc".index(row.feature_a)], cells["abc".index(row.feature_b)]) for cells in table]
+        both = np.array([pair for pair in pairs if None not in pair]) - 1e9
+        assert (row.pair_count, row.correlation) == (len(both), pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-6))
+
+
 def _within_one_percent(ascending, value, share):
     first, last = bisect_left(ascending, value) + 1, bisect_right(ascending, value)
     count = len(ascending)
