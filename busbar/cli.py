@@ -10,6 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from busbar import streaming
+from busbar.models.boosting import Boosting
+from busbar.models.ensemble import MissingInputsError
 from busbar.models.split import Split
 from busbar.models.store import ModelStore, NoModelError, SavedModels
 from busbar.plans import (
@@ -33,6 +35,7 @@ from busbar.sources.feeds import ALL_FEEDS, CORE_FEEDS, Feed
 from busbar.sources.inputs import InputTables
 from busbar.sources.landing import LandingFolder
 from busbar.storage import warehouse as tables
+from busbar.storage.tables import TableSpec
 from busbar.storage.warehouse import Warehouse
 
 
@@ -44,6 +47,10 @@ def _utc_time(text: str) -> datetime:
 OPTIONS = {
     "--inputs": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "--landing": {"help": "read the responses from this folder of text files instead of from --inputs"},
+    "landing_folder": {"help": "folder in which the responses land, with a subfolder per feed"},
+    "--series": {"nargs": "+", "help": "load only these regions and countries"},
+    "--refit": {"action": "store_true", "help": "first fit new models to all of gold, the newest rows included"},
+    "--partitions": {"type": int, "help": "partitions of the training rows; like the seed, it decides the samples"},
     "--import-history": {"action": "store_true", "help": "start absent bronze tables from those in --inputs"},
     "--no-european-load": {"action": "store_true", "help": "leave out the European load feed"},
     "--approximate-medians": {"action": "store_true", "help": "fill weather gaps from a one-pass sketch"},
@@ -76,20 +83,25 @@ def _gold_rows(warehouse: Warehouse) -> DataFrame:
 
 def _models(warehouse: Warehouse, args: Namespace) -> SavedModels:
     if args.input_models:
-        return SavedModels(_inputs(warehouse, args).scan("saved_models"))
+        return SavedModels(_inputs(warehouse, args).read("saved_models"))
     return ModelStore(warehouse, scoring.MODEL_NAME).models()
 
 
-def _stream(warehouse: Warehouse, args: Namespace, table: str) -> DataFrame:
-    return _inputs(warehouse, args).stream(table, args.files_per_batch)
+def _stream(warehouse: Warehouse, args: Namespace, table: TableSpec) -> DataFrame:
+    return warehouse.append_only(table).stream(args.files_per_batch)
+
+
+def _day_ahead_models(args: Namespace) -> list[Boosting]:
+    return [family.shortened(args.shorten) for family in forecasts.DAY_AHEAD_MODELS]
 
 
 def _bronze(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Merge landed responses into the bronze tables."""
     feeds, inputs = _prepared_feeds(warehouse, args), _inputs(warehouse, args)
     if args.landing:
-        return bronze.load_from_files(warehouse, LandingFolder(warehouse.spark, args.landing), inputs, feeds)
-    return bronze.load_report(warehouse, bronze.run(warehouse, inputs, feeds), feeds)
+        landing = LandingFolder(warehouse.spark, args.landing)
+        return bronze.load_from_files(warehouse, landing, inputs, feeds, args.series)
+    return bronze.load_report(warehouse, bronze.run(warehouse, inputs, feeds, series=args.series), feeds)
 
 
 def _silver(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -106,7 +118,7 @@ def _gold(warehouse: Warehouse, _: Namespace) -> DataFrame:
 
 def _daily(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run bronze, silver and gold in order."""
-    return daily.run(warehouse, _inputs(warehouse, args), _prepared_feeds(warehouse, args))
+    return daily.run(warehouse, _inputs(warehouse, args), _prepared_feeds(warehouse, args), args.series)
 
 
 def _refresh_gold(warehouse: Warehouse, _: Namespace) -> DataFrame:
@@ -121,7 +133,7 @@ def _explore(warehouse: Warehouse, _: Namespace) -> DataFrame:
 
 def _train(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Tune, record and explain the demand model."""
-    return training.run(warehouse, _gold_rows(warehouse), shorten=args.shorten)
+    return training.run(warehouse, _gold_rows(warehouse), shorten=args.shorten, partitions=args.partitions)
 
 
 def _score(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -138,12 +150,13 @@ def _score_gold(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _forecast_demand(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Train and test the day-ahead demand ensemble."""
-    settings = [family.shortened(args.shorten) for family in forecasts.DAY_AHEAD_MODELS]
-    return forecasts.forecast_demand(warehouse, _gold_rows(warehouse), settings)
+    return forecasts.forecast_demand(warehouse, _gold_rows(warehouse), _day_ahead_models(args))
 
 
-def _forecast_next_day(warehouse: Warehouse, _: Namespace) -> DataFrame:
-    """Forecast the coming 24 hours with the saved day-ahead ensemble."""
+def _forecast_next_day(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Forecast the coming 24 hours with the newest day-ahead ensemble."""
+    if args.refit:
+        forecasts.refit_day_ahead(warehouse, _gold_rows(warehouse), _day_ahead_models(args))
     return forecasts.forecast_next_day(warehouse, _gold_rows(warehouse))
 
 
@@ -153,11 +166,12 @@ def _forecast_renewables(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return forecasts.forecast_renewables(warehouse, _gold_rows(warehouse), settings)
 
 
-def _forecast_carbon(warehouse: Warehouse, _: Namespace) -> DataFrame:
+def _forecast_carbon(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Predict carbon intensity from silver, and store the green windows."""
-    generation = warehouse.rewritable(tables.SILVER_GENERATION).read_existing()
-    weather = warehouse.rewritable(tables.SILVER_WEATHER).read_existing()
-    predictions = carbon.forecast_intensity(warehouse, generation, weather)
+    specs = (tables.SILVER_DEMAND, tables.SILVER_GENERATION, tables.SILVER_WEATHER)
+    demand, generation, weather = (warehouse.rewritable(spec).read_existing() for spec in specs)
+    measured = carbon.hourly_intensity(generation, _inputs(warehouse, args).read("emission_factors"))
+    predictions = carbon.forecast_intensity(warehouse, measured, demand, weather)
     return warehouse.save("forecasts/green_windows", carbon.green_windows(predictions))
 
 
@@ -167,38 +181,42 @@ def _detect_anomalies(warehouse: Warehouse, _: Namespace) -> DataFrame:
 
 
 def _stream_bronze(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Load the response files that have landed since the last call."""
+    """Load the response files that have landed since the last call, and report all that this stream has added."""
     feeds = _prepared_feeds(warehouse, args)
-    added = streaming.load_bronze(warehouse, _inputs(warehouse, args), feeds, args.files_per_batch)
+    added = streaming.load_bronze(warehouse, _inputs(warehouse, args), feeds, args.files_per_batch, args.series)
     return bronze.series_report(added, count="added_rows")
 
 
+def _stream_landing(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Take newly landed demand and generation responses through bronze, silver and the fuel mix to spike alerts."""
+    return streaming.follow_landing(warehouse, LandingFolder(warehouse.spark, args.landing_folder), args.series)
+
+
 def _stream_demand(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Upsert new bronze demand files into silver."""
-    return streaming.maintain_silver_demand(warehouse, _stream(warehouse, args, "bronze_demand"))
+    """Upsert new bronze demand loads into silver."""
+    return streaming.maintain_silver_demand(warehouse, _stream(warehouse, args, tables.BRONZE_DEMAND))
 
 
 def _stream_alerts(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Update silver demand and the spike alerts from new bronze demand files."""
-    return streaming.maintain_spike_alerts(warehouse, _stream(warehouse, args, "bronze_demand"))
+    """Update silver demand and the spike alerts from new bronze demand loads."""
+    return streaming.maintain_spike_alerts(warehouse, _stream(warehouse, args, tables.BRONZE_DEMAND))
 
 
 def _stream_fuel_mix(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Update the fuel mix from new bronze generation files."""
-    return streaming.maintain_fuel_mix(warehouse, _stream(warehouse, args, "bronze_generation"))
+    """Update the fuel mix from new bronze generation loads."""
+    return streaming.maintain_fuel_mix(warehouse, _stream(warehouse, args, tables.BRONZE_GENERATION))
 
 
 def _stream_requests(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Answer the requests that have been logged since the last call."""
-    requests = _stream(warehouse, args, "score_requests")
+    requests = _inputs(warehouse, args).stream("score_requests", args.files_per_batch)
     return streaming.answer_requests(warehouse, requests, _models(warehouse, args), args.model_uri)
 
 
 def _extract(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Extract a look-back window from the bronze tables."""
-    stored = {feed.table.full_name: warehouse.append_only(feed.table).read() for feed in ALL_FEEDS}
     window = extracts.Lookback(args.as_of, args.days_back, args.days_forward)
-    return bronze.series_report(extracts.extract_lookback(warehouse, stored, window))
+    return bronze.series_report(extracts.extract_lookback(warehouse, extracts.stored_near(warehouse, window), window))
 
 
 def _export_load(warehouse: Warehouse, _: Namespace) -> DataFrame:
@@ -217,9 +235,9 @@ def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.save(f"queries/{args.name}", catalog.all_queries()[args.name](warehouse.spark, args.inputs))
 
 
-_FEED_OPTIONS = ("--inputs", "--import-history", "--no-european-load")
+_FEED_OPTIONS = ("--inputs", "--import-history", "--no-european-load", "--series")
 _MODEL_OPTIONS = ("--inputs", "--model-uri", "--input-models")
-_STREAM_OPTIONS = ("--inputs", "--files-per-batch")
+_STREAM_OPTIONS = ("--files-per-batch",)
 
 JOBS: dict[str, tuple[Callable[[Warehouse, Namespace], DataFrame], Sequence[str]]] = {
     "bronze": (_bronze, (*_FEED_OPTIONS, "--landing")),
@@ -228,15 +246,16 @@ JOBS: dict[str, tuple[Callable[[Warehouse, Namespace], DataFrame], Sequence[str]
     "daily": (_daily, _FEED_OPTIONS),
     "refresh-gold": (_refresh_gold, ()),
     "explore": (_explore, ()),
-    "train": (_train, ("--shorten",)),
+    "train": (_train, ("--shorten", "--partitions")),
     "score": (_score, _MODEL_OPTIONS),
     "score-gold": (_score_gold, ("--model-uri",)),
     "forecast-demand": (_forecast_demand, ("--shorten",)),
-    "forecast-next-day": (_forecast_next_day, ()),
+    "forecast-next-day": (_forecast_next_day, ("--refit", "--shorten")),
     "forecast-renewables": (_forecast_renewables, ("--shorten",)),
-    "forecast-carbon": (_forecast_carbon, ()),
+    "forecast-carbon": (_forecast_carbon, ("--inputs",)),
     "detect-anomalies": (_detect_anomalies, ()),
     "stream-bronze": (_stream_bronze, (*_FEED_OPTIONS, "--files-per-batch")),
+    "stream-landing": (_stream_landing, ("landing_folder", "--series")),
     "stream-demand": (_stream_demand, _STREAM_OPTIONS),
     "stream-alerts": (_stream_alerts, _STREAM_OPTIONS),
     "stream-fuel-mix": (_stream_fuel_mix, _STREAM_OPTIONS),
@@ -252,7 +271,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--warehouse", required=True, help="folder of the stored tables; created if absent")
-    shared.add_argument("--grain", choices=("month", "day"), help="partition span of a new warehouse (default: month)")
+    shared.add_argument("--grain", choices=("month", "day"), help="partition span of a new warehouse (default: day)")
+    shared.add_argument("--buckets", type=int, help="region buckets per partition of a new warehouse (default: 4)")
     shared.add_argument("--catalog-prefix", help="also register tables in the databases <prefix>_<layer>")
     shared.add_argument("--master", help="Spark master, unless spark-submit names one")
     shared.add_argument("--show", type=int, default=20, help="how many result rows to print")
@@ -270,7 +290,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the job that the parsed arguments name."""
-    return args.job(Warehouse(spark, args.warehouse, args.grain, args.catalog_prefix), args)
+    return args.job(Warehouse(spark, args.warehouse, args.grain, args.catalog_prefix, args.buckets), args)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -280,6 +300,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("busbar").setLevel(logging.INFO)
     try:
         result = run_job(build_session(args.master), args)
-    except (FileNotFoundError, NoModelError) as error:
+    except (FileNotFoundError, MissingInputsError, NoModelError) as error:
         raise SystemExit(f"busbar: {error}") from error
     result.show(args.show, truncate=False)

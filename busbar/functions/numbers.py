@@ -24,6 +24,16 @@ def rounded(value: str, places: int) -> str:
     return f"IF({clear_of_tie}, {nearest}, round({value}, {places}))"
 
 
+def split_decimal(value: str) -> tuple[str, str]:
+    """A value as whole units and billionths. Both are whole numbers, so their sums do not depend on any order."""
+    return f"rint({value})", f"rint(({value} - rint({value})) * 1e9)"
+
+
+def join_decimal(units: str, billionths: str) -> str:
+    """The double nearest to the sums of the parts of `split_decimal`; exact while the billionths fit 53 bits."""
+    return f"IF(abs({units}) < 9e6, ({units} * 1e9 + {billionths}) / 1e9, {units} + {billionths} / 1e9)"
+
+
 def exact_mean(value: str, places: int) -> str:
     """Aggregate: the mean of two-place values, rounded half-up in whole-number arithmetic.
 

@@ -6,9 +6,15 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from busbar.schemas import Schema
+
+
+class MissingInputsError(LookupError):
+    """The rows to be scored lack columns that the model's signature names."""
+
 
 def feature_array(features: Sequence[str]) -> Column:
     """The named columns as one array of doubles, nulls included."""
@@ -25,12 +31,13 @@ class TreeEnsemble:
     """A base value plus one leaf value from each binary tree.
 
     The arrays hold all nodes of all trees. A row goes left where its feature is at most the threshold,
-    or is missing while `missing_left` is set. A leaf is its own left and right child.
+    or is missing while `missing_left` is set. A leaf is its own left and right child. The `signature`
+    has the names and types of the inputs, in order.
     """
 
     model_uri: str
     model_type: str
-    features: tuple[str, ...]
+    signature: Schema
     base_value: float
     roots: np.ndarray
     feature: np.ndarray
@@ -40,12 +47,22 @@ class TreeEnsemble:
     leaf_value: np.ndarray
     cover: np.ndarray
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The names of the inputs, in order."""
+        return tuple(self.signature)
+
+    def require_inputs(self, rows: DataFrame) -> None:
+        """Fail, naming them, if `rows` lack inputs of the model. Their order and other columns do not matter."""
+        if missing := [name for name in self.signature if name not in rows.columns]:
+            raise MissingInputsError(f"The model {self.model_uri} needs the absent columns {', '.join(missing)}.")
+
     @classmethod
-    def from_saved(cls, saved: Mapping[str, Any], features: Sequence[str]) -> "TreeEnsemble":
+    def from_saved(cls, saved: Mapping[str, Any], signature: Schema) -> "TreeEnsemble":
         """Build the arrays from a row of the saved models table, whose nodes may come in any order."""
         nodes = sorted(saved["nodes"], key=lambda node: (node["tree"], node["node"]))
         place = {(node["tree"], node["node"]): index for index, node in enumerate(nodes)}
-        column = {None: 0} | {name: index for index, name in enumerate(features)}
+        column = {None: 0} | {name: index for index, name in enumerate(signature)}
         children = [
             [place.get((node["tree"], node[side]), index) for side in ("left_node", "right_node")]
             for index, node in enumerate(nodes)
@@ -57,7 +74,7 @@ class TreeEnsemble:
         return cls(
             saved["model_uri"],
             saved["model_type"],
-            tuple(features),
+            dict(signature),
             saved["base_value"],
             roots=np.flatnonzero(values("node", int) == 0),
             feature=np.array([column[node["feature"]] for node in nodes], int),

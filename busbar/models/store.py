@@ -1,18 +1,19 @@
 """Saved tree ensembles and the records of the runs that produced them."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from busbar import schemas
 from busbar.models.ensemble import TreeEnsemble
 from busbar.runtime import run_concurrently, small_frame
-from busbar.schemas import MODEL_FEATURES, ddl
+from busbar.schemas import MODEL_SIGNATURE, Schema, ddl
 from busbar.storage.tables import TableSpec
 from busbar.storage.warehouse import Warehouse
 
@@ -53,7 +54,7 @@ class TrainedModel:
 
     model_uri: str
     model_type: str
-    features: Sequence[str]
+    signature: Schema
     nodes: list[dict[str, Any]]
     parameters: Mapping[str, Any]
     seconds: float
@@ -65,15 +66,20 @@ class TrainedModel:
 
     def ensemble(self) -> TreeEnsemble:
         """The model in the form that predicts."""
-        return TreeEnsemble.from_saved(self.as_saved(), self.features)
+        return TreeEnsemble.from_saved(self.as_saved(), self.signature)
+
+
+def _signature(saved: Row) -> Schema:
+    if "signature" not in saved:
+        return MODEL_SIGNATURE
+    return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(saved.signature)}
 
 
 @dataclass(frozen=True)
 class SavedModels:
-    """A table of saved models that all take the same `features`."""
+    """A table of saved models. Each takes the inputs that its `signature` names, or the 30 usual ones without it."""
 
     rows: DataFrame
-    features: Sequence[str] = MODEL_FEATURES
 
     def load(self, model_uri: str | None = None) -> TreeEnsemble:
         """The named model, or else the newest; of equally new ones, that with the greatest name."""
@@ -100,7 +106,7 @@ class SavedModels:
     def newest_per_type(self) -> "SavedModels":
         """Only the newest model of each `model_type`."""
         newest = self.rows.groupBy("model_type").agg(F.max(F.struct("created_at", "model_uri")).alias("newest"))
-        return SavedModels(self.rows.join(newest.select("newest.model_uri"), "model_uri", "left_semi"), self.features)
+        return SavedModels(self.rows.join(newest.select("newest.model_uri"), "model_uri", "left_semi"))
 
     def _listing(self) -> DataFrame:
         return self.rows.selectExpr("model_uri", "created_at", "array_size(nodes.node) AS node_count")
@@ -109,7 +115,7 @@ class SavedModels:
         if sum(node_counts.values()) > MAX_LOADED_NODES:
             raise ValueError(f"{', '.join(node_counts)} has more than {MAX_LOADED_NODES} tree nodes.")
         saved = self.rows.where(F.col("model_uri").isin(list(node_counts))).collect()
-        return [TreeEnsemble.from_saved(row, self.features) for row in saved]
+        return [TreeEnsemble.from_saved(row, _signature(row)) for row in saved]
 
 
 class ModelStore:
@@ -132,9 +138,9 @@ class ModelStore:
         """A name for the next model."""
         return f"{self._folder}/run-{uuid.uuid4().hex[:12]}"
 
-    def models(self, features: Sequence[str] = MODEL_FEATURES) -> SavedModels:
-        """The saved models, to be applied to `features`."""
-        return SavedModels(self._models.read(), features)
+    def models(self) -> SavedModels:
+        """The saved models, each with the signature that its run recorded."""
+        return SavedModels(self._models.read().join(self.runs().select("model_uri", "signature"), "model_uri"))
 
     def runs(self) -> DataFrame:
         """The records of all training runs."""
@@ -147,18 +153,18 @@ class ModelStore:
 
         The model is added last, so that scoring never finds one whose record is missing.
         """
-        spark, inputs = self.warehouse.spark, inputs.select(*trained.features)
+        spark, inputs = self.warehouse.spark, inputs.select(*trained.signature)
         model = trained.as_saved() | {"created_at": datetime.now(UTC).replace(tzinfo=None)}
         record = {
             **{name: model[name] for name in ("model_uri", "model_type", "created_at")},
             "model_name": self.model_name,
             "parameters": {name: str(value) for name, value in trained.parameters.items() if value is not None},
-            "n_features": len(trained.features),
+            "n_features": len(trained.signature),
             "train_rows": train_rows,
             "metrics": dict(metrics),
             "training_sec": trained.seconds,
             "tags": dict(trained.tags),
-            "signature": ddl(dict(inputs.dtypes)),
+            "signature": ddl(trained.signature),
         }
         run_concurrently(
             spark,
@@ -166,4 +172,4 @@ class ModelStore:
             lambda: self._runs.append(small_frame(spark, [record], ddl(RUN_RECORD))),
         )
         self._models.append(small_frame(spark, [model], ddl(schemas.SAVED_MODELS)))
-        return self.models(trained.features).load(trained.model_uri)
+        return self.models().load(trained.model_uri)

@@ -19,6 +19,8 @@ from busbar.operators.frames import evaluate_once, with_formulas
 # A group up to this many rows is never worth splitting.
 SMALL_GROUP_SETTING = "spark.busbar.smallGroupRows"
 SMALL_GROUP_ROWS = 30_000
+# A group of more rows is always split, however few shuffle partitions the session asks for.
+LARGE_GROUP_ROWS = 4_000_000
 
 # Together these bound what is gathered to choose cuts, and the cuts that every task receives.
 MAX_PIECES = 32_768
@@ -60,10 +62,18 @@ class Cuts:
 
 
 def _task_rows(spark: SparkSession, total_rows: int) -> int:
-    """The most rows of one group that a single task should take: its even share of the table."""
+    """The most rows of one group that a single task should take: its even share of the table, within limits."""
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     tasks = max(int(partitions), spark.sparkContext.defaultParallelism)
-    return max(int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS))), total_rows // tasks)
+    small_group = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+    return max(small_group, min(total_rows // tasks, LARGE_GROUP_ROWS))
+
+
+def spread_pieces(rows: DataFrame, pieces: int, *keys: str) -> DataFrame:
+    """Give a window over `keys` more tasks than the session's shuffles have, if so many pieces need them."""
+    tasks = pieces // PIECES_PER_TASK
+    enough = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows if enough else rows.repartition(tasks, *keys)
 
 
 def piece_size(spark: SparkSession, total_rows: int) -> float:

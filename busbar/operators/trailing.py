@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from busbar.operators.frames import with_formulas
-from busbar.operators.pieces import Cuts, even_cuts, piece_size_if_skewed
+from busbar.operators.pieces import Cuts, even_cuts, piece_size_if_skewed, spread_pieces
 from busbar.runtime import materialize
 
 # About this share of a large piece is copied to the next one.
@@ -30,10 +30,18 @@ class TrailingWindow:
 
     @classmethod
     def over(
-        cls, rows: DataFrame, lookback: int, series: str = "region", time: str = "timestamp"
+        cls,
+        rows: DataFrame,
+        lookback: int,
+        series: str = "region",
+        time: str = "timestamp",
+        drawn_from: DataFrame | None = None,
     ) -> "TrailingWindow":
-        """Measure the series of `rows`. The window fits any frame with one row for each of their keys."""
-        size = piece_size_if_skewed(rows, [series])
+        """Measure the series of `rows`. The window fits any frame with one row for each of their keys.
+
+        If `rows` are a costly selection `drawn_from` a table, the test for skew reads only that table's series.
+        """
+        size = piece_size_if_skewed(rows if drawn_from is None else drawn_from, [series])
         if size is None:
             return cls(series, time, lookback, None)
 
@@ -60,7 +68,8 @@ class TrailingWindow:
         overlapping = self.marks.count_passed(rows, "_marks").selectExpr(
             "*", "explode(sequence(_marks DIV 2, (_marks + 1) DIV 2)) AS _piece"
         )
-        computed = add_columns(overlapping, f"PARTITION BY _piece, {self.series} ORDER BY {self.time}")
+        spread = spread_pieces(overlapping, len(self.marks.keys) // 2, "_piece", self.series)
+        computed = add_columns(spread, f"PARTITION BY _piece, {self.series} ORDER BY {self.time}")
         return computed.where("_piece = _marks DIV 2").drop("_marks", "_piece")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from busbar.models.isolation import IsolationForest
 from busbar.models.store import ModelStore, TrainedModel, collect_nodes
-from busbar.runtime import materialize
+from busbar.runtime import store
 from busbar.storage.warehouse import Warehouse
 
 MODEL_NAME = "anomaly_detector"
@@ -23,16 +23,16 @@ ANOMALY_FEATURES = (
 
 def run(warehouse: Warehouse, gold: DataFrame, forest: IsolationForest = IsolationForest()) -> DataFrame:
     """Fit and save an isolation forest, and replace `serving/anomaly_scores` with its scores."""
-    rows = materialize(gold.select("timestamp", "region", *ANOMALY_FEATURES))
+    rows = store(gold.select("timestamp", "region", *ANOMALY_FEATURES), "anomaly-inputs")
     total_rows = rows.count()
     forest = replace(forest, draw_rows=max(1, min(forest.draw_rows, total_rows)))
 
     started = time.monotonic()
     nodes = collect_nodes(forest.grow(rows, ANOMALY_FEATURES, total_rows))
-    store = ModelStore(warehouse, MODEL_NAME)
     seconds = time.monotonic() - started
-    trained = TrainedModel(store.new_uri(), "isolation_forest", ANOMALY_FEATURES, nodes, asdict(forest), seconds)
-    model = store.publish(trained, rows, total_rows, metrics={})
+    models, signature = ModelStore(warehouse, MODEL_NAME), dict(rows.select(*ANOMALY_FEATURES).dtypes)
+    trained = TrainedModel(models.new_uri(), "isolation_forest", signature, nodes, asdict(forest), seconds)
+    model = models.publish(trained, rows, total_rows, metrics={})
 
     scores = rows.select("timestamp", "region", "demand_vs_roll_mean", forest.score(model).alias("anomaly_score"))
     return warehouse.save("serving/anomaly_scores", scores)

@@ -51,7 +51,7 @@ def ignored_revisions(inputs: InputTables, feeds: Sequence[Feed] = ALL_FEEDS) ->
 
     def audit(feed: Feed) -> DataFrame:
         candidates = feed.candidates(feed.decode(inputs.read(feed.payload_table), inputs))
-        return _revisions(feed, inputs.scan(feed.table.full_name), candidates)
+        return _revisions(feed, inputs.read(feed.table.full_name), candidates)
 
     return union_labelled({feed.table.full_name: audit(feed) for feed in feeds}, "table_name")
 

@@ -1,7 +1,5 @@
 """Day-ahead carbon intensity per region, and the windows in which flexible demand pollutes least."""
 
-from collections.abc import Mapping
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -10,21 +8,13 @@ from pyspark.sql import functions as F
 from busbar.functions import energy, times
 from busbar.models import metrics
 from busbar.models.ensemble import feature_array
-from busbar.models.split import IS_TRAIN, Split
+from busbar.models.split import IS_TEST, IS_TRAIN, Split
 from busbar.operators.frames import summarize, with_formulas
 from busbar.operators.ordering import running_totals
-from busbar.runtime import materialize, run_concurrently
+from busbar.runtime import map_concurrently, materialize, run_concurrently, store
 from busbar.schemas import READING_KEY
 from busbar.storage.warehouse import Warehouse
 
-# Life-cycle grams of CO2 per kWh by fuel code: the medians of the IPCC's Fifth Assessment Report
-# (Working Group III, Annex III), and a customary figure for oil.
-EMISSION_FACTORS = {"COL": 820, "OIL": 650, "NG": 490, "SUN": 48, "GEO": 38, "WAT": 24, "NUC": 12, "WND": 11}
-# An unlisted fuel is taken to be fossil.
-UNLISTED_FUEL_FACTOR = 700
-# Storage only passes on power whose emissions were counted when it was generated.
-STORAGE_FUEL = "BAT"
-
 ACTUAL = "carbon_g_per_kwh"
 PREDICTED = "predicted_g_per_kwh"
 RIDGE_PENALTY = 0.01
@@ -37,11 +27,13 @@ _WEATHER = {
     "wind": "wind_speed_10m",
     "temperature": "temperature_2m",
 }
+# An earlier intensity that was not measured is replaced by `known`: the most recent one that was, or else a mean.
 _FEATURES = {
-    "intensity_24h": "intensity_24h",
-    "intensity_48h": "coalesce(intensity_48h, intensity_24h)",
-    "intensity_168h": "coalesce(intensity_168h, intensity_24h)",
-    **{f"{name}_change": f"intensity_24h * coalesce({name} - {name}_24h, 0D)" for name in _WEATHER},
+    "intensity_24h": "known",
+    "intensity_48h": "coalesce(intensity_48h, known)",
+    "intensity_168h": "coalesce(intensity_168h, known)",
+    **{f"{name}_change": f"known * coalesce({name} - {name}_24h, 0D)" for name in _WEATHER},
+    "demand_trend": "known * coalesce((demand_24h - demand_48h) / (demand_24h + demand_48h), 0D)",
     **times.cyclical_encoding("hour", "hour(timestamp)", 24),
     "is_weekend": times.is_weekend("dayofweek(timestamp)"),
 }
@@ -51,12 +43,15 @@ def _per_hour(rows: DataFrame, **aggregates: str) -> DataFrame:
     return summarize(with_formulas(rows, {"timestamp": times.start_of_hour("timestamp")}), READING_KEY, **aggregates)
 
 
-def hourly_intensity(generation: DataFrame, factors: Mapping[str, float] = EMISSION_FACTORS) -> DataFrame:
-    """The output-weighted emission factor of each region and hour in which something was generated."""
-    cases = " ".join(f"WHEN '{fuel}' THEN {factor}" for fuel, factor in factors.items())
-    emitted = f"generation_mwh * CASE fuel_type {cases} ELSE {UNLISTED_FUEL_FACTOR} END"
-    producing = generation.where(f"generation_mwh > 0 AND fuel_type != '{STORAGE_FUEL}'")
-    return _per_hour(producing, intensity=f"sum({emitted}) / sum(generation_mwh)")
+def hourly_intensity(generation: DataFrame, factors: DataFrame) -> DataFrame:
+    """Per region and clock hour, the clean `generation_mwh` and its mean `gco2_per_kwh`, weighted by output.
+
+    Only positive readings of the fuels in `factors` count, and an hour without any has no row.
+    """
+    producing = generation.where("generation_mwh > 0").join(factors, "fuel_type")
+    mean_factor = "sum(generation_mwh * gco2_per_kwh) / sum(generation_mwh)"
+    hourly = _per_hour(producing, generation_mwh="sum(generation_mwh)", gco2_per_kwh=mean_factor)
+    return hourly.select("timestamp", "region", "generation_mwh", "gco2_per_kwh")
 
 
 def _delayed(rows: DataFrame, hours: int) -> DataFrame:
@@ -65,32 +60,41 @@ def _delayed(rows: DataFrame, hours: int) -> DataFrame:
     return rows.selectExpr("region", f"timestamp + INTERVAL {hours} HOURS AS timestamp", *measures)
 
 
-def model_rows(generation: DataFrame, weather: DataFrame) -> DataFrame:
-    """Every hour that comes a day after a measured one, with the model's inputs and its own intensity if known."""
-    hourly_weather = _per_hour(weather, **{name: f"avg({formula})" for name, formula in _WEATHER.items()})
-    intensity, weather = run_concurrently(
-        generation.sparkSession, lambda: materialize(hourly_intensity(generation)), lambda: materialize(hourly_weather)
+def model_rows(measured: DataFrame, demand: DataFrame, weather: DataFrame, split: Split = Split()) -> DataFrame:
+    """Every hour of `hourly_intensity` and every hour a day after one, with its `split` and the model's inputs."""
+    sources = (
+        measured.selectExpr(*READING_KEY, "gco2_per_kwh AS intensity"),
+        _per_hour(demand, demand="avg(demand_mwh)"),
+        _per_hour(weather, **{name: f"avg({formula})" for name, formula in _WEATHER.items()}),
     )
-    rows = _delayed(intensity, 24)
-    for known in (intensity, _delayed(intensity, 48), _delayed(intensity, 168), weather, _delayed(weather, 24)):
-        rows = rows.join(known.hint("merge"), list(READING_KEY), "left")
+    intensity, demand, weather = map_concurrently(measured.sparkSession, lambda rows: store(rows, "hourly"), sources)
+    rows = intensity.select(*READING_KEY).union(_delayed(intensity, 24).select(*READING_KEY)).distinct()
+    delays = ((intensity, 24), (intensity, 48), (intensity, 168), (weather, 24), (demand, 24), (demand, 48))
+    for other in (intensity, weather, *(_delayed(*delay) for delay in delays)):
+        rows = rows.join(other.hint("merge"), list(READING_KEY), "left")
+    rows = split.label(store(rows, "carbon-rows"))
+
+    region_means = store(summarize(rows.where(IS_TRAIN), ["region"], region_mean="avg(intensity)"), "carbon-means")
+    fallbacks = ("intensity_24h", "intensity_48h", "intensity_168h", "region_mean")
+    known = F.coalesce(*fallbacks, metrics.training_mean(rows, "intensity"))
     inputs = (f"{formula} AS {name}" for name, formula in _FEATURES.items())
-    return rows.selectExpr("timestamp", "region", f"intensity AS {ACTUAL}", *inputs)
+    completed = rows.join(region_means, "region", "left").withColumn("known", known)
+    return completed.selectExpr("timestamp", "region", "split", f"intensity AS {ACTUAL}", *inputs)
 
 
 def forecast_intensity(
-    warehouse: Warehouse, generation: DataFrame, weather: DataFrame, split: Split = Split()
+    warehouse: Warehouse, measured: DataFrame, demand: DataFrame, weather: DataFrame, split: Split = Split()
 ) -> DataFrame:
-    """Fit a ridge regression to the earlier hours of clean generation and weather, and predict all hours.
+    """Fit a ridge regression to the earlier hours of `hourly_intensity`, and predict all hours.
 
     The predictions reach a day past each region's last reading; there the actual intensity is null.
     Stores the model, the predictions and their errors.
     """
-    rows = split.label(materialize(model_rows(generation, weather)))
+    rows = model_rows(measured, demand, weather, split)
     rows = rows.withColumn("features", array_to_vector(feature_array(list(_FEATURES))))
     training = rows.where(f"{IS_TRAIN} AND {ACTUAL} IS NOT NULL")
     if training.isEmpty():
-        raise ValueError("There are no training hours with generation on two consecutive days.")
+        raise ValueError("There are no training hours with generation from a listed fuel.")
     ridge = LinearRegression(labelCol=ACTUAL, regParam=RIDGE_PENALTY, elasticNetParam=0.0, solver="normal")
     model = ridge.fit(training)
 
@@ -111,10 +115,12 @@ def green_windows(predictions: DataFrame, share: float = GREEN_SHARE) -> DataFra
     """Runs of consecutive hours that are among the cleanest of their region's day, and below its mean.
 
     `window_end` is the end of the last hour. `saving_pct` compares the window with the mean of its days.
+    `is_forecast` says that all its hours lie after those that the model was fitted to.
     """
     day = "OVER (PARTITION BY region, CAST(timestamp AS DATE))"
     green = predictions.selectExpr(
         *READING_KEY,
+        "split",
         PREDICTED,
         f"avg({PREDICTED}) {day} AS day_mean",
         f"percentile({PREDICTED}, {share}) {day} AS day_limit",
@@ -132,4 +138,5 @@ def green_windows(predictions: DataFrame, share: float = GREEN_SHARE) -> DataFra
         hours="count(*)",
         **{PREDICTED: f"avg({PREDICTED})"},
         saving_pct=f"100 * (1 - sum({PREDICTED}) / sum(day_mean))",
+        is_forecast=f"bool_and({IS_TEST})",
     ).drop("run")

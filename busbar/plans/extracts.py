@@ -11,7 +11,9 @@ from busbar.functions.literals import time_literal
 from busbar.operators.frames import summarize, with_formulas
 from busbar.operators.ordering import TotalOrder
 from busbar.runtime import map_concurrently
+from busbar.sources.feeds import ALL_FEEDS
 from busbar.sources.weather import FORECAST_DAYS
+from busbar.storage.tables import TableSpec
 from busbar.storage.warehouse import BRONZE_WEATHER, Warehouse
 
 ROWS_PER_FILE = 2_000_000
@@ -42,6 +44,16 @@ class Lookback:
         return rows.where(f"timestamp >= {time_literal(first)} AND timestamp <= {time_literal(last)}")
 
 
+def stored_near(warehouse: Warehouse, window: Lookback) -> dict[str, DataFrame]:
+    """The partitions of the stored bronze tables that the window reaches into, by table name."""
+
+    def partitions(spec: TableSpec) -> DataFrame:
+        first, last = window.bounds(spec.full_name)
+        return warehouse.append_only(spec).read_span(first.date(), last.date())
+
+    return {feed.table.full_name: partitions(feed.table) for feed in ALL_FEEDS}
+
+
 def extract_lookback(warehouse: Warehouse, bronze: dict[str, DataFrame], window: Lookback) -> dict[str, DataFrame]:
     """Write each table's rows inside the window, unchanged, to `extracts/lookback/` and read them back."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from busbar import schemas
 from busbar.functions import energy, times
-from busbar.functions.numbers import rounded
+from busbar.functions.numbers import join_decimal, rounded, split_decimal
 from busbar.operators.frames import summarize, with_formulas
 from busbar.operators.quality import null_report
 from busbar.operators.trailing import Rolling, TrailingWindow, with_lags, with_rolling
@@ -49,18 +49,24 @@ CHECKED_COLUMNS = (
     "demand_vs_roll_mean",
 )
 WEATHER_FILLS = "gold/weather_fills"
+# The bookmark in which the refresh notes the bronze loads that the gold table reflects.
+APPLIED_LOADS = "gold_applied_loads"
 
 
 def fuel_mix(generation: DataFrame) -> DataFrame:
-    """Clean generation as one row per region and time: totals by fuel group and the renewable share."""
+    """Clean generation as one row per region and time: totals by fuel group and the renewable share.
+
+    Readings are added as nine-place decimals, so a tie rounds the same way however the rows are partitioned.
+    """
     groups = {
         "total_gen_mwh": "true",
         "renewable_gen_mwh": "is_renewable = 1",
         **{column: f"fuel_type = '{fuel}'" for column, fuel in FUEL_COLUMNS.items()},
     }
-    sums = summarize(
-        generation, READING_KEY, **{name: f"sum(IF({member}, generation_mwh, 0D))" for name, member in groups.items()}
-    )
+    parts = dict(zip(("units", "billionths"), split_decimal("generation_mwh")))
+    part_sums = {f"{name}_{part}": f"sum(IF({groups[name]}, {part}, 0D))" for name in groups for part in parts}
+    summed = summarize(with_formulas(generation, parts), READING_KEY, **part_sums)
+    sums = with_formulas(summed, {name: join_decimal(f"{name}_units", f"{name}_billionths") for name in groups})
     totals = with_formulas(sums, {name: rounded(name, 2) for name in groups})
     share = {"renewable_pct": energy.renewable_pct("renewable_gen_mwh", "total_gen_mwh")}
     return with_formulas(totals, share).select(*schemas.FUEL_MIX)
@@ -116,9 +122,9 @@ def calendar_region_formulas() -> dict[str, str]:
     }
 
 
-def history_window(demand: DataFrame) -> TrailingWindow:
+def history_window(demand: DataFrame, drawn_from: DataFrame | None = None) -> TrailingWindow:
     """The window for the features of these demand readings; repeated keys among them do no harm."""
-    return TrailingWindow.over(demand, WARM_UP_ROWS)
+    return TrailingWindow.over(demand, WARM_UP_ROWS, drawn_from=drawn_from)
 
 
 def feature_rows(
@@ -156,7 +162,7 @@ def features_from_bronze(
         return silver.complete_weather(silver.distinct_weather(weather), fills)
 
     clean_weather, window = run_concurrently(
-        demand.sparkSession, cleaned_weather, lambda: history_window(silver.usable_demand(demand))
+        demand.sparkSession, cleaned_weather, lambda: history_window(silver.usable_demand(demand), demand)
     )
     mix = None if generation is None else fuel_mix(silver.clean_generation(generation))
     return feature_rows(silver.clean_demand(demand), mix, clean_weather, window)
@@ -171,6 +177,8 @@ def run(warehouse: Warehouse) -> DataFrame:
         warehouse.rewritable(spec).read_existing() for spec in (SILVER_DEMAND, SILVER_GENERATION, SILVER_WEATHER)
     )
     table = warehouse.rewritable(GOLD_FEATURES)
+    # Silver may lack loads that the refresh has applied, so the next refresh must start afresh.
+    warehouse.bookmark(APPLIED_LOADS).set(None)
     table.replace(drop_warm_up(feature_rows(demand, fuel_mix(generation), weather)))
 
     report = null_report(table.read().select(*CHECKED_COLUMNS)).withColumn(

@@ -18,7 +18,7 @@ from busbar.operators.distributions import approximate_quartiles, column_frequen
 from busbar.operators.frames import evaluate_once, union_labelled, with_formulas
 from busbar.operators.keys import first_per_key
 from busbar.operators.quality import null_report
-from busbar.runtime import materialize, run_concurrently, small_frame
+from busbar.runtime import run_concurrently, small_frame, store
 from busbar.schemas import READING_KEY, WEATHER_VARIABLES
 from busbar.storage import warehouse as tables
 from busbar.storage.tables import TableSpec
@@ -151,7 +151,7 @@ def complete_weather(weather: DataFrame, fills: Fills) -> DataFrame:
 
 def clean_weather(bronze: DataFrame, exact_medians: bool = True) -> tuple[DataFrame, Fills]:
     """One complete, plausible reading per region and time, and the fill values that were used."""
-    weather = materialize(distinct_weather(bronze))
+    weather = store(distinct_weather(bronze), "distinct-weather")
     fills = weather_fills(weather, exact_medians)
     return complete_weather(weather, fills), fills
 

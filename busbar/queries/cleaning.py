@@ -11,9 +11,9 @@ from busbar.storage.warehouse import Warehouse
 
 def silver_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver job, and report row and null counts before and after it."""
-    inputs, warehouse = InputTables(spark, data_dir), Warehouse.scratch(spark)
-    silver.run(warehouse, silver.BronzeRows.from_tables(inputs.read))
-    return silver.report_quality(warehouse, silver.BronzeRows.from_tables(inputs.scan))
+    bronze, warehouse = silver.BronzeRows.from_tables(InputTables(spark, data_dir).read), Warehouse.scratch(spark)
+    silver.run(warehouse, bronze)
+    return silver.report_quality(warehouse, bronze)
 
 
 def silver_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes of more than an hour in each region's clean demand."""
     bronze = read(spark, data_dir, "bronze_demand")
-    window = TrailingWindow.over(silver.usable_demand(bronze), lookback=1)
+    window = TrailingWindow.over(silver.usable_demand(bronze), lookback=1, drawn_from=bronze)
     return reports.demand_gaps(silver.clean_demand(bronze), window)
 
 

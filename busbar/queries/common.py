@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from busbar.models.split import Split
 from busbar.models.store import SavedModels
 from busbar.plans import bronze, gold, silver
-from busbar.runtime import materialize
+from busbar.runtime import store
 from busbar.schemas import MODEL_FEATURES, TARGET
 from busbar.sources.feeds import ALL_FEEDS, Feed
 from busbar.sources.inputs import InputTables
@@ -21,12 +21,12 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four bronze tables by name."""
-    return {feed.table.full_name: InputTables(spark, data_dir).scan(feed.table.full_name) for feed in ALL_FEEDS}
+    return {feed.table.full_name: read(spark, data_dir, feed.table.full_name) for feed in ALL_FEEDS}
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> SavedModels:
     """The demand models of the input folder."""
-    return SavedModels(InputTables(spark, data_dir).scan("saved_models"))
+    return SavedModels(read(spark, data_dir, "saved_models"))
 
 
 def working_copy(inputs: InputTables, feeds: Sequence[Feed]) -> Warehouse:
@@ -66,7 +66,7 @@ def gold_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand model's features and target for every gold row, stored for repeated reading."""
-    return materialize(gold_rows(spark, data_dir).selectExpr("timestamp", "region", TARGET, *MODEL_FEATURES))
+    return store(gold_rows(spark, data_dir).selectExpr("timestamp", "region", TARGET, *MODEL_FEATURES), "model-rows")
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:

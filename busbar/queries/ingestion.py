@@ -41,6 +41,11 @@ def requested_demand_records(spark: SparkSession, data_dir: str, regions: list[s
     return grid.requested_demand(read(spark, data_dir, "demand_payloads"), regions)
 
 
+def requested_generation_records(spark: SparkSession, data_dir: str, regions: list[str] | None = None) -> DataFrame:
+    """The generation readings that match their request's region and window, for all regions or the listed ones."""
+    return grid.requested_generation(read(spark, data_dir, "generation_payloads"), regions)
+
+
 def stitch_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's archive and forecast weather as one series per region."""
     return weather.stitch_weather(read(spark, data_dir, "weather_payloads"))
@@ -54,14 +59,14 @@ def forecast_only_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_weather_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates of every weather request, or the error that it has none."""
     inputs = InputTables(spark, data_dir)
-    resolved = lookups.resolve_locations(inputs.scan("weather_payloads"), inputs.scan("grid_regions"))
+    resolved = lookups.resolve_locations(inputs.read("weather_payloads"), inputs.read("grid_regions"))
     return resolved.select("payload_id", "region", "lat", "lon", "error")
 
 
 def resolve_load_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area code of every European load request, or the error that it has none."""
     inputs = InputTables(spark, data_dir)
-    resolved = lookups.resolve_areas(inputs.scan("load_payloads"), inputs.scan("load_areas"))
+    resolved = lookups.resolve_areas(inputs.read("load_payloads"), inputs.read("load_areas"))
     return resolved.select("payload_id", "country", "area_code", "error")
 
 
@@ -133,7 +138,7 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_generation_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean raw generation per fuel code, as a check after loading."""
-    return reports.avg_generation_by_fuel(InputTables(spark, data_dir).scan("bronze_generation"))
+    return reports.avg_generation_by_fuel(read(spark, data_dir, "bronze_generation"))
 
 
 def lookback_extract(spark: SparkSession, data_dir: str, window: extracts.Lookback = DEFAULT_LOOKBACK) -> DataFrame:
@@ -144,4 +149,4 @@ def lookback_extract(spark: SparkSession, data_dir: str, window: extracts.Lookba
 
 def load_time_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All European load readings, numbered and exported in one chronological order."""
-    return extracts.export_load(Warehouse.scratch(spark), InputTables(spark, data_dir).scan("bronze_load"))
+    return extracts.export_load(Warehouse.scratch(spark), read(spark, data_dir, "bronze_load"))

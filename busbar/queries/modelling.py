@@ -1,7 +1,7 @@
 """Splitting gold rows and fitting models to them.
 
-These queries default to short runs, with fewer trees than the jobs use, and report the number fitted.
-They always learn from all training rows.
+Single fits have their full 300 trees. The two queries that search take 42 fits each, so they divide the tree counts
+by `shorten` and report the number fitted. All of them learn from all training rows.
 """
 
 from dataclasses import replace
@@ -13,15 +13,15 @@ from busbar.models import metrics
 from busbar.models.boosting import DEPTH_LIMITED, LEAF_LIMITED, Boosting
 from busbar.models.split import Split
 from busbar.models.store import ModelStore
-from busbar.plans import anomalies, carbon, forecasts, scoring, silver, training
+from busbar.plans import anomalies, carbon, evaluation, forecasts, scoring, silver, training
 from busbar.plans.training import LearningTask
 from busbar.queries.common import built_warehouse, gold_demand, gold_rows, model_rows, read, split_rows
 from busbar.runtime import materialize, small_frame
 from busbar.schemas import PREDICTION, READING_KEY, TARGET
 from busbar.storage.warehouse import GOLD_FEATURES, Warehouse
 
-SHORT_RUN_TREES = 20
-SHORT_SEARCH_FACTOR = 100
+TREES = DEPTH_LIMITED.trees
+SHORT_SEARCH_FACTOR = 20
 
 
 def chronological_split(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
@@ -56,12 +56,12 @@ def _test_predictions(spark: SparkSession, data_dir: str, settings: Boosting) ->
     return task.test_rows().select("timestamp", "region", TARGET, model.prediction().alias(PREDICTION), trees_used)
 
 
-def fit_depth_limited_trees(spark: SparkSession, data_dir: str, trees: int = SHORT_RUN_TREES) -> DataFrame:
+def fit_depth_limited_trees(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Fit and save depth-limited boosted trees, and predict the test period with the reloaded model."""
     return _test_predictions(spark, data_dir, replace(DEPTH_LIMITED, trees=trees))
 
 
-def fit_leaf_limited_trees(spark: SparkSession, data_dir: str, trees: int = SHORT_RUN_TREES) -> DataFrame:
+def fit_leaf_limited_trees(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Fit and save leaf-limited boosted trees, and predict the test period with the reloaded model."""
     return _test_predictions(spark, data_dir, replace(LEAF_LIMITED, trees=trees))
 
@@ -77,7 +77,7 @@ def train_demand_model(spark: SparkSession, data_dir: str, shorten: int = SHORT_
     return training.run(Warehouse.scratch(spark), model_rows(spark, data_dir), shorten=shorten)
 
 
-def retrain_and_score_requests(spark: SparkSession, data_dir: str, trees: int = SHORT_RUN_TREES) -> DataFrame:
+def retrain_and_score_requests(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Train and record a model, then score the logged requests with the newest model of that store."""
     store = _new_store(spark)
     training.train(store, LearningTask(split_rows(spark, data_dir)), [replace(DEPTH_LIMITED, trees=trees)])
@@ -86,21 +86,32 @@ def retrain_and_score_requests(spark: SparkSession, data_dir: str, trees: int =
     return described.select("request_id", "model_name", "model_uri", "n_features", "train_rows", PREDICTION)
 
 
-def day_ahead_demand_forecast(spark: SparkSession, data_dir: str, trees: int = SHORT_RUN_TREES) -> DataFrame:
+def score_by_signature(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Train on features that do not contain the demand, then score all gold rows by the saved signature alone."""
+    warehouse = built_warehouse(spark, data_dir)
+    store, gold = ModelStore(warehouse, scoring.MODEL_NAME), Split().label(warehouse.rewritable(GOLD_FEATURES).read())
+    training.train(store, LearningTask(gold, training.UNLEAKED_FEATURES), [replace(DEPTH_LIMITED, trees=trees)])
+
+    scored = evaluation.score_gold(warehouse, gold, store.models())
+    width = warehouse.saved(evaluation.GOLD_MODEL_INFO).select(F.size("required_features")).scalar()
+    return scored.select("timestamp", "region", "split", "model_uri", width.alias("n_features"), TARGET, PREDICTION)
+
+
+def day_ahead_demand_forecast(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Forecast the test period's demand 24 hours ahead with the mean of both families."""
     settings = [replace(family, trees=trees) for family in forecasts.DAY_AHEAD_MODELS]
     return forecasts.forecast_demand(Warehouse.scratch(spark), gold_rows(spark, data_dir, generation=False), settings)
 
 
-def next_day_demand_forecast(spark: SparkSession, data_dir: str, trees: int = SHORT_RUN_TREES) -> DataFrame:
-    """Train the day-ahead ensemble, then forecast the 24 hours that follow each region's last reading."""
+def next_day_demand_forecast(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Train the day-ahead ensemble on all of gold, then forecast the 24 hours after each region's last reading."""
     warehouse = built_warehouse(spark, data_dir)
     gold = warehouse.rewritable(GOLD_FEATURES).read()
-    forecasts.forecast_demand(warehouse, gold, [replace(family, trees=trees) for family in forecasts.DAY_AHEAD_MODELS])
+    forecasts.refit_day_ahead(warehouse, gold, [replace(family, trees=trees) for family in forecasts.DAY_AHEAD_MODELS])
     return forecasts.forecast_next_day(warehouse, gold)
 
 
-def renewable_forecast(spark: SparkSession, data_dir: str, trees: int = SHORT_RUN_TREES) -> DataFrame:
+def renewable_forecast(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Predict the test period's solar and wind output from weather, calendar and earlier output."""
     settings = replace(forecasts.RENEWABLE_MODEL, trees=trees)
     return forecasts.forecast_renewables(Warehouse.scratch(spark), gold_rows(spark, data_dir), settings)
@@ -111,11 +122,18 @@ def isolation_forest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.run(Warehouse.scratch(spark), gold_rows(spark, data_dir, generation=False))
 
 
+def hourly_carbon_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's measured grams of CO2 per kWh in each hour, from its generation and the emission factors."""
+    generation = silver.clean_generation(read(spark, data_dir, "bronze_generation"))
+    return carbon.hourly_intensity(generation, read(spark, data_dir, "emission_factors"))
+
+
 def carbon_intensity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's hourly carbon intensity, predicted a day ahead, beside the measured one."""
-    generation = silver.clean_generation(read(spark, data_dir, "bronze_generation"))
+    measured = hourly_carbon_intensity(spark, data_dir)
+    demand = silver.clean_demand(read(spark, data_dir, "bronze_demand"))
     weather, _ = silver.clean_weather(read(spark, data_dir, "bronze_weather"))
-    return carbon.forecast_intensity(Warehouse.scratch(spark), generation, weather)
+    return carbon.forecast_intensity(Warehouse.scratch(spark), measured, demand, weather)
 
 
 def green_windows(spark: SparkSession, data_dir: str) -> DataFrame:

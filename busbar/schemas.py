@@ -118,6 +118,7 @@ WEATHER_PAYLOADS = {**_RESPONSE, "region": "string", "lat": "double", "lon": "do
 LOAD_PAYLOADS = {**_RESPONSE, "country": "string"}
 GRID_REGIONS = {"region": "string", "lat": "double", "lon": "double"}
 LOAD_AREAS = {"country": "string", "area_code": "string"}
+EMISSION_FACTORS = {"fuel_type": "string", "gco2_per_kwh": "double"}
 
 BRONZE_DEMAND = {**_READING, "demand_mwh": "string", **_LINEAGE}
 BRONZE_GENERATION = {**_READING, "fuel_type": "string", "generation_mwh": "double", **_LINEAGE}
@@ -149,6 +150,8 @@ GOLD_FEATURES = {
     **_typed((*INTERACTION_FEATURES, *GENERATION_FEATURES), "double"),
     **_typed(REGION_FLAGS, "int"),
 }
+# The inputs of a saved demand model that has no signature of its own.
+MODEL_SIGNATURE = {name: GOLD_FEATURES[name] for name in MODEL_FEATURES}
 SPIKE_ALERTS = {
     **_READING,
     **_typed(("demand_mwh", "demand_roll_mean_24h", "demand_vs_roll_mean"), "double"),

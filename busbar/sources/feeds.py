@@ -1,6 +1,6 @@
 """The four feeds: how the responses of each become rows of its bronze table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from busbar.operators.frames import with_formulas
 from busbar.operators.keys import first_per_key, first_unseen_arrivals, unseen_rows
 from busbar.sources import grid, load, lookups, weather
 from busbar.sources.inputs import InputTables
-from busbar.sources.responses import accepted_readings
+from busbar.sources.responses import accepted_readings, of_series
 from busbar.storage.tables import TableSpec
 from busbar.storage.warehouse import BRONZE_DEMAND, BRONZE_GENERATION, BRONZE_LOAD, BRONZE_WEATHER
 
@@ -45,12 +45,19 @@ class Feed:
         """The name of the table of landed responses."""
         return f"{self.table.name}_payloads"
 
-    def decode(self, payloads: DataFrame, inputs: InputTables) -> DataFrame:
-        """Decode responses and refuse those of unknown series. Only refused ones keep their text."""
+    def select(self, payloads: DataFrame, series: Sequence[str] | None) -> DataFrame:
+        """The responses for the listed series, or for all. One whose series is unreadable stays, to be refused."""
+        wanted = of_series(payloads, self.series, series)
+        return wanted if series is None else wanted.union(payloads.where(F.isnull(self.series)))
+
+    def decode(self, payloads: DataFrame, inputs: InputTables | None) -> DataFrame:
+        """Decode responses, refusing also those of unknown or unreadable requests. Only refused ones keep a text."""
         decoded = self.decoder(payloads)
         if self.lookup:
-            resolved = self.lookup.resolve(decoded, inputs.scan(self.lookup.table))
+            resolved = self.lookup.resolve(decoded, inputs.read(self.lookup.table))
             decoded = with_formulas(resolved, {"reason": "IF(error IS NULL, reason, 'unknown_series')"})
+        unreadable = f"run_at IS NULL OR {self.series} IS NULL"
+        decoded = with_formulas(decoded, {"reason": f"IF({unreadable}, 'bad_request', reason)"})
         return with_formulas(decoded, {"payload": "IF(reason IS NULL, NULL, payload)"})
 
     def refused(self, decoded: DataFrame) -> DataFrame:

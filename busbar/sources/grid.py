@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from busbar.functions.json_text import is_json_object
 from busbar.functions.numbers import decimal_number
 from busbar.functions.times import hours_between, parse_hour, start_of_hour
 from busbar.operators.frames import evaluate_once
-from busbar.sources.responses import accepted_readings, refusal_reason
+from busbar.sources.responses import accepted_readings, of_series, refusal_reason
 
 # The record type of measured demand, as opposed to forecasts and interchange.
 DEMAND_TYPE = "D"
@@ -73,16 +72,21 @@ def parse_generation(payloads: DataFrame) -> DataFrame:
     return accepted_readings(decode_generation(payloads)).select(*_READING_COLUMNS, "fuel_type", "generation_mwh")
 
 
+def _as_requested(decoded: DataFrame) -> DataFrame:
+    age = hours_between("timestamp", start_of_hour("run_at"))
+    return accepted_readings(decoded).where(f"respondent = region AND {age} BETWEEN 0 AND days_back * 24L")
+
+
 def requested_demand(payloads: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
     """Only the readings a request asked for: its own respondent, within its look-back window.
 
     `regions` restricts the requests before any response is parsed.
     """
-    if regions is not None:
-        payloads = payloads.where(F.col("region").isin(list(regions)))
-    age = hours_between("timestamp", start_of_hour("run_at"))
-    return (
-        accepted_readings(decode_demand(payloads))
-        .where(f"respondent = region AND {age} BETWEEN 0 AND days_back * 24L")
-        .select(*_READING_COLUMNS, "demand_mwh")
-    )
+    decoded = decode_demand(of_series(payloads, "region", regions))
+    return _as_requested(decoded).select(*_READING_COLUMNS, "demand_mwh")
+
+
+def requested_generation(payloads: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
+    """Like `requested_demand`, for the generation readings of every fuel."""
+    decoded = decode_generation(of_series(payloads, "region", regions))
+    return _as_requested(decoded).select(*_READING_COLUMNS, "fuel_type", "generation_mwh")

@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from busbar import schemas
-from busbar.schemas import READING_KEY, ddl
-from busbar.storage.files import Files
+from busbar.schemas import ddl
 
 SCHEMAS = {
     "demand_payloads": schemas.GRID_PAYLOADS,
@@ -19,25 +18,11 @@ SCHEMAS = {
     "bronze_load": schemas.BRONZE_LOAD,
     "grid_regions": schemas.GRID_REGIONS,
     "load_areas": schemas.LOAD_AREAS,
+    "emission_factors": schemas.EMISSION_FACTORS,
     "score_requests": schemas.SCORE_REQUESTS,
     "saved_models": schemas.SAVED_MODELS,
 }
 
-# Spark reads a table this small with one or two tasks, although it may unpack to millions of rows.
-# Spreading it helps even if a third of those rows share a key.
-SMALL_TABLE_BYTES = 8 * 2**20
-# The columns by which a small table is spread: those that the next steps group and join by.
-SPREAD_KEYS = {
-    "demand_payloads": ("payload_id",),
-    "generation_payloads": ("payload_id",),
-    "weather_payloads": ("payload_id",),
-    "load_payloads": ("payload_id",),
-    "bronze_demand": READING_KEY,
-    "bronze_generation": READING_KEY,
-    "bronze_weather": READING_KEY,
-    "score_requests": ("request_id",),
-}
-
 
 @dataclass(frozen=True)
 class InputTables:
@@ -46,17 +31,13 @@ class InputTables:
     spark: SparkSession
     folder: str
 
-    def scan(self, name: str) -> DataFrame:
-        """A table as its files divide it."""
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self._path(name))
-
     def read(self, name: str) -> DataFrame:
-        """A table ready for parsing or cleaning: a small one is spread over all cores first."""
-        return self._spread_if_small(name, self.scan(name))
+        """A table with its declared columns."""
+        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self._path(name))
 
     def read_as_written(self, name: str) -> DataFrame:
         """Like `read`, with the column types of the files, for history that another tool has written."""
-        return self._spread_if_small(name, self.spark.read.parquet(self._path(name)))
+        return self.spark.read.parquet(self._path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its present and future files."""
@@ -64,12 +45,7 @@ class InputTables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream refuses a single file as its path, but a pattern matches a file and a folder alike.
-        return self._spread_if_small(name, reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
-
-    def _spread_if_small(self, name: str, rows: DataFrame) -> DataFrame:
-        if name not in SPREAD_KEYS or Files(self.spark, self.folder).size(self._path(name)) > SMALL_TABLE_BYTES:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *SPREAD_KEYS[name])

@@ -4,7 +4,15 @@ Decoding adds two columns to a landed response: its `readings`, and the `reason`
 is null for a sound one. A bad response is data, never an error, so it cannot stop the others.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def of_series(payloads: DataFrame, column: str, wanted: Sequence[str] | None) -> DataFrame:
+    """The responses to requests for the wanted regions or countries, or all of them if there is no list."""
+    return payloads if wanted is None else payloads.where(F.col(column).isin(list(wanted)))
 
 
 def refusal_reason(well_formed: str, bad_content: str) -> str:

@@ -14,15 +14,26 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def names(self, folder: str, prefix: str) -> list[str]:
         """What follows `prefix` in the names directly inside a folder, sorted; none for an absent folder."""
         entries = self._system.globStatus(self._path(f"{folder}/{prefix}*")) or []
         return sorted(entry.getPath().getName().removeprefix(prefix) for entry in entries)
 
+    def below(self, folder: str, prefix: str = "", only_empty: bool = False) -> list[str]:
+        """The relative paths of the files at any depth whose names start with `prefix`, without hidden ones."""
+        found = []
+        for entry in self._system.listStatus(self._path(folder)):
+            if only_empty and entry.getLen() and entry.isFile():
+                continue
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                found += [f"{name}/{file}" for file in self.below(f"{folder}/{name}", prefix, only_empty)]
+            elif name.startswith(prefix):
+                found.append(name)
+        return found
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
@@ -39,3 +50,36 @@ class Files:
     def remove_staging(self, path: str) -> None:
         """Remove a staging folder that the caller has just created under a unique name."""
         self._system.delete(self._path(path), True)
+
+    def remove_at_exit(self, path: str) -> None:
+        """Have a scratch folder that the caller has just created under a unique name removed when the JVM ends."""
+        self._system.deleteOnExit(self._path(path))
+
+
+class Bookmark:
+    """A short text that a job keeps between runs. It is the name of one empty file, so a change is one rename."""
+
+    _PREFIX = "at-"
+
+    def __init__(self, files: Files, folder: str) -> None:
+        self._files = files
+        self._folder = folder
+
+    def get(self) -> str | None:
+        """The text, or None if it was never set or has been cleared."""
+        return next(iter(self._files.names(self._folder, self._PREFIX)), None) or None
+
+    def set(self, text: str | None) -> None:
+        """Replace the text, or clear it."""
+        stem, text = f"{self._folder}/{self._PREFIX}", text or ""
+        current = self._files.names(self._folder, self._PREFIX)
+        if not current:
+            self._files.touch(stem + text)
+        elif current[0] != text:
+            self._files.rename(stem + current[0], stem + text)
+
+    def setdefault(self, text: str) -> str:
+        """The present text; if there is none, the given one becomes it."""
+        if self.get() is None:
+            self.set(text)
+        return self.get()

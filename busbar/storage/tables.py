@@ -5,14 +5,16 @@ A table takes one writer at a time, except that loads with different keys may be
 
 import time
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from busbar.operators.frames import coerce_types
+from busbar.operators.frames import coerce_types, evaluate_once, with_formulas
 from busbar.operators.keys import unseen_rows
+from busbar.runtime import materialize
 from busbar.schemas import Schema, ddl
 from busbar.storage.files import Files
 
@@ -20,17 +22,23 @@ from busbar.storage.files import Files
 PERIOD_START = {"month": "trunc(CAST({time} AS DATE), 'MONTH')", "day": "CAST({time} AS DATE)"}
 # Spark's folder name for a null partition value.
 NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+# A batch with more series than this is matched against all stored series of its days.
+MAX_LISTED_SERIES = 2_000
+# A partition that upserts have added this many files to is compacted by the next one.
+MAX_ADDED_FILES = 24
+_ADDED = "added-"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a table lives and what it holds. Rows with the same `key` have the same `time`."""
+    """Where a table lives and what it holds. Rows with the same `key` have the same `time` and `series`."""
 
     layer: str
     name: str
     schema: Schema
     key: tuple[str, ...]
     time: str = "timestamp"
+    series: str | None = None
 
     @property
     def full_name(self) -> str:
@@ -38,9 +46,16 @@ class TableSpec:
         return f"{self.layer}_{self.name}"
 
 
-def _unique_name() -> str:
-    """A name that sorts after those made earlier."""
-    return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+def _unique_name(after: str = "") -> str:
+    """A name that sorts after those made earlier, and after the given one even if the clock has gone back."""
+    return f"{max(time.time_ns(), int(after.partition('-')[0] or 0) + 1)}-{uuid.uuid4().hex[:8]}"
+
+
+def _is_one_of(day: str, days: Iterable[str]) -> str:
+    """SQL for whether a date is among the given ones, where `NO_PERIOD` stands for null."""
+    days = sorted(days)
+    dates = ", ".join(f"DATE '{listed}'" for listed in days if listed != NO_PERIOD) or "NULL"
+    return f"({day} IN ({dates}){f' OR {day} IS NULL' * (NO_PERIOD in days)})"
 
 
 class StoredTable:
@@ -53,7 +68,7 @@ class StoredTable:
         self.spec = spec
         self.path = f"{root}/{spec.layer}/{spec.name}"
         self._grain = grain
-        self._period = PERIOD_START[grain].format(time=spec.time)
+        self._partitioning = {"period": PERIOD_START[grain].format(time=spec.time)}
         self._files = Files(spark, root)
         self._files.make_folder(self.path)
 
@@ -63,7 +78,7 @@ class StoredTable:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """All rows, or only those of the given periods. A table that was never written has none."""
-        return self._read(F.lit(True) if periods is None else _in_periods(periods))
+        return self._read("true" if periods is None else _is_one_of("period", periods))
 
     def read_existing(self) -> DataFrame:
         """All rows of a table that an earlier job must have written."""
@@ -71,36 +86,63 @@ class StoredTable:
             raise FileNotFoundError(f"There is no table at {self.path}; run the {self.spec.layer} job first.")
         return self.read()
 
+    def read_span(self, first: date, last: date) -> DataFrame:
+        """The rows of the periods that reach into a span of days."""
+        return self._read(f"period BETWEEN DATE '{self._period_of(first.isoformat())}' AND DATE '{last}'")
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with `rows`: those of the same days and series."""
+        if not self.exists():
+            return self.read([])
+        day = PERIOD_START["day"].format(time=self.spec.time)
+        days = self._distinct_days(rows, day)
+        stored = self.read({self._period_of(listed) for listed in days}).where(_is_one_of(day, days))
+        if self.spec.series is None:
+            return stored
+        series = [name for [name] in rows.select(self.spec.series).distinct().limit(MAX_LISTED_SERIES + 1).collect()]
+        return stored if len(series) > MAX_LISTED_SERIES else stored.where(F.col(self.spec.series).isin(series))
+
     def as_sql(self) -> str:
         """A SELECT of all rows, which looks for the table's files afresh each time it runs."""
         return f"SELECT {', '.join(f'`{name}`' for name in self.spec.schema)} FROM parquet.`{self.path}`"
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that `rows` fall in. The calendar bounds how many there are."""
-        found = rows.selectExpr(f"{self._period} AS period").distinct()
-        return [period or NO_PERIOD for [period] in found.selectExpr("STRING(period)").collect()]
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with `rows`: those of the same periods."""
-        return self.read(self.periods_of(rows) if self.exists() else [])
+        return self._distinct_days(rows, self._partitioning["period"])
 
     def rows_in_periods(self, rows: DataFrame, periods: Collection[str]) -> DataFrame:
-        """Those of any `rows` whose time falls in the periods. The scan can skip files that end earlier."""
+        """Those of any `rows` whose time falls in the periods.
+
+        Rows that still have their partition column `period` are pruned by it, and others by ranges of time.
+        """
         dated = sorted(set(periods) - {NO_PERIOD})
-        if not dated:
-            return rows.where("false")
-        recent = rows.where(f"{self.spec.time} >= DATE '{dated[0]}'")
-        return recent.selectExpr("*", f"{self._period} AS period").where(_in_periods(dated)).drop("period")
+        if "period" in rows.columns:
+            return rows.where(_is_one_of("period", dated)).drop("period")
+        starts = {date.fromisoformat(period) for period in dated}
+        longest = timedelta(days=31 if self._grain == "month" else 1)
+        ends = {date.fromisoformat(self._period_of(str(start + longest))) for start in starts}
+        spans = zip(sorted(starts - ends), sorted(ends - starts))
+        inside = (f"{self.spec.time} >= DATE '{start}' AND {self.spec.time} < DATE '{end}'" for start, end in spans)
+        return rows.where(" OR ".join(inside) or "false")
+
+    def _period_of(self, day: str) -> str:
+        return day if day == NO_PERIOD or self._grain == "day" else f"{day[:-2]}01"
+
+    def _distinct_days(self, rows: DataFrame, day: str) -> list[str]:
+        found = rows.selectExpr(f"{day} AS day").distinct()
+        return [listed or NO_PERIOD for [listed] in found.selectExpr("STRING(day)").collect()]
 
-    def _read(self, partitions: Column) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.spec.schema, **self.partition_schema}))
-        return reader.parquet(self.path).where(partitions).drop(*self.partition_schema)
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(ddl({**self.spec.schema, **self.partition_schema})).parquet(self.path)
+
+    def _read(self, partitions: Column | str) -> DataFrame:
+        return self._scan().where(partitions).drop(*self.partition_schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        dated = coerce_types(rows, self.spec.schema).selectExpr("*", f"{self._period} AS period")
-        # A task may write a file for each of a few months, but one for each of hundreds of days would be
-        # tiny. Only then is a shuffle worth it; rebalancing still spreads a large day over many tasks.
-        return (dated.hint("rebalance", "period") if self._grain == "day" else dated).write.partitionBy("period")
+        """Few files per partition, each in time order. Rebalancing still spreads a large one over many tasks."""
+        placed = with_formulas(coerce_types(rows, self.spec.schema), self._partitioning)
+        names = list(self._partitioning)
+        return placed.hint("rebalance", *names).sortWithinPartitions(*names, self.spec.time).write.partitionBy(names)
 
     def _staging(self, name: str) -> str:
         """A folder that readers of the table skip."""
@@ -112,18 +154,15 @@ class StoredTable:
     def _write_schema(self, folder: str) -> None:
         """Leave a file without rows, so that any reader finds the columns of an empty table."""
         nothing = self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in self.spec.schema))
-        coerce_types(nothing, self.spec.schema).write.mode("append").parquet(f"{folder}/period={NO_PERIOD}")
-
-
-def _in_periods(periods: Collection[str]) -> Column:
-    dates = ", ".join(f"DATE '{period}'" for period in periods if period != NO_PERIOD) or "NULL"
-    return F.expr(f"period IN ({dates})" + (" OR period IS NULL" if NO_PERIOD in periods else ""))
+        partition = "/".join(f"{name}={NO_PERIOD}" for name in self._partitioning)
+        coerce_types(nothing, self.spec.schema).write.mode("append").parquet(f"{folder}/{partition}")
 
 
 class AppendOnlyTable(StoredTable):
     """A table that grows by loads and never changes a stored row.
 
-    A load is written out of sight and then published by one rename, so it is there whole or not at all.
+    A load is written out of sight and then published by one rename, so it is there whole or not at all. Its name
+    sorts after those of all earlier loads, so one name says how far a reader has come.
     """
 
     partition_schema: Schema = {"load": "string", "period": "date"}
@@ -132,25 +171,33 @@ class AppendOnlyTable(StoredTable):
         """The names of the published loads, oldest first."""
         return self._files.names(self.path, "load=")
 
-    def read_loads(self, loads: Collection[str]) -> DataFrame:
-        """The rows that the given loads added."""
-        return self._read(F.col("load").isin(list(loads)))
+    def last_load(self) -> str:
+        """The name of the newest load; without any, one that sorts before all names."""
+        return max(self.loads(), default="0")
 
-    def read_since(self, known_loads: Collection[str]) -> DataFrame:
-        """The rows of all loads but the known ones."""
-        return self.read_loads(set(self.loads()) - set(known_loads))
+    def read_since(self, load: str) -> DataFrame:
+        """The rows of all loads after the given one."""
+        return self._read(F.col("load") > load)
+
+    def read_between(self, after: str, until: str) -> DataFrame:
+        """The rows of the loads after one and up to another, with their `period` for `rows_in_periods`."""
+        return self._scan().where((F.col("load") > after) & (F.col("load") <= until)).drop("load")
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of all present and future loads."""
+        reader = self.spark.readStream.schema(ddl(self.spec.schema)).option("recursiveFileLookup", True)
+        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as one load. The first load creates the table, even if it has no rows."""
-        load = _unique_name()
-        staging = self._staging(load)
+        staging = self._staging(_unique_name())
         self._writer(rows).parquet(staging)
         if not self._stored_periods(staging):
             if self.exists():
                 self._files.remove_staging(staging)
                 return
             self._write_schema(staging)
-        self._files.rename(staging, f"{self.path}/load={load}")
+        self._files.rename(staging, f"{self.path}/load={_unique_name(after=self.last_load())}")
 
     def insert_unseen(self, rows: DataFrame) -> None:
         """Append the rows whose key the table lacks. Doing so again adds nothing. `rows` are read twice."""
@@ -158,7 +205,13 @@ class AppendOnlyTable(StoredTable):
 
 
 class RewritableTable(StoredTable):
-    """A table that is replaced whole, or period by period."""
+    """A table that is replaced whole, or partition by partition. Its series may be hashed into `buckets` per period."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, grain: str, buckets: int = 1) -> None:
+        super().__init__(spark, root, spec, grain)
+        if spec.series and buckets > 1:
+            self._partitioning["bucket"] = f"pmod(hash({spec.series}), {buckets})"
+            self.partition_schema = {**self.partition_schema, "bucket": "int"}
 
     def periods(self) -> list[str]:
         """The periods that the table has a partition for."""
@@ -171,40 +224,70 @@ class RewritableTable(StoredTable):
             self._write_schema(self.path)
 
     def replace_periods(self, rows: DataFrame) -> None:
-        """Make `rows`, which must not derive from this table, the content of the periods they fall in."""
+        """Make `rows`, which must not derive from this table, the content of the partitions they fall in."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def upsert(self, rows: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Merge rows of distinct keys into the table. Doing so again changes nothing.
+        """Merge rows of distinct keys into the table. Doing so again writes nothing.
 
         A new row replaces the stored row of its key, unless `choose` is given to reduce both to one row
         per key. `rows` are read several times.
 
-        The merged periods are staged in full before any is overwritten. If the overwrite is interrupted,
-        the next upsert completes it from the staged copy, so no stored row is ever lost.
+        Rows with new keys become new files. Only a partition in which a stored row changes is rewritten, and it is
+        staged in full first. If the overwrite is interrupted, the next upsert completes it from the staged copy, so
+        no stored row is ever lost.
         """
         self.recover()
-        periods = self.periods_of(rows)
-        if not set(periods) & set(self.periods()):
+        if not self.exists():
             self.replace_periods(rows)
             return
 
-        stored, rows = self.read(periods), coerce_types(rows, self.spec.schema)
-        if choose:
-            merged = choose(stored.unionByName(rows))
-        else:
-            merged = stored.join(rows, list(self.spec.key), "left_anti").unionByName(rows)
-        change = _unique_name()
-        merged.write.parquet(self._staging(change))
-        self._files.touch(f"{self.path}/_pending-{change}")
-        self._finish(change)
-        self._files.remove_staging(self._staging(change))
+        folder = F.concat_ws(
+            "/", *(F.expr(f"'{name}=' || coalesce(STRING({name}), '{NO_PERIOD}')") for name in self._partitioning)
+        )
+        changes = with_formulas(materialize(self._changes(rows, choose)), self._partitioning)
+        touched = dict(changes.groupBy(folder).agg(F.max("replaces")).collect())
+        additions = {name: len(self._files.names(f"{self.path}/{name}", _ADDED)) for name in touched}
+        rewritten = [name for name, replaces in touched.items() if replaces or additions[name] >= MAX_ADDED_FILES]
+        if rewritten:
+            own = changes.where(folder.isin(rewritten)).select(*self.spec.schema)
+            others = self._read(folder.isin(rewritten)).join(own, list(self.spec.key), "left_anti")
+            self._rewrite(others.unionByName(own))
+        if len(rewritten) < len(touched):
+            self._add(changes.where(~folder.isin(rewritten)))
 
     def recover(self) -> None:
         """Complete an upsert that was interrupted while overwriting, if there is one."""
         for change in self._files.names(self.path, "_pending-"):
             self._finish(change)
 
+    def _changes(self, rows: DataFrame, choose: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        """The rows that an upsert must write, and whether each `replaces` a stored one."""
+        rows, key = coerce_types(rows, self.spec.schema), list(self.spec.key)
+        rivals = self.read_around(rows).join(rows.select(key), key, "left_semi")
+        winners = choose(rivals.unionByName(rows)) if choose else rows
+        cells = f"struct({', '.join(f'`{name}`' for name in self.spec.schema)})"
+        paired = winners.join(rivals.selectExpr(*key, f"{cells} AS stored"), key, "left")
+        compared = evaluate_once(paired, replaces="stored IS NOT NULL", same=f"{cells} <=> stored")
+        return compared.where("NOT same").select(*self.spec.schema, "replaces")
+
+    def _add(self, rows: DataFrame) -> None:
+        """Move new files in one by one. After a stop, a repeated upsert finds their rows and adds only the rest."""
+        staging = self._staging(_unique_name())
+        self._writer(rows).parquet(staging)
+        for file in self._files.below(staging, "part-"):
+            partition, _, name = file.rpartition("/")
+            self._files.make_folder(f"{self.path}/{partition}")
+            self._files.rename(f"{staging}/{file}", f"{self.path}/{partition}/{_ADDED}{name}")
+        self._files.remove_staging(staging)
+
+    def _rewrite(self, partitions: DataFrame) -> None:
+        change = _unique_name()
+        partitions.write.parquet(self._staging(change))
+        self._files.touch(f"{self.path}/_pending-{change}")
+        self._finish(change)
+        self._files.remove_staging(self._staging(change))
+
     def _finish(self, change: str) -> None:
         self.replace_periods(self.spark.read.schema(ddl(self.spec.schema)).parquet(self._staging(change)))
         self._files.make_folder(f"{self.path}/_applied")

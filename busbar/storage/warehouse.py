@@ -5,23 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from busbar import schemas
 from busbar.runtime import scratch_folder
 from busbar.schemas import READING_KEY
-from busbar.storage.files import Files
+from busbar.storage.files import Bookmark, Files
 from busbar.storage.tables import PERIOD_START, AppendOnlyTable, RewritableTable, StoredTable, TableSpec
 
+DEFAULT_GRAIN = "day"
+DEFAULT_BUCKETS = 4
+
 FUEL_KEY = (*READING_KEY, "fuel_type")
 
-BRONZE_DEMAND = TableSpec("bronze", "demand", schemas.BRONZE_DEMAND, READING_KEY)
-BRONZE_GENERATION = TableSpec("bronze", "generation", schemas.BRONZE_GENERATION, FUEL_KEY)
-BRONZE_WEATHER = TableSpec("bronze", "weather", schemas.BRONZE_WEATHER, READING_KEY)
-BRONZE_LOAD = TableSpec("bronze", "load", schemas.BRONZE_LOAD, ("country", "timestamp"))
+BRONZE_DEMAND = TableSpec("bronze", "demand", schemas.BRONZE_DEMAND, READING_KEY, series="region")
+BRONZE_GENERATION = TableSpec("bronze", "generation", schemas.BRONZE_GENERATION, FUEL_KEY, series="region")
+BRONZE_WEATHER = TableSpec("bronze", "weather", schemas.BRONZE_WEATHER, READING_KEY, series="region")
+BRONZE_LOAD = TableSpec("bronze", "load", schemas.BRONZE_LOAD, ("country", "timestamp"), series="country")
 QUARANTINE = TableSpec("bronze", "quarantine", schemas.QUARANTINE, ("table_name", "payload_id"), "run_at")
 
-SILVER_DEMAND = TableSpec("silver", "demand", schemas.SILVER_DEMAND, READING_KEY)
+SILVER_DEMAND = TableSpec("silver", "demand", schemas.SILVER_DEMAND, READING_KEY, series="region")
 SILVER_GENERATION = TableSpec("silver", "generation", schemas.SILVER_GENERATION, ())
 SILVER_WEATHER = TableSpec("silver", "weather", schemas.SILVER_WEATHER, READING_KEY)
 
-GOLD_FEATURES = TableSpec("gold", "features", schemas.GOLD_FEATURES, READING_KEY)
-FUEL_MIX = TableSpec("gold", "fuel_mix", schemas.FUEL_MIX, READING_KEY)
+GOLD_FEATURES = TableSpec("gold", "features", schemas.GOLD_FEATURES, READING_KEY, series="region")
+FUEL_MIX = TableSpec("gold", "fuel_mix", schemas.FUEL_MIX, READING_KEY, series="region")
 SPIKE_ALERTS = TableSpec("gold", "spike_alerts", schemas.SPIKE_ALERTS, READING_KEY)
 
 PREDICTIONS = TableSpec("serving", "predictions", schemas.REQUEST_PREDICTIONS, ("request_id",), "received_at")
@@ -34,34 +37,46 @@ REWRITABLE_TABLES = (SILVER_DEMAND, SILVER_GENERATION, SILVER_WEATHER, GOLD_FEAT
 class Warehouse:
     """A root folder with one namespace per layer. Namespaces and tables are created on first use.
 
-    `grain` is the span of one partition, 'month' or 'day', and is fixed when the warehouse is created.
+    `grain` is the span of one partition, 'month' or 'day'. In the large tables that are merged into, each period is
+    divided further into `buckets` of regions. Both are fixed when the warehouse is created and change no result.
     With a `catalog_prefix`, the jobs also register their tables in the databases `<prefix>_<layer>`.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, grain: str | None = None, catalog_prefix: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        grain: str | None = None,
+        catalog_prefix: str | None = None,
+        buckets: int | None = None,
     ) -> None:
+        if grain not in (None, *PERIOD_START):
+            raise ValueError(f"The grain must be one of {list(PERIOD_START)}, not {grain!r}.")
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog_prefix = catalog_prefix
         self._files = Files(spark, self.root)
-        self.grain = self._settle_grain(grain)
+        self.grain = self._settle("grain", grain, DEFAULT_GRAIN)
+        # A warehouse from before there were buckets has tables, but no record of them.
+        default_buckets = 1 if any(map(self._has_layer, ("silver", "gold"))) else DEFAULT_BUCKETS
+        self.buckets = int(self._settle("buckets", buckets, default_buckets))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
-
-    def _settle_grain(self, wanted: str | None) -> str:
-        if wanted not in (None, *PERIOD_START):
-            raise ValueError(f"The grain must be one of {list(PERIOD_START)}, not {wanted!r}.")
-        recorded = self._files.names(self.root, "_grain-")
-        grain = recorded[0] if recorded else wanted or "month"
-        if wanted not in (None, grain):
-            raise ValueError(f"The warehouse at {self.root} is partitioned by {grain}, not by {wanted}.")
+        """A new, empty warehouse in the session's shared folder. It serves one job, so it gets few, large files."""
+        return cls(spark, scratch_folder(spark, "warehouse"), grain="month", buckets=1)
+
+    def _has_layer(self, layer: str) -> bool:
+        return self._files.exists(f"{self.root}/{layer}")
+
+    def _settle(self, setting: str, wanted: str | int | None, default: str | int) -> str:
+        recorded = self._files.names(self.root, f"_{setting}-")
+        value = recorded[0] if recorded else str(wanted or default)
+        if wanted is not None and str(wanted) != value:
+            raise ValueError(f"The warehouse at {self.root} is partitioned by {value} ({setting}), not by {wanted}.")
         if not recorded:
-            self._files.touch(f"{self.root}/_grain-{grain}")
-        return grain
+            self._files.touch(f"{self.root}/_{setting}-{value}")
+        return value
 
     def period_start(self, time: str) -> str:
         """SQL for the first day of the partition that holds a time."""
@@ -73,7 +88,11 @@ class Warehouse:
 
     def rewritable(self, spec: TableSpec) -> RewritableTable:
         """A table derived from others."""
-        return RewritableTable(self.spark, self.root, spec, self.grain)
+        return RewritableTable(self.spark, self.root, spec, self.grain, self.buckets)
+
+    def bookmark(self, name: str) -> Bookmark:
+        """Where a job notes how far it has come."""
+        return Bookmark(self._files, f"{self.root}/state/bookmarks/{name}")
 
     def register(self, table: StoredTable) -> None:
         """Enter a table in the catalog database of its layer, if the warehouse has a `catalog_prefix`."""

@@ -8,6 +8,15 @@ rows are neither lost nor doubled.
 from busbar.streaming.bronze import load_bronze
 from busbar.streaming.demand import maintain_silver_demand, maintain_spike_alerts
 from busbar.streaming.generation import maintain_fuel_mix
+from busbar.streaming.landing import follow_landing, load_landed
 from busbar.streaming.requests import answer_requests
 
-__all__ = ["answer_requests", "load_bronze", "maintain_fuel_mix", "maintain_silver_demand", "maintain_spike_alerts"]
+__all__ = [
+    "answer_requests",
+    "follow_landing",
+    "load_bronze",
+    "load_landed",
+    "maintain_fuel_mix",
+    "maintain_silver_demand",
+    "maintain_spike_alerts",
+]

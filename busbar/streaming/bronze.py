@@ -13,9 +13,13 @@ from busbar.streaming.runner import drain
 
 
 def load_bronze(
-    warehouse: Warehouse, inputs: InputTables, feeds: Sequence[Feed] = ALL_FEEDS, files_per_batch: int | None = None
+    warehouse: Warehouse,
+    inputs: InputTables,
+    feeds: Sequence[Feed] = ALL_FEEDS,
+    files_per_batch: int | None = None,
+    series: Sequence[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Run one stream per feed, and return the added rows by table name.
+    """Run one stream per feed, and return by table name all rows that it has added, also before any restart.
 
     A run's responses may fall into different batches, so its repeats cannot all be kept as in the daily
     job. Each unseen key is added exactly once instead.
@@ -23,14 +27,14 @@ def load_bronze(
 
     def stream_feed(feed: Feed) -> DataFrame:
         table = warehouse.append_only(feed.table)
-        earlier_loads = table.loads()
+        start = warehouse.bookmark(feed.table.full_name).setdefault(table.last_load())
         drain(
             warehouse,
             feed.table.full_name,
             inputs.stream(feed.payload_table, files_per_batch),
-            lambda payloads: ingest(warehouse, feed, payloads, inputs, one_per_key=True),
+            lambda payloads: ingest(warehouse, feed, feed.select(payloads, series), inputs, one_per_key=True),
         )
-        return table.read_since(earlier_loads)
+        return table.read_since(start)
 
     added = map_concurrently(warehouse.spark, stream_feed, feeds)
     return {feed.table.full_name: rows for feed, rows in zip(feeds, added)}

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import inspect
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -87,9 +88,14 @@ def records(rows: DataFrame | Iterable[Record]) -> list[Record]:
     return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(rows)
 
 
-def results_of(spark: SparkSession, folder: str, *queries: Query) -> dict[str, list[Record]]:
-    """The rows of slow queries by name. They mostly wait for small jobs, so they run side by side."""
-    results = map_concurrently(spark, lambda query: records(query(spark, folder)), queries)
+def results_of(spark: SparkSession, folder: str, *queries: Query, **options: Any) -> dict[str, list[Record]]:
+    """The rows of slow queries by name, each run with the options it takes. They mostly wait, so run side by side."""
+
+    def rows_of(query: Query) -> list[Record]:
+        taken = {name: value for name, value in options.items() if name in inspect.signature(query).parameters}
+        return records(query(spark, folder, **taken))
+
+    results = map_concurrently(spark, rows_of, queries)
     return {query.__name__: rows for query, rows in zip(queries, results)}
 
 

@@ -37,6 +37,15 @@ def test_european_load_can_be_left_out(spark, empty_data):
     assert values(report, "table_name") == ["bronze_demand", "bronze_generation", "bronze_weather"]
 
 
+def test_only_the_listed_series_are_loaded(spark, awkward_data, warehouse):
+    inserted = bronze.run(warehouse, InputTables(spark, awkward_data), series=["cal", "DE"])
+    for feed in ALL_FEEDS:
+        landed = brute_force.ingest(awkward_data, feed, from_empty=True)[0]
+        wanted = [row for row in landed if row[feed.series] in ("cal", "DE")]
+        assert_same_rows(bronze.with_numbers(inserted[feed.table.full_name]), wanted)
+    assert set(values(warehouse.append_only(QUARANTINE).read(), "series")) == {"cal", "DE"}
+
+
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_european_load_is_merged_into_its_history(spark, request, data):
     folder = request.getfixturevalue(data)
@@ -57,7 +66,7 @@ def test_history_of_other_column_types_is_converted_on_import(spark, warehouse,
 def test_a_stopped_job_can_be_run_again_and_again(spark, awkward_data, warehouse, monkeypatch):
     inputs = InputTables(spark, awkward_data)
     bronze.import_history(warehouse, inputs)
-    history = [load for feed in ALL_FEEDS for load in warehouse.append_only(feed.table).loads()]
+    history = max(warehouse.append_only(feed.table).last_load() for feed in ALL_FEEDS)
     rename = Files.rename
 
     def fail_for_generation(files, source, target):
@@ -84,7 +93,7 @@ def test_a_first_load_from_files_creates_every_table(spark, awkward_data, wareho
     inputs, landing = InputTables(spark, awkward_data), LandingFolder(spark, str(tmp_path / "landing"))
     series = defaultdict(list)
     for feed in ALL_FEEDS[1:]:
-        landing.land(feed.payload_table, inputs.scan(feed.payload_table))
+        landing.land(feed.payload_table, inputs.read(feed.payload_table))
         for row in brute_force.ingest(awkward_data, feed, from_empty=True)[0]:
             series[feed.table.full_name, row[feed.series]].append((row["timestamp"], row[feed.measure] or 0.0))
 
@@ -121,7 +130,7 @@ def test_revisions_compare_the_first_load_of_a_key_with_its_last_landed_one(spar
 
 
 def test_exported_files_in_name_order_hold_the_positions_in_order(spark, awkward_data, warehouse, tiny_pieces):
-    exported = extracts.export_load(warehouse, InputTables(spark, awkward_data).scan("bronze_load"))
+    exported = extracts.export_load(warehouse, InputTables(spark, awkward_data).read("bronze_load"))
     files = [pq.read_table(file)["position"].to_pylist() for file in sorted(exported.inputFiles())]
     assert sum(files, []) == list(range(1, 301))
     assert max(map(len, files)) <= 300 // spark.sparkContext.defaultParallelism + 1

@@ -12,17 +12,18 @@ STEPS = [
     ["daily --inputs {data} --import-history"],
     ["bronze --inputs {data} --no-european-load", "silver --approximate-medians"],
     ["gold", "export-load", "extract --as-of 2024-03-01T10:40+01:00 --days-back 3"],
-    ["refresh-gold", "forecast-carbon", "query demand_summary --inputs {data}"],
+    ["refresh-gold", "forecast-carbon --inputs {data}", "query demand_summary --inputs {data}"],
     ["train --shorten 500", "forecast-demand --shorten 150", "forecast-renewables --shorten 150", "explore"],
-    ["score --inputs {data}", "score-gold", "detect-anomalies", "stream-demand --inputs {data}"],
-    ["stream-alerts --inputs {data}", "stream-fuel-mix --inputs {data}"],
-    ["stream-requests --inputs {data} --input-models", "forecast-next-day"],
+    ["score --inputs {data}", "score-gold", "detect-anomalies", "stream-demand"],
+    ["stream-alerts", "stream-fuel-mix"],
+    ["stream-requests --inputs {data} --input-models", "forecast-next-day", "stream-landing {data} --series CAL"],
     ["sql 'SELECT * FROM gold_spike_alerts JOIN gold_fuel_mix USING (region, timestamp)'"],
 ]
 
 
 def run(spark, root, command):
-    return cli.run_job(spark, cli.build_parser().parse_args([*shlex.split(command), "--warehouse", str(root)]))
+    layout = ["--warehouse", str(root), "--grain", "month", "--buckets", "2"]
+    return cli.run_job(spark, cli.build_parser().parse_args([*shlex.split(command), *layout]))
 
 
 def test_every_job_runs_and_returns_rows(spark, small_data, tmp_path):

@@ -20,7 +20,7 @@ DAY = timedelta(days=1)
 def results(spark, medium_data):
     boosted = (modelling.day_ahead_demand_forecast, modelling.next_day_demand_forecast, modelling.renewable_forecast)
     others = (modelling.isolation_forest_anomalies, modelling.carbon_intensity_forecast)
-    return results_of(spark, medium_data, *boosted, *others)
+    return results_of(spark, medium_data, *boosted, *others, trees=20)
 
 
 def mean_error(rows, actual, predicted):
@@ -54,14 +54,26 @@ def test_the_day_ahead_ensemble_beats_the_training_mean(results, medium_data):
 def test_the_next_day_is_forecast_close_to_the_readings_that_land_later(results, medium_data):
     gold = values(expected(medium_data, "gold_features"), "region", "timestamp")
     last_reading, rows = dict(gold), results["next_day_demand_forecast"]
-    ahead = [(region, time + DAY) for region, time in gold if time + DAY > last_reading[region]]
-    assert values(rows, "region", "timestamp") == ahead
+    assert values(rows, "region") == sorted(list(last_reading) * 24)
+    assert all(timedelta(0) < row["timestamp"] - last_reading[row["region"]] <= DAY for row in rows)
 
     landed = {(row["region"], row["timestamp"]): row for row in expected(medium_data, "requested_demand_records")}
     compared = [row | landed[key] for row in rows if (key := (row["region"], row["timestamp"])) in landed]
     assert mean_error(compared, "demand_mwh", "forecast_mwh") < baseline_error(medium_data, compared, "demand_mwh") / 2
 
 
+def test_every_region_gets_all_24_next_hours_even_after_an_outage(spark):
+    readings = {"outage": (10, 11, 97, 98.5, 100), "young": (99, 100.25), "single": (7.5,)}
+    rows = [{"region": name, "timestamp": hour(at), "demand_mwh": at} for name, own in readings.items() for at in own]
+    origins = {
+        "outage": zip(range(101, 125), [11] * 20 + [97, 97, 98.5, 100]),
+        "single": zip(range(8, 32), [7.5] * 24),
+        "young": zip(range(101, 125), [99] * 24),
+    }
+    inputs = values(forecasts.next_day_inputs(gold_frame(spark, rows)), "region", "timestamp", "origin_demand_mwh")
+    assert inputs == [(region, hour(at), origin) for region, pairs in origins.items() for at, origin in pairs]
+
+
 def test_renewable_inputs_see_no_output_of_the_last_23_rows(spark):
     def inputs(recent_output):
         rows = [
@@ -116,7 +128,28 @@ def test_spikes_score_higher_than_other_readings(results, medium_data):
 def test_intensity_weighs_fuels_by_their_output_in_the_hour(spark):
     readings = [(0, "COL", 10), (0.5, "WND", 30), (0.5, "BAT", 99), (0, "NG", -5), (1, "???", 1), (2, "SUN", 0)]
     generation = frame(spark, schemas.BRONZE_GENERATION, [generation_row(*reading) for reading in readings])
-    assert values(carbon.hourly_intensity(generation), "timestamp", "intensity") == [(hour(0), 213.25), (hour(1), 700)]
+    factors = frame(spark, schemas.EMISSION_FACTORS, [("COL", 820), ("WND", 11), ("NG", 490), ("SUN", 48)])
+    measured = carbon.hourly_intensity(generation, factors)
+    assert values(measured, "timestamp", "generation_mwh", "gco2_per_kwh") == [(hour(0), 40, 213.25)]
+
+
+def test_every_measured_hour_has_a_predicted_intensity(results, medium_data):
+    measured = [row for row in results["carbon_intensity_forecast"] if row[carbon.ACTUAL] is not None]
+    wanted = expected(medium_data, "hourly_carbon_intensity")
+    assert values(measured, "region", "timestamp") == values(wanted, "region", "timestamp")
+
+
+def test_a_missing_day_before_falls_back_to_older_hours_and_then_to_training_means(spark):
+    readings = [("A", hour(0), 100), ("A", hour(48), 300), ("B", hour(1), 800), ("C", hour(500), 9000)]
+    measured = frame(spark, "region string, timestamp timestamp_ntz, gco2_per_kwh double", readings)
+    demand, weather = (frame(spark, schema, []) for schema in (schemas.SILVER_DEMAND, schemas.SILVER_WEATHER))
+    known = {
+        "A": [(0, 200), (24, 100), (48, 100), (72, 300)],
+        "B": [(1, 800), (25, 800)],
+        "C": [(500, 400), (524, 9000)],
+    }
+    rows = values(carbon.model_rows(measured, demand, weather), "region", "timestamp", "intensity_24h")
+    assert rows == [(region, hour(at), grams) for region, own in known.items() for at, grams in own]
 
 
 def test_predicted_intensity_beats_repeating_the_day_before(results):
@@ -135,10 +168,11 @@ def test_green_hours_join_into_windows_across_midnight(spark, tiny_pieces):
     rows = [("CAL", hour(at), 100 if at in clean_hours else 500) for at in range(48)]
     rows += [("flat", hour(at), 0.1) for at in range(24)]
     predictions = frame(spark, f"region string, timestamp timestamp_ntz, {carbon.PREDICTED} double", rows)
-    windows = carbon.green_windows(predictions)
+    split = "IF(timestamp < '2024-01-01 04:00', 'train', 'test') AS split"
+    windows = carbon.green_windows(predictions.selectExpr("*", split))
     wanted = [
         {"region": "CAL", "window_start": hour(start), "window_end": hour(end), "hours": end - start}
-        | {carbon.PREDICTED: 100.0, "saving_pct": 75.0}
+        | {carbon.PREDICTED: 100.0, "saving_pct": 75.0, "is_forecast": start >= 4}
         for start, end in ((3, 5), (20, 30))
     ]
     assert_same_rows(windows, wanted)

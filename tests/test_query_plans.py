@@ -4,34 +4,31 @@ import re
 
 import pytest
 
+from busbar.operators import pieces
+from busbar.operators.correlation import correlation_matrix
 from busbar.plans import extracts, silver
 from busbar.queries import common, features, ingestion, scoring
-from busbar.sources import inputs
-from tests.support import plan_of
+from busbar.storage.warehouse import BRONZE_DEMAND
+from tests.support import demand_row, frame, hour, plan_of, values
 
 # The JVM never compiles a method with more bytes of code than this.
 JIT_LIMIT = 8000
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    monkeypatch.setattr(inputs, "SMALL_TABLE_BYTES", 0)
-
-
 @pytest.mark.parametrize(
     "query", [common.gold_rows, ingestion.parse_generation_payloads, ingestion.stitch_weather, scoring.coerce_requests]
 )
-def test_rows_stay_in_the_jvm_and_in_many_tasks(spark, small_data, as_if_large, query):
+def test_rows_stay_in_the_jvm_and_in_many_tasks(spark, small_data, query):
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|Broadcast", plan_of(query(spark, small_data)))
 
 
-def test_copies_of_a_key_collapse_before_the_only_shuffle(spark, small_data, as_if_large):
+def test_copies_of_a_key_collapse_before_the_only_shuffle(spark, small_data):
     plan = plan_of(silver.clean_generation(common.read(spark, small_data, "bronze_generation")))
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") < plan.index("partial_min")
 
 
-def test_all_windows_of_the_features_share_one_shuffle(spark, small_data, as_if_large):
+def test_all_windows_of_the_features_share_one_shuffle(spark, small_data):
     assert plan_of(common.gold_demand(spark, small_data)).count("Exchange") == 2
 
 
@@ -60,3 +57,35 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, small_data, ti
     rows.collect()
     rows.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT
+
+
+def test_reads_of_stored_tables_keep_to_the_periods_days_and_series_they_need(spark, warehouse):
+    table = warehouse.append_only(BRONZE_DEMAND)
+    stored = [demand_row(24 * day, day, region) for day in (0, 1, 40, 70) for region in ("CAL", "NY")]
+    table.append(frame(spark, BRONZE_DEMAND.schema, stored))
+    batch = frame(spark, BRONZE_DEMAND.schema, [demand_row(30, 5)])
+    reads = {
+        ("1",): table.read_around(batch),
+        ("40", "40"): table.rows_in_periods(table.read_between("", table.last_load()), ["2024-02-01"]),
+        ("70", "70"): extracts.stored_near(warehouse, extracts.Lookback(hour(24 * 71), 3))["bronze_demand"],
+    }
+    for wanted, rows in reads.items():
+        assert tuple(values(rows, "demand_mwh")) == wanted
+        assert re.search(r"PartitionFilters: \[[^]]*period", plan_of(rows))
+    by_time = table.rows_in_periods(table.read(), ["2024-01-01", "2024-03-01", "2024-04-01"])
+    assert set(values(by_time, "demand_mwh")) == {"0", "1", "70"} and "LessThan(timestamp" in plan_of(by_time)
+
+
+def test_two_columns_of_the_model_rows_are_read_without_the_others(spark, small_data):
+    keys = common.model_rows(spark, small_data).select("timestamp", "region")
+    assert "ReadSchema: struct<timestamp:timestamp_ntz,region:string>" in plan_of(keys)
+
+
+def test_correlations_do_not_multiply_the_rows(spark):
+    plan = plan_of(correlation_matrix(spark.range(9).selectExpr("id AS a", "-id AS b"), ["a", "b"]))
+    assert "Generate" not in plan[plan.index("MapInArrow") :]
+
+
+def test_no_window_task_gets_a_huge_piece_however_few_partitions_the_session_has(spark):
+    assert pieces.piece_size(spark, 10**10) * pieces.PIECES_PER_TASK == pieces.LARGE_GROUP_ROWS
+    assert re.search(r"hashpartitioning\(id#\d+L, 2500\)", plan_of(pieces.spread_pieces(spark.range(9), 10_000, "id")))

@@ -66,7 +66,8 @@ def test_the_scoring_job_stores_refusals_and_describes_the_chosen_model(spark, a
     refused = [row for row in expected(awkward_data, "validate_requests") if row["status"] != "ok"]
     assert_same_rows(warehouse.saved("serving/batch/refusals").drop("received_at", "body"), refused)
     info = warehouse.saved("serving/batch/model_info").first()
-    assert tuple(info) == ("demand_forecaster", "c", list(MODEL_FEATURES), "predicted_demand_mwh")
+    assert info[:4] == ("demand_forecaster", "c", list(MODEL_FEATURES), "predicted_demand_mwh")
+    assert info.signature.startswith("`demand_lag_1h` double, ") and "`hour_of_day` int" in info.signature
 
 
 def test_a_missing_model_is_a_clear_error(spark, awkward_data):
@@ -99,7 +100,8 @@ def test_contributions_equal_shapley_values_by_definition(spark):
         for row in rows
         for name in names
     ]
-    model = SavedModels(frame(spark, schemas.SAVED_MODELS, [saved]), names).load()
+    signed = saved | {"signature": schemas.ddl(dict.fromkeys(names, "double"))}
+    model = SavedModels(frame(spark, schemas.SAVED_MODELS | {"signature": "string"}, [signed])).load()
     inputs = frame(spark, {"timestamp": "timestamp_ntz", "region": "string"} | dict.fromkeys(names, "double"), rows)
 
     assert_same_rows(shapley.feature_contributions(inputs, model), wanted)

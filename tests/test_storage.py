@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from busbar.runtime import scratch_folder, shared_folder
+from busbar.storage import tables
 from busbar.storage.files import Files
 from busbar.storage.tables import RewritableTable, TableSpec
 from busbar.storage.warehouse import Warehouse
@@ -58,6 +59,50 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(warehouse, rows):
     assert ["period=2024-01-01" in file for file in files_before & set(table.read().inputFiles())] == [True]
 
 
+def test_an_upsert_costs_what_its_batch_costs(spark, tmp_path, monkeypatch):
+    spec = TableSpec("test", "series", SPEC.schema | {"region": "string"}, ("region", "timestamp"), series="region")
+    table = Warehouse(spark, str(tmp_path)).rewritable(spec)
+    table.replace(frame(spark, spec.schema, [(hour(at), 1, region) for at in range(72) for region in "ABCDEFGH"]))
+
+    def upsert(*readings):
+        """The folders of the files that went, and of those that came."""
+        before = set(table.read().inputFiles())
+        table.upsert(frame(spark, spec.schema, readings))
+        after = set(table.read().inputFiles())
+        return [["/".join(file.split("/")[-3:-1]) for file in files] for files in (before - after, after - before)]
+
+    [folder], came = upsert((hour(30), 2, "A"), (hour(5), 1, "A"))
+    assert came == [folder] and folder.startswith("period=2024-01-02/bucket=")
+    assert spark.read.parquet(f"{table.path}/{folder}").count() < 24 * 8
+    assert upsert((hour(30.5), 3, "A")) == [[], [folder]]
+    assert upsert((hour(30), 2, "A"), (hour(30.5), 3, "A")) == [[], []]
+
+    monkeypatch.setattr(tables, "MAX_ADDED_FILES", 1)
+    assert upsert((hour(31.5), 4, "A")) == [[folder] * 2, [folder]]
+    assert values(table.read(), "value") == [1] * (72 * 8 - 1) + [2, 3, 4]
+
+
+def test_an_upsert_that_stops_between_new_files_doubles_nothing(warehouse, rows, monkeypatch):
+    table, rename = warehouse.rewritable(SPEC), Files.rename
+    table.replace(rows((JANUARY, 1)))
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Files, "rename", lambda *args: (rename(*args), interrupt()))
+        table.upsert(rows((FEBRUARY, 2), (MARCH, 3)))
+    assert table.read().count() == 2
+
+    table.upsert(rows((FEBRUARY, 2), (MARCH, 3)))
+    assert values(table.read(), "value") == [1, 2, 3]
+
+
+def test_a_load_sorts_last_even_if_the_clock_has_gone_back(warehouse, rows, monkeypatch):
+    table = warehouse.append_only(SPEC)
+    table.append(rows((JANUARY, 1)))
+    first = table.last_load()
+    monkeypatch.setattr(tables, "time", SimpleNamespace(time_ns=lambda: 5))
+    table.append(rows((JANUARY, 2)))
+    assert values(table.read_since(first), "value") == [2]
+
+
 def test_an_upsert_that_stops_while_overwriting_loses_nothing(warehouse, rows, monkeypatch):
     table = warehouse.rewritable(SPEC)
     table.replace(rows((JANUARY, 1), (hour(1), 2)))

@@ -12,7 +12,7 @@ from busbar.plans import silver
 from busbar.queries import streams
 from busbar.queries.common import saved_models
 from busbar.schemas import BRONZE_DEMAND, SAVED_MODELS
-from busbar.sources.feeds import ALL_FEEDS, DEMAND
+from busbar.sources.feeds import ALL_FEEDS, DEMAND, GENERATION
 from busbar.sources.inputs import InputTables
 from busbar.storage.tables import AppendOnlyTable, RewritableTable
 from busbar.storage.warehouse import QUARANTINE, SILVER_DEMAND, SPIKE_ALERTS
@@ -64,11 +64,12 @@ def test_each_request_is_answered_once(spark, replay, warehouse, awkward_data):
     assert_same_rows(answers, expected(awkward_data, "stream_score_requests"))
 
 
-def test_each_key_and_each_refusal_is_stored_once(replay, warehouse, awkward_data):
-    replay("demand_payloads", lambda inputs: streaming.load_bronze(warehouse, inputs, [DEMAND], files_per_batch=1))
-    inserted, refused = brute_force.ingest(awkward_data, DEMAND, from_empty=True)
-    stored = warehouse.append_only(DEMAND.table).read()
-    assert values(stored, "region", "timestamp") == sorted(set(values(inserted, "region", "timestamp")))
+@pytest.mark.parametrize("feed", [DEMAND, GENERATION], ids=lambda feed: feed.table.name)
+def test_each_key_and_each_refusal_is_stored_and_reported_once(replay, warehouse, awkward_data, feed):
+    added = replay(feed.payload_table, lambda inputs: streaming.load_bronze(warehouse, inputs, [feed], 1))
+    inserted, refused = brute_force.ingest(awkward_data, feed, from_empty=True)
+    for rows in (warehouse.append_only(feed.table).read(), added[feed.table.full_name]):
+        assert values(rows, *feed.table.key) == sorted(set(values(inserted, *feed.table.key)))
     assert_same_rows(warehouse.append_only(QUARANTINE).read().drop("payload"), refused)
 
 

@@ -6,15 +6,18 @@ from statistics import fmean
 
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
+from busbar.models import boosting
 from busbar.models.boosting import DEPTH_LIMITED, LEAF_LIMITED, MISSING
+from busbar.models.ensemble import MissingInputsError
 from busbar.models.search import cross_validate, grid
 from busbar.models.split import IS_TEST, Split
 from busbar.models.store import ModelStore
-from busbar.plans import training
+from busbar.plans import evaluation, training
 from busbar.plans.training import LearningTask
 from busbar.queries import modelling
 from tests.support import assert_same_rows, expected, frame, hour, records, results_of, values
@@ -83,7 +86,7 @@ def test_test_rows_influence_no_fit_and_earlier_runs_stay_on_record(warehouse, t
     [second] = training.train(store, replace(task, rows=task.rows.withColumns(spoilt).repartition(5)), [SMALL])
 
     assert second.leaf_value.tolist() == pytest.approx(first.leaf_value.tolist())
-    assert store.models(task.features).load().model_uri == second.model_uri
+    assert store.models().load().model_uri == second.model_uri
     assert values(store.runs(), "model_uri") == sorted([first.model_uri, second.model_uri])
     run = store.runs().orderBy("created_at").first()
     assert (run.n_features, run.train_rows, run.parameters["trees"]) == (2, 320, "3")
@@ -92,6 +95,27 @@ def test_test_rows_influence_no_fit_and_earlier_runs_stay_on_record(warehouse, t
     assert warehouse.saved(f"{first.model_uri}/input_example").count() == 5
 
 
+def test_the_number_of_cores_does_not_change_the_trees(warehouse, task, monkeypatch):
+    store, leaves = ModelStore(warehouse, "demand"), []
+    monkeypatch.setattr(boosting, "TASK_COST_IN_ROWS", 40)
+    for cores in (2, 400):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        leaves.append(training.train(store, replace(task), [SMALL])[0].leaf_value.tolist())
+    assert leaves[0] == pytest.approx(leaves[1])
+    assert [run.parameters["partitions"] for run in store.runs().collect()] == ["3", "3"]
+
+
+def test_a_model_of_other_features_scores_by_its_saved_signature(warehouse, task):
+    [trained] = training.train(ModelStore(warehouse, "demand"), task, [SMALL])
+    models = ModelStore(warehouse, "demand").models()
+    scored = evaluation.score_gold(warehouse, task.rows.selectExpr("7 AS c", *reversed(task.rows.columns)), models)
+    assert_same_rows(scored, evaluation.with_residuals(task.rows, trained))
+    info = warehouse.saved(evaluation.GOLD_MODEL_INFO).first()
+    assert (info.required_features, info.signature) == (["a", "b"], "`a` double, `b` double")
+    with pytest.raises(MissingInputsError, match="absent columns b"):
+        evaluation.score_gold(warehouse, task.rows.drop("b"), models)
+
+
 def test_training_on_nothing_is_a_clear_error(warehouse, task):
     with pytest.raises(ValueError, match="no training rows"):
         training.train(ModelStore(warehouse, "demand"), replace(task, rows=task.test_rows()), [SMALL])
@@ -112,7 +136,7 @@ def test_the_training_job_records_both_families_and_explains_the_winner(warehous
     assert (baseline.cv_mae, baseline.trees_used, baseline.model_uri, baseline.improvement_pct) == (None, None, None, 0)
     assert deep.improvement_pct == pytest.approx(100 * (1 - deep.test_mae / baseline.test_mae))
     store = ModelStore(warehouse, "demand_forecaster")
-    assert store.models(["a", "b"]).load().model_uri == deep.model_uri
+    assert store.models().load().model_uri == deep.model_uri
     assert {run.model_uri: run.metrics["cv_mae"] for run in store.runs().collect()} == {
         row.model_uri: row.cv_mae for row in (deep, stump)
     }
@@ -123,7 +147,8 @@ def test_the_training_job_records_both_families_and_explains_the_winner(warehous
 @pytest.fixture(scope="module")
 def results(spark, small_data):
     fits = (modelling.fit_depth_limited_trees, modelling.fit_leaf_limited_trees, modelling.retrain_and_score_requests)
-    return results_of(spark, small_data, *fits, modelling.grid_search, modelling.train_demand_model)
+    searches = (modelling.grid_search, modelling.train_demand_model)
+    return results_of(spark, small_data, *fits, modelling.score_by_signature, *searches, trees=20, shorten=100)
 
 
 @pytest.mark.parametrize("fit", ["fit_depth_limited_trees", "fit_leaf_limited_trees"])
@@ -157,3 +182,12 @@ def test_a_retrained_model_follows_the_demand_in_the_requests(results, small_dat
     [baseline] = expected(small_data, "mean_baseline")
     assert set(zip(scored.n_features, scored.train_rows)) == {(30, baseline["train_rows"])}
     assert scored.predicted_demand_mwh.corr(scored.request_id.map(last_demand)) > 0.5
+
+
+def test_features_without_the_current_demand_still_halve_the_baseline_error(results, small_data):
+    scored, [baseline] = results["score_by_signature"], expected(small_data, "mean_baseline")
+    columns = ("timestamp", "region", "split")
+    assert values(scored, *columns) == values(expected(small_data, "chronological_split"), *columns)
+    assert set(values(scored, "n_features")) == {31}
+    errors = [abs(row["demand_mwh"] - row["predicted_demand_mwh"]) for row in scored if row["split"] == "test"]
+    assert fmean(errors) < baseline["mae"] / 2
