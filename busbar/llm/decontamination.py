@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from busbar.llm.arrays import IN_WORD, LOWER_CASE, Ragged, Words, bytes_of, find_words, offsets_of
 from busbar.llm.batches import map_texts
 from busbar.llm.documents import document_text, with_fields
+from busbar.llm.scratch import store
 from busbar.llm.spans import SPANS, span_array, without_spans
-from busbar.runtime import store
 
 WINDOW_WORDS = 13
 MAX_HIT_PERCENT = 5

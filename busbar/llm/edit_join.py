@@ -31,7 +31,7 @@ from busbar.llm.arrays import (
 from busbar.llm.batches import group_blocks, text_blocks
 from busbar.llm.components import LINKS, spanning_links
 from busbar.llm.edit_distance import MAX_BAND_EDITS, within_distance
-from busbar.runtime import store
+from busbar.llm.scratch import store
 
 BUCKET_BYTES = 2**19
 BYTES_AT_ONCE = 2**21

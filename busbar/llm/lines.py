@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from busbar.llm.components import connected_components
 from busbar.llm.documents import digest, document_text, with_lookup
 from busbar.llm.edit_join import BUCKET_BYTES, edit_links
+from busbar.llm.scratch import store
 from busbar.llm.spans import or_empty
-from busbar.runtime import store
 
 MAX_EDITS = 2
 MIN_CHARS = 20

@@ -37,8 +37,8 @@ from busbar.llm.arrays import (
 )
 from busbar.llm.batches import map_texts
 from busbar.llm.documents import digest, document_text, with_fields, with_lookup
+from busbar.llm.scratch import store
 from busbar.llm.spans import SPANS, merge_spans, or_empty, span_array, without_spans
-from busbar.runtime import store
 
 PASSAGES_AT_ONCE = 2**14
 PASSAGES_PER_CANDIDATE = 256

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from busbar.llm.arrays import IN_WORD, SpanHasher, bytes_of, find_words, mix, row_numbers
 from busbar.llm.batches import map_texts, text_blocks
 from busbar.llm.documents import document_text
-from busbar.llm.samples import SampleSize, TermCounts, choose, collect_terms, labelled_texts
+from busbar.llm.samples import SampleSize, TermCounts, choose, collect_terms, labelled_texts, text_index
 
 TERMS_PER_KIND = 2**10
 TERMS = 2 * TERMS_PER_KIND
@@ -81,7 +81,7 @@ def fit_quality_model(
     which bounds the model at `sample.rows` by `dimensions` numbers. Copies of a text vote once, with their mean label.
     Other labels, null ones and those of unknown or null ids are ignored. Without any, every score is 0.5.
     """
-    chosen = choose(labelled_texts(documents, labels), sample)
+    chosen = choose(labelled_texts(text_index(documents), labels), sample)
     if not chosen:
         return QualityModel(np.ones(TERMS), np.zeros((TERMS, 1)), np.zeros((1, 1)), np.array([0.5]), neighbours)
     idf = _inverse_document_frequencies(documents)

@@ -6,12 +6,14 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from busbar.llm.arrays import list_array, lists_of, row_numbers
 from busbar.llm.batches import map_texts
 from busbar.llm.documents import document_text
+from busbar.llm.scratch import store
+from busbar.operators.keys import sample_rows
 from busbar.runtime import small_frame
 
 
@@ -40,22 +42,22 @@ class TermCounts:
 
 
 def text_index(documents: DataFrame) -> DataFrame:
-    """Each document's `doc_id`, a hash of its text as `key`, and the text's `size` in bytes."""
+    """A stored table of each document's `doc_id`, a hash of its text as `key`, and the text's `size` in bytes."""
     text = document_text()
-    return documents.select("doc_id", F.xxhash64(text).alias("key"), F.octet_length(text).alias("size"))
+    return store(documents.select("doc_id", F.xxhash64(text).alias("key"), F.octet_length(text).alias("size")), "texts")
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_texts(index: DataFrame, labels: DataFrame) -> DataFrame:
     """The `key`, `size` and mean `label` of each distinct text with a 0 or 1 in `labels` (`doc_id`, `label`)."""
     known = labels.select("doc_id", F.col("label").cast("double")).where("label IN (0, 1)").distinct()
-    return text_index(documents).join(known, "doc_id").groupBy("key", "size").agg(F.avg("label").alias("label"))
+    return index.join(known, "doc_id").groupBy("key", "size").agg(F.avg("label").alias("label"))
 
 
-def choose(texts: DataFrame, size: SampleSize) -> list:
-    """The rows of distinct `texts` with the smallest keys, as many as `size` allows."""
-    first = texts.orderBy("key").limit(size.rows).collect()
-    held_before = accumulate((row.size for row in first), initial=0)
-    return [row for row, held in zip(first, held_before) if held < size.text_bytes]
+def choose(texts: DataFrame, size: SampleSize) -> list[Row]:
+    """A uniform sample of the rows of distinct `texts`, as large as `size` allows, in order of their keys."""
+    drawn = sample_rows(texts, ["key"], size.rows, seed=0).collect()
+    held_before = accumulate((row.size for row in drawn), initial=0)
+    return sorted((row for row, held in zip(drawn, held_before) if held < size.text_bytes), key=lambda row: row.key)
 
 
 def collect_terms(documents: DataFrame, keys: list[int], count_terms: Callable[[pa.Array], TermCounts]) -> TermCounts:

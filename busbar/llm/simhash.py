@@ -18,7 +18,7 @@ from busbar.llm.arrays import offsets_of
 from busbar.llm.batches import group_blocks, map_texts
 from busbar.llm.components import LINKS, connected_components, spanning_links
 from busbar.llm.documents import digest, document_text, with_lookup
-from busbar.runtime import store
+from busbar.llm.scratch import store
 
 BITS = 64
 SEED = 42

@@ -34,8 +34,8 @@ from busbar.llm.arrays import (
 )
 from busbar.llm.batches import BLOCK_BYTES, group_blocks, map_texts
 from busbar.llm.documents import digest, document_text, with_lookup
+from busbar.llm.scratch import store
 from busbar.llm.spans import merge_spans, or_empty, without_spans
-from busbar.runtime import store
 
 MIN_BYTES = 400
 SEGMENTS_PER_ANCHOR = 1_000

@@ -18,7 +18,7 @@ from busbar.llm.arrays import SpanHasher, bytes_of, row_numbers
 from busbar.llm.batches import map_texts
 from busbar.llm.documents import document_text
 from busbar.llm.samples import SampleSize, TermCounts, choose, collect_terms, labelled_texts, text_index
-from busbar.runtime import store
+from busbar.llm.scratch import store
 
 TERM_BITS = 31
 THRESHOLD = 0.7
@@ -65,11 +65,12 @@ def fit_toxicity_model(
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("The prior is a share between 0 and 1.")
-    labelled = store(labelled_texts(documents, labels), "labelled-texts")
+    index = text_index(documents)
+    labelled = store(labelled_texts(index, labels), "labelled-texts")
     toxic = [row.key for row in choose(labelled.where("label >= 0.5"), toxic_sample)]
     if not toxic:
         return ToxicityModel(np.empty(0, np.int32), np.empty(0), -np.inf)
-    unlabelled = [row.key for row in choose(text_index(documents).select("key", "size").distinct(), unlabelled_sample)]
+    unlabelled = [row.key for row in choose(index.select("key", "size").distinct(), unlabelled_sample)]
     keys = sorted({*toxic, *unlabelled})
     prior = prior or _estimated_prior(labelled, len(unlabelled))
     return train(collect_terms(documents, keys, count_words), np.isin(keys, toxic), np.isin(keys, unlabelled), prior)

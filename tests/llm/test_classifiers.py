@@ -89,7 +89,7 @@ def test_without_labels_or_documents_scores_are_constant(spark):
 def test_a_sample_keeps_to_its_rows_and_bytes(spark):
     texts = samples.text_index(frame(spark, [(n, f"{n:0100}") for n in range(50)]))
     by_rows, by_bytes = (samples.choose(texts, samples.SampleSize(*size)) for size in ((20, 10**6), (20, 500)))
-    assert len(by_rows) == 20 and by_bytes == by_rows[:5]
+    assert (len(by_rows), len(by_bytes)) == (20, 5) and set(by_bytes) < set(by_rows)
 
 
 @pytest.mark.parametrize("confidence", [0.5, 30])
