@@ -14,10 +14,11 @@ BLOCK_BYTES = 2**18
 ROW_BYTES = 256
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in blocks of about `BLOCK_BYTES` of a non-null text column. No text is divided."""
+def text_blocks(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks of about `BLOCK_BYTES` of the non-null text columns. No text is divided."""
     for batch in batches:
-        for start, stop in portions(byte_lengths(batch[column]) + ROW_BYTES, BLOCK_BYTES):
+        sizes = sum((byte_lengths(batch[column]) for column in columns), np.int64(ROW_BYTES))
+        for start, stop in portions(sizes, BLOCK_BYTES):
             yield batch.slice(start, stop - start)
 
 

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from busbar.llm.arrays import (
@@ -27,15 +27,13 @@ from busbar.llm.arrays import (
     bytes_of,
     find_words,
     list_array,
-    lists_of,
     mix,
     offsets_of,
-    portions,
     ranges,
     row_numbers,
     run_offsets,
 )
-from busbar.llm.batches import map_texts
+from busbar.llm.batches import map_texts, text_blocks
 from busbar.llm.documents import digest, document_text, with_fields, with_lookup
 from busbar.llm.scratch import store
 from busbar.llm.spans import SPANS, merge_spans, or_empty, span_array, without_spans
@@ -44,6 +42,7 @@ PASSAGES_AT_ONCE = 2**14
 PASSAGES_PER_CANDIDATE = 256
 
 _STRETCHES = "array<struct<signature: long, first: int, count: int, centre: int>>"
+_SOURCE_RUN = ("source_id", "source_first", "source_stop")
 _VERDICTS = "doc_id long, source_id long, first long, source_first long, count long, similarity double, content long"
 
 
@@ -86,13 +85,15 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
     stretches = map_texts(partial(_stretches, SpanHasher(), rule), _STRETCHES, F.col("text"))
     index = store(texts.select("doc_id", stretches.alias("all")).select("doc_id", F.inline("all")), "stretches")
     candidates = store(_candidates(index), "passage-candidates")
-    tokens = store(_tokens_of(texts, candidates, rule), "passage-tokens")
-    verdicts = store(_with_tokens(candidates, tokens, rule).mapInArrow(partial(_verify, rule), _VERDICTS), "verdicts")
+    excerpts = store(_excerpts(texts, candidates, rule), "excerpts")
+    sources = excerpts.where("shift IS NULL").selectExpr(*_SOURCE_RUN, "excerpt AS source_excerpt")
+    pairs = excerpts.where("shift IS NOT NULL").drop("digest").join(sources, list(_SOURCE_RUN))
+    verdicts = store(pairs.mapInArrow(partial(_verify, rule), _VERDICTS), "verdicts")
     return (
         verdicts.where("content IS NULL")
         .drop("content")
         .unionByName(_equal_among_the_rest(verdicts.where("content IS NOT NULL")))
-        .join(tokens.select("doc_id", "digest"), "doc_id")
+        .join(excerpts.select("doc_id", "digest").distinct(), "doc_id")
         .selectExpr(
             "doc_id",
             "first AS start",
@@ -167,30 +168,41 @@ def _candidates(index: DataFrame) -> DataFrame:
     )
 
 
-def _tokens_of(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """The `tokens` and `digest` of each document that a candidate names."""
-
-    def of_block(block: pa.Array) -> pa.Array:
-        shingles = _shingles(SpanHasher(), rule, block)
-        return list_array(shingles.values.view(np.int64), shingles.offsets)
-
-    named = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+def _excerpts(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
+    """The `excerpt` of text for each candidate and, without a `shift`, for each distinct run of a source."""
+    sources = candidates.select(*_SOURCE_RUN).distinct().selectExpr(
+        "*", "source_id AS doc_id", "source_first AS first", "source_stop AS stop"
+    )
+    request = F.struct("first", (F.col("stop") + rule.min_words - 2).alias("last"), "shift", *_SOURCE_RUN)
+    requests = (
+        candidates.unionByName(sources, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.collect_list(request).alias("request"))
+    )
     return (
         texts.select("doc_id", F.struct(digest(F.col("text")).alias("digest"), "text").alias("version"))
         .groupBy("doc_id")
         .agg(F.min("version").alias("version"))
-        .join(named, "doc_id")
-        .select("doc_id", "version.digest", map_texts(of_block, "array<long>", F.col("version.text")).alias("tokens"))
+        .join(requests, "doc_id")
+        .withColumn("excerpt", map_texts(_quote_words, "array<binary>", F.col("version.text"), F.col("request")))
+        .select("doc_id", "version.digest", F.inline(F.arrays_zip("request", "excerpt")))
+        .where("excerpt IS NOT NULL")
+        .select("doc_id", "digest", "request.*", "excerpt")
     )
 
 
-def _with_tokens(candidates: DataFrame, tokens: DataFrame, rule: PassageRule) -> DataFrame:
-    def part(side: str) -> Column:
-        return F.expr(f"slice(tokens, {side}first + 1, {side}stop - {side}first + {rule.tokens - 1})")
-
-    own, source = tokens.select("doc_id", "tokens"), tokens.selectExpr("doc_id AS source_id", "tokens")
-    with_own = candidates.join(own, "doc_id").withColumn("own", part("")).drop("tokens")
-    return with_own.join(source, "source_id").withColumn("source", part("source_")).drop("tokens")
+def _quote_words(texts: pa.Array, requests: pa.Array) -> pa.Array:
+    """Per text, its bytes from the `first` to the `last` word of each request; null if the text is too short."""
+    data = bytes_of(texts)
+    words = find_words(data)
+    offsets = offsets_of(requests.value_lengths().to_numpy())
+    rows = row_numbers(offsets)
+    firsts, lasts = (requests.flatten().field(name).to_numpy() + words.offsets[rows] for name in ("first", "last"))
+    quotes = [
+        data.values[words.starts[first] : words.ends[last]].tobytes() if last < limit else None
+        for first, last, limit in zip(firsts, lasts, words.offsets[rows + 1])
+    ]
+    return list_array(pa.array(quotes, pa.binary()), offsets)
 
 
 def _equal_among_the_rest(passages: DataFrame) -> DataFrame:
@@ -275,16 +287,12 @@ def _band_stretches(tokens: Ragged, rule: PassageRule, band: int) -> tuple[np.nd
 def _verify(rule: PassageRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of matching passages, without `content`, and a hash of each passage that is not equal to its source."""
     hasher = SpanHasher()
-    for batch in batches:
-        sizes = [batch[side].value_lengths().to_numpy() for side in ("own", "source")]
-        complete = np.minimum(*sizes) >= rule.tokens
-        batch = batch.filter(complete)
-        for start, stop in portions(sum(sizes)[complete], PASSAGES_AT_ONCE):
-            yield from _verify_block(hasher, rule, batch.slice(start, stop - start))
+    for block in text_blocks(batches, "excerpt", "source_excerpt"):
+        yield from _verify_block(hasher, rule, block)
 
 
 def _verify_block(hasher: SpanHasher, rule: PassageRule, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    own, source = lists_of(block["own"], np.uint64), lists_of(block["source"], np.uint64)
+    own, source = (_shingles(hasher, rule, block[side]) for side in ("excerpt", "source_excerpt"))
     rows = row_numbers(offsets_of(own.sizes - rule.tokens + 1))
     doc_id, source_id, shift, own_origin, source_origin = (
         block[name].to_numpy()[rows] for name in ("doc_id", "source_id", "shift", "first", "source_first")
