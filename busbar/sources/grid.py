@@ -59,7 +59,8 @@ def decode_demand(payloads: DataFrame) -> DataFrame:
 
 def decode_generation(payloads: DataFrame) -> DataFrame:
     """Decode generation responses, leaving fuel codes exactly as written."""
-    return _decode(payloads, "generation_mwh", {"fueltype": "fuel_type"}, "record.fuel_type IS NOT NULL")
+    labels = {"fueltype": "fuel_type", "respondent": "respondent"}
+    return _decode(payloads, "generation_mwh", labels, "record.fuel_type IS NOT NULL")
 
 
 def parse_demand(payloads: DataFrame) -> DataFrame:
