@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from busbar.llm.arrays import (
@@ -22,13 +22,14 @@ from busbar.llm.arrays import (
     SpanHasher,
     byte_lengths,
     characters_of,
+    list_array,
     lists_of,
     mix,
     portions,
     ranges,
     row_numbers,
 )
-from busbar.llm.batches import group_blocks, text_blocks
+from busbar.llm.batches import group_blocks, map_texts
 from busbar.llm.components import LINKS, spanning_links
 from busbar.llm.edit_distance import MAX_BAND_EDITS, within_distance
 from busbar.llm.scratch import store
@@ -38,23 +39,34 @@ BYTES_AT_ONCE = 2**21
 PAIRS_AT_ONCE = 2**18
 TEMPLATE_SAMPLE = 64
 
-_ENTRIES = "bucket long, line_id long, indexed boolean"
+_KEYS = "segments array<long>, probes array<long>"
 
 
-def edit_links(lines: DataFrame, max_edits: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def bucket_keys(line: Column, max_edits: int) -> Column:
+    """The buckets that a non-empty line is indexed under, as `segments`, and those that it `probes`."""
+    if not 0 <= max_edits <= MAX_BAND_EDITS:
+        raise ValueError(f"The edits allowed must be from 0 to {MAX_BAND_EDITS}.")
+    return map_texts(partial(_even_keys, SpanHasher(), max_edits), _KEYS, line)
+
+
+def edit_links(keyed: DataFrame, texts: DataFrame, max_edits: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Links (`a`, `b`) between ids that connect just what all pairs within `max_edits` would connect.
 
-    `lines` is a stored table with a unique `line_id` and a non-empty `line`. Edits count code points. `bucket_bytes`
-    bounds the text that a task compares at once and does not change the result.
+    `keyed` is a stored table of distinct lines, each with its `line_id`, `digest` and `bucket_keys` as `keys`. `texts`
+    has the `line` of each `digest`, once or more often. Edits count code points. `bucket_bytes` bounds the text that
+    a task compares at once and does not change the result.
     """
-    if not 0 <= max_edits <= MAX_BAND_EDITS:
-        raise ValueError(f"The edits allowed must be from 0 to {MAX_BAND_EDITS}.")
-    lines = lines.select("line_id", "line")
-    members = _candidates(lines, lines, max_edits, bucket_bytes)
+    met = _meetings(keyed)
+    wanted = keyed.join(met, "line_id", "left_semi").select("line_id", "digest")
+    lines = texts.select("digest", "line").dropDuplicates(["digest"]).join(wanted, "digest").drop("digest")
+    members = _with_parts(met.join(lines, "line_id"), bucket_bytes)
     crowded = members.where("parts > 1")
     if not crowded.isEmpty():
-        recut = store(crowded.join(_template_cuts(crowded, max_edits), "bucket"), "recut-lines")
-        members = members.where("parts = 1").unionByName(_candidates(recut, lines, max_edits, bucket_bytes))
+        keys = map_texts(partial(_recut_keys, SpanHasher()), _KEYS, F.col("line"), F.col("bucket"), F.col("cuts"))
+        recut = crowded.join(_template_cuts(crowded, max_edits), "bucket").select("line_id", keys.alias("keys"))
+        lines = crowded.select("line_id", "line").dropDuplicates(["line_id"])
+        finer = _with_parts(_meetings(store(recut, "recut-lines")).join(lines, "line_id"), bucket_bytes)
+        members = members.where("parts = 1").unionByName(finer)
 
     tiles = members.selectExpr(
         "*", "pmod(xxhash64(line_id), parts) AS part", "explode(sequence(0, parts - 1)) AS other"
@@ -63,16 +75,18 @@ def edit_links(lines: DataFrame, max_edits: int, bucket_bytes: int = BUCKET_BYTE
     return ordered.mapInArrow(partial(_verify_tiles, max_edits=max_edits), LINKS)
 
 
-def _candidates(seekers: DataFrame, lines: DataFrame, max_edits: int, bucket_bytes: int) -> DataFrame:
-    """The lines of each bucket in which an indexed line meets another, and into how many `parts` they must go."""
+def _meetings(keyed: DataFrame) -> DataFrame:
+    """The `line_id`s of each `bucket` in which an `indexed` line meets another line."""
 
-    def entries(probing: bool) -> DataFrame:
-        return seekers.mapInArrow(partial(_entries, max_edits=max_edits, probing=probing), _ENTRIES)
+    def entries(kind: str) -> DataFrame:
+        return keyed.selectExpr(f"explode(keys.{kind}) AS bucket", "line_id", f"{kind == 'segments'} AS indexed")
 
-    index = store(entries(False).groupBy("bucket").agg(F.expr("if(count(*) = 1, min(line_id), null) AS sole")), "index")
+    sole = F.expr("if(count(*) = 1, min(line_id), null) AS sole")
+    index = store(entries("segments").groupBy("bucket").agg(sole), "segment-index")
     # A line alone in a bucket matters only once it is probed, so the probe brings it along.
     met = (
-        entries(True)
+        entries("segments")
+        .union(entries("probes"))
         .join(index, "bucket")
         .where("sole IS NULL OR sole != line_id")
         .selectExpr("bucket", "inline(array(struct(line_id, indexed), struct(sole AS line_id, true AS indexed)))")
@@ -80,7 +94,12 @@ def _candidates(seekers: DataFrame, lines: DataFrame, max_edits: int, bucket_byt
         .groupBy("bucket", "line_id")
         .agg(F.max("indexed").alias("indexed"))
     )
-    members = store(store(met, "line-candidates").join(lines, "line_id"), "candidate-lines")
+    return store(met, "line-candidates")
+
+
+def _with_parts(members: DataFrame, bucket_bytes: int) -> DataFrame:
+    """Add into how many `parts` each member's bucket must go and, if several, the `size` of its index."""
+    members = store(members, "candidate-lines")
     sizes = members.groupBy("bucket").agg(
         F.count_if("indexed").alias("size"),
         F.expr(f"least(count(*), ceil(sum(octet_length(line)) / {bucket_bytes})) AS parts"),
@@ -106,38 +125,35 @@ def _template_cuts(crowded: DataFrame, max_edits: int) -> DataFrame:
     return store(sample.groupBy("bucket").agg(cuts(F.collect_list("line")).alias("cuts")), "template-cuts")
 
 
-def _entries(batches: Iterable[pa.RecordBatch], max_edits: int, probing: bool) -> Iterator[pa.RecordBatch]:
-    """The buckets of each line's segments and, if `probing`, of its substrings; by its `cuts`, or else even ones."""
-    hasher = SpanHasher()
-    for block in text_blocks(batches, "line"):
-        lines = characters_of(block["line"])
-        if "cuts" in block.column_names:
-            rows, indexes = np.arange(len(block)), block["bucket"].to_numpy()
-            cuts = lists_of(block["cuts"], np.int64).values.reshape(len(block), -1)
-        else:
-            rows = np.repeat(np.arange(len(block)), max_edits + 1)
-            indexes = (lines.sizes[:, None] - np.arange(max_edits + 1)).ravel()
-            cuts = indexes[:, None] * np.arange(max_edits + 2) // (max_edits + 1)
-
-        # The segment that stays intact has no more edits before it than there are segments, nor after it.
-        segment, shift = np.mgrid[: max_edits + 1, -max_edits : max_edits + 1].reshape(2, -1)
-        surplus = (lines.sizes[rows] - cuts[:, -1])[:, None]
-        starts, ends = cuts[:, segment] + shift, cuts[:, segment + 1] + shift
-        possible = (abs(shift) <= segment) & (abs(surplus - shift) <= max_edits - segment)
-        inside = (starts >= 0) & (starts <= ends) & (ends <= lines.sizes[rows, None])
-        indexed = (surplus == 0) & (shift == 0)
-        target, choice = np.nonzero(possible & inside if probing else indexed)
-
-        origins = lines.offsets[rows[target]]
-        hashes = hasher.spans(lines.values, origins + starts[target, choice], origins + ends[target, choice])
-        buckets = mix(hashes + mix((indexes[target] * (max_edits + 1) + segment[choice]).view(np.uint64)))
-        yield pa.record_batch(
-            {
-                "bucket": buckets.view(np.int64),
-                "line_id": block["line_id"].take(rows[target]),
-                "indexed": indexed[target, choice],
-            }
-        )
+def _even_keys(hasher: SpanHasher, max_edits: int, texts: pa.Array) -> pa.Array:
+    """The keys of each line in the indexes of its own length and the shorter ones, which cut lines evenly."""
+    lines = characters_of(texts)
+    lengths = lines.sizes[:, None] - np.arange(max_edits + 1)
+    return _keys(hasher, lines, lengths, lengths[:, :, None] * np.arange(max_edits + 2) // (max_edits + 1))
+
+
+def _recut_keys(hasher: SpanHasher, texts: pa.Array, buckets: pa.Array, cuts: pa.Array) -> pa.Array:
+    """The keys of each line in the one index that replaces its crowded bucket."""
+    bounds = lists_of(cuts, np.int64).values.reshape(len(texts), 1, -1)
+    return _keys(hasher, characters_of(texts), buckets.to_numpy()[:, None], bounds)
+
+
+def _keys(hasher: SpanHasher, lines: Ragged, indexes: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The keys of lines, given by line the numbers of some `indexes` and the `cuts` of the strings in each of them."""
+    max_edits, sizes = cuts.shape[2] - 2, lines.sizes[:, None, None]
+    segment, shift = np.mgrid[: max_edits + 1, -max_edits : max_edits + 1].reshape(2, -1)
+    surplus, starts, ends = sizes - cuts[:, :, -1:], cuts[:, :, segment] + shift, cuts[:, :, segment + 1] + shift
+    # Some segment stays intact that has no more edits before it than there are segments, nor after it.
+    possible = (abs(shift) <= segment) & (abs(surplus - shift) <= max_edits - segment)
+    inside = (starts >= 0) & (starts <= ends) & (ends <= sizes)
+    row, index, choice = chosen = np.nonzero(possible & inside)
+
+    hashes = hasher.spans(lines.values, lines.offsets[row] + starts[chosen], lines.offsets[row] + ends[chosen])
+    buckets = mix(hashes + mix((indexes[row, index] * (max_edits + 1) + segment[choice]).view(np.uint64)))
+    own = ((surplus == 0) & (shift == 0))[chosen]
+    rows = np.arange(len(lines.offsets))
+    kinds = [list_array(buckets[kind].view(np.int64), np.searchsorted(row[kind], rows)) for kind in (own, ~own)]
+    return pa.StructArray.from_arrays(kinds, ["segments", "probes"])
 
 
 def _verify_tiles(batches: Iterable[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from busbar.llm.components import connected_components
 from busbar.llm.documents import digest, document_text, with_lookup
-from busbar.llm.edit_join import BUCKET_BYTES, edit_links
+from busbar.llm.edit_join import BUCKET_BYTES, bucket_keys, edit_links
 from busbar.llm.scratch import store
 from busbar.llm.spans import or_empty
 
@@ -37,12 +37,13 @@ def remove_repeated_lines(
     )
     # The ids are arbitrary, but fixed once they are stored.
     distinct = store(
-        lines.groupBy("digest")
-        .agg(F.first("line").alias("line"), F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("first"))
+        lines.withColumn("keys", bucket_keys(F.col("line"), max_edits))
+        .groupBy("digest")
+        .agg(F.first("keys").alias("keys"), F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("first"))
         .withColumn("line_id", F.monotonically_increasing_id()),
         "distinct-lines",
     )
-    roots = connected_components(edit_links(distinct, max_edits, bucket_bytes))
+    roots = connected_components(edit_links(distinct, lines, max_edits, bucket_bytes))
     removal = F.expr(f"struct(number, nullif(kept.rank, {2**63 - 1}) AS source_id, kept.number AS source_number)")
     removed = (
         lines.join(_kept_places(distinct, roots), "digest")

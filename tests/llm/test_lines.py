@@ -11,7 +11,8 @@ import pytest
 from busbar.llm import lines, queries
 from busbar.llm.arrays import characters_of
 from busbar.llm.edit_distance import within_distance
-from busbar.llm.edit_join import edit_links
+from busbar.llm.edit_join import bucket_keys, edit_links
+from busbar.runtime import store
 from tests.llm.corpus import classes, frame, odd_documents, prose, results, table
 
 
@@ -69,8 +70,9 @@ def test_the_join_connects_what_all_pairs_connect_however_buckets_are_split(spar
     variants = {mutated(rng, prose(n % 12, 1 + n % 12), rng.randint(0, 2 * edits + 1)) for n in range(400)}
     templated = {f"Posted by member {rng.randrange(10**6)} in the forum" for _ in range(200)}
     strings = sorted((variants | templated | {"a", "b", "ab", "xyzw"}) - {""})
-    rows = frame(spark, list(enumerate(strings))).selectExpr("doc_id AS line_id", "text AS line")
-    links = {frozenset(link) for link in edit_links(rows, edits, bucket_bytes).collect()}
+    rows = frame(spark, list(enumerate(strings))).selectExpr("doc_id AS line_id", "text AS line", "md5(text) AS digest")
+    keyed = store(rows.withColumn("keys", bucket_keys(rows.line, edits)), "keys")
+    links = {frozenset(link) for link in edit_links(keyed, rows, edits, bucket_bytes).collect()}
     wanted = classes(range(len(strings)), lambda a, b: is_within(strings[a], strings[b], edits))
     assert classes(range(len(strings)), lambda a, b: {a, b} in links) == wanted
 
