@@ -120,6 +120,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def mix_one(value: int) -> int:
+    """`mix` of the lowest 64 bits of one number."""
+    value %= 2**64
+    value = (value ^ (value >> 30)) * MIXERS[0] % 2**64
+    value = (value ^ (value >> 27)) * MIXERS[1] % 2**64
+    return value ^ (value >> 31)
+
+
 class SpanHasher:
     """64-bit polynomial hashes of any spans of an array, each in constant time after one pass."""
 

@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from busbar.llm.arrays import byte_lengths, offsets_of, portions, run_offsets
@@ -14,6 +15,21 @@ BLOCK_BYTES = 2**18
 ROW_BYTES = 256
 
 
+class _WithCode:
+    """Unpickles as the value that it wraps, whose classes travel along as those in a task's closure do."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to the executors, which need no installed copy of this package."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks of about `BLOCK_BYTES` of the non-null text columns. No text is divided."""
     for batch in batches:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from busbar.llm.arrays import IN_WORD, LOWER_CASE, Ragged, Words, bytes_of, find_words, offsets_of
-from busbar.llm.batches import map_texts
+from busbar.llm.batches import broadcast, map_texts
 from busbar.llm.documents import document_text, with_fields
 from busbar.llm.scratch import store
 from busbar.llm.spans import SPANS, span_array, without_spans
@@ -58,7 +58,7 @@ def find_contamination(
     marked, earlier = documents, []
     for shard in range(shards):
         own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
-        automaton = documents.sparkSession.sparkContext.broadcast(SuffixAutomaton(own_items, window_words))
+        automaton = broadcast(documents.sparkSession, SuffixAutomaton(own_items, window_words))
         hits = map_texts(partial(_scan_block, automaton), result_type, document_text(), *earlier)
         marked, earlier = with_fields(marked, hits, list(_HITS)), [F.struct("longest_match", "item_ids", "word_spans")]
         if shard < shards - 1:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from busbar.llm.arrays import IN_WORD, SpanHasher, bytes_of, find_words, mix, row_numbers
-from busbar.llm.batches import map_texts, text_blocks
+from busbar.llm.batches import broadcast, map_texts, text_blocks
 from busbar.llm.documents import document_text
 from busbar.llm.samples import SampleSize, TermCounts, choose, collect_terms, labelled_texts, text_index
 
@@ -97,7 +97,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
 
     A text that resembles no labelled one, such as a null or blank text, gets the mean label.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(documents.sparkSession, model)
     score = map_texts(lambda texts: pa.array(shared.value.scores(texts)), "double", document_text())
     return documents.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

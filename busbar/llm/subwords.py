@@ -27,11 +27,12 @@ from busbar.llm.arrays import (
     characters_of,
     list_array,
     mix,
+    mix_one,
     offsets_of,
     portions,
     ranges,
 )
-from busbar.llm.batches import map_texts
+from busbar.llm.batches import broadcast, map_texts
 from busbar.llm.documents import document_text, with_fields
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -62,6 +63,11 @@ class Vocabulary:
         """Where each pair of pieces is listed in `pairs`, or -1."""
         return self.pairs.get_indexer(left.astype(np.int64) * len(self.surfaces) + right)
 
+    def merge(self, left: int, right: int) -> int:
+        """The piece that two pieces merge into, or -1."""
+        pair = left * len(self.surfaces) + right
+        return self.merged.item(self.pairs.get_loc(pair)) if pair in self.pairs else _NO_PIECE
+
 
 def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     """Read a BPE model that has byte fallback and leaves text as it is; by default `MODEL_FILE` in `TOKENIZER_DIR`."""
@@ -108,7 +114,7 @@ def encode(
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout is a probability.")
-    vocabulary = documents.sparkSession.sparkContext.broadcast(load_vocabulary(model_path))
+    vocabulary = broadcast(documents.sparkSession, load_vocabulary(model_path))
     key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
     encoded = map_texts(
         partial(_encode_block, vocabulary, dropout), "token_ids array<int>, round_trip boolean", document_text(), key
@@ -122,7 +128,7 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     A null list is empty. Null, unknown, control and out-of-range ids stand for no text, and byte pieces that are not
     valid UTF-8 become replacement characters.
     """
-    vocabulary = rows.sparkSession.sparkContext.broadcast(load_vocabulary(model_path))
+    vocabulary = broadcast(rows.sparkSession, load_vocabulary(model_path))
 
     @F.arrow_udf("binary")
     def decoded(token_ids: pa.Array) -> pa.Array:
@@ -199,7 +205,8 @@ class _Agenda:
         """Work off the agenda of each unit between two of the offsets."""
         sizes, bounds = np.diff(units), np.column_stack([units[:-1], units[1:]])
         self._process_by_scanning(bounds[(sizes > 1) & (sizes <= LOCKSTEP_SYMBOLS)])
-        self._process_with_heaps(bounds[sizes > LOCKSTEP_SYMBOLS])
+        for start, end in bounds[sizes > LOCKSTEP_SYMBOLS].tolist():
+            self._process_with_heap(start, end)
 
     def _process_by_scanning(self, bounds: np.ndarray) -> None:
         while len(bounds):
@@ -208,21 +215,6 @@ class _Agenda:
             bounds = bounds.take(busy, axis=0)
             self._step(best[busy], bounds)
 
-    def _process_with_heaps(self, bounds: np.ndarray) -> None:
-        """For long units, which would take quadratic time to scan. Outdated heap entries are passed over."""
-        heaps = {(start, end): sorted(self._entries[start:end].tolist()) for start, end in bounds.tolist()}
-        while heaps := {unit: heap for unit, heap in heaps.items() if self._has_pending(heap)}:
-            best = np.array([heapq.heappop(heap) for heap in heaps.values()])
-            self._step(best, np.array(list(heaps)))
-            for ((start, _), heap), at in zip(heaps.items(), (best & 0xFFFFFFFF).tolist()):
-                heapq.heappush(heap, self._entries.item(at))
-                heapq.heappush(heap, self._entries.item(max(self._preceding.item(at), start)))
-
-    def _has_pending(self, heap: list[int]) -> bool:
-        while heap and heap[0] != self._entries.item(heap[0] & 0xFFFFFFFF):
-            heapq.heappop(heap)
-        return bool(heap) and heap[0] < _IDLE
-
     def _step(self, best: np.ndarray, bounds: np.ndarray) -> None:
         """Take each unit's best entry off the agenda, and merge unless its hash says to skip."""
         at = best & 0xFFFFFFFF
@@ -239,3 +231,22 @@ class _Agenda:
         slots = self._vocabulary.slots(self._pieces[lefts], self._pieces[self._following[lefts]])
         self._candidates[lefts] = candidates = self._vocabulary.merged[slots]
         self._entries[lefts] = self._vocabulary.priorities.take(candidates) | lefts
+
+    def _process_with_heap(self, start: int, end: int) -> None:
+        """The same steps one by one, for a unit so long that scanning it again and again would take quadratic time."""
+        arrays = (self._pieces, self._following, self._preceding, self._candidates, self._entries, self._places)
+        pieces, following, preceding, candidates, entries, places = map(memoryview, arrays)
+        heap = sorted(entries[start:end])
+        while heap and heap[0] < _IDLE:
+            entry = heapq.heappop(heap)
+            at = entry & 0xFFFFFFFF
+            if entry != entries[at] or mix_one(places[at] + candidates[at]) >> 32 < self._skip_below:
+                continue
+            right = following[at]
+            after = following[right]
+            pieces[at], pieces[right], entries[at], entries[right] = candidates[at], _NO_PIECE, _IDLE, _IDLE
+            following[at], preceding[after] = after, at
+            for left in [preceding[at]] * (at > start) + [at] * (after < end):
+                candidates[left] = self._vocabulary.merge(pieces[left], pieces[following[left]])
+                entries[left] = self._vocabulary.priorities.item(candidates[left]) | left
+                heapq.heappush(heap, entries[left])

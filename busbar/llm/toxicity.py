@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from busbar.llm.arrays import SpanHasher, bytes_of, row_numbers
-from busbar.llm.batches import map_texts
+from busbar.llm.batches import broadcast, map_texts
 from busbar.llm.documents import document_text
 from busbar.llm.samples import SampleSize, TermCounts, choose, collect_terms, labelled_texts, text_index
 from busbar.llm.scratch import store
@@ -81,7 +81,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
     Null and empty texts get the lowest score that the model gives.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(documents.sparkSession, model)
     score = map_texts(lambda texts: pa.array(shared.value.scores(texts)), "double", document_text())
     return documents.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
