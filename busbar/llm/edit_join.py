@@ -34,7 +34,9 @@ from busbar.llm.components import LINKS, spanning_links
 from busbar.llm.edit_distance import MAX_BAND_EDITS, within_distance
 from busbar.llm.scratch import store
 
-BUCKET_BYTES = 2**19
+BUCKET_BYTES = 2**22
+# What a line counts for besides its text, so that a bucket's bytes also bound its number of pairs.
+LINE_BYTES = 2**10
 BYTES_AT_ONCE = 2**21
 PAIRS_AT_ONCE = 2**18
 TEMPLATE_SAMPLE = 64
@@ -102,7 +104,7 @@ def _with_parts(members: DataFrame, bucket_bytes: int) -> DataFrame:
     members = store(members, "candidate-lines")
     sizes = members.groupBy("bucket").agg(
         F.count_if("indexed").alias("size"),
-        F.expr(f"least(count(*), ceil(sum(octet_length(line)) / {bucket_bytes})) AS parts"),
+        F.expr(f"least(count(*), ceil(sum(octet_length(line) + {LINE_BYTES}) / {bucket_bytes})) AS parts"),
     )
     return members.join(store(sizes.where("parts > 1"), "crowded-buckets"), "bucket", "left").fillna(1, ["parts"])
 

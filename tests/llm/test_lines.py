@@ -64,7 +64,7 @@ def test_the_banded_distance_agrees_with_the_recursion(edits):
     assert 0.1 < found.mean() < 0.9
 
 
-@pytest.mark.parametrize("edits, bucket_bytes", [(1, 10**6), (3, 10**6), (2, 300)])
+@pytest.mark.parametrize("edits, bucket_bytes", [(1, 10**6), (3, 10**6), (2, 8_000)])
 def test_the_join_connects_what_all_pairs_connect_however_buckets_are_split(spark, edits, bucket_bytes):
     rng = random.Random(edits)
     variants = {mutated(rng, prose(n % 12, 1 + n % 12), rng.randint(0, 2 * edits + 1)) for n in range(400)}
