@@ -5,9 +5,9 @@ the minimum length at some position, and its *anchor* is the gram inside it with
 have equal anchors, and consecutive windows mostly share one; such a run of windows is a *segment*. Only segments
 whose anchor occurs twice are shuffled. Tasks sort their suffixes in two stages and compare the neighbours.
 
-An anchor with too many segments for one task, as in a passage that many documents share, has them treated as texts
-of their own: equal ones collapse, and the others are dealt out again by longer anchors. Hashes only choose where a
-suffix is sorted, so a collision changes no result.
+An anchor with too many segments for one task, as in a passage that many documents share, is salted over several.
+Each of them hands on one copy of every window that it has seen, and those are dealt out again by longer anchors.
+Hashes only choose where a suffix is sorted, so a collision changes no result.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -61,7 +61,7 @@ def remove_repeated_bytes(
         raise ValueError("A repeated string has at least one byte.")
     text = document_text()
     slack = 3 * min_bytes // 4
-    anchor_sizes = (min_bytes - slack, min_bytes - slack // 20, min_bytes)
+    anchor_sizes = (min_bytes - slack, min_bytes - slack // 20, min_bytes, min_bytes)
     texts = documents.select(digest(text).alias("digest"), text.cast("binary").alias("data"))
     repeated = _repeated_spans(texts, min_bytes, anchor_sizes, segments_per_anchor)
     return (
@@ -74,9 +74,6 @@ def remove_repeated_bytes(
 
 def _repeated_spans(texts: DataFrame, length: int, anchor_sizes: Sequence[int], limit: int) -> DataFrame:
     """Spans (`digest`, `start`, `end`) that cover the repeated windows of texts (`digest`, `data`)."""
-    if not anchor_sizes:
-        return _counted_windows(texts, length)
-
     runs = map_texts(partial(_anchor_runs, SpanHasher(), length, anchor_sizes[0]), _RUNS, F.col("data"))
     texts = texts.where(F.length("data") >= length)
     distinct = store(
@@ -85,55 +82,52 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_sizes: Sequence[int],
         .agg(F.count("*").alias("copies"), F.first("runs").alias("runs")),
         "anchors",
     )
-    segments = store(_shared_segments(texts, distinct.select("digest", F.inline("runs")), length, limit), "segments")
-    sorted_here = (
-        segments.where("NOT crowded")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_repeats_in_segments, length=length), "digest binary, start long, end long")
+    segments = _shared_segments(texts, distinct.select("digest", F.inline("runs")), length)
+    # By the last pass the texts are distinct single windows, and only a hash collision gives two the same anchor.
+    parts = F.ceil(F.col("segments") / limit) if anchor_sizes[1:] else F.lit(1)
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64("digest", "start"), parts))
+    found = store(
+        segments.select(group.alias("group"), (parts > 1).alias("salted"), "digest", "start", "data")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(partial(_repeats_in_segments, length=length), "digest binary, start long, end long, data binary"),
+        "sorted-segments",
     )
-    spans = sorted_here.unionByName(distinct.where("copies > 1").selectExpr("digest", "0 AS start", "size AS end"))
+    copied = distinct.where("copies > 1").selectExpr("digest", "0 AS start", "size AS end")
+    spans = found.where("data IS NULL").drop("data").unionByName(copied)
 
-    crowded = segments.where("crowded").select(
+    handed_on = found.where("data IS NOT NULL").select(
         F.col("digest").alias("parent"), F.col("start").alias("shift"), digest(F.col("data")).alias("digest"), "data"
     )
-    if crowded.isEmpty():
+    if handed_on.isEmpty():
         return spans
-    inner = _repeated_spans(crowded.select("digest", "data"), length, anchor_sizes[1:], limit)
-    return spans.unionByName(
-        crowded.join(inner, "digest").selectExpr("parent AS digest", "shift + start AS start", "shift + end AS end")
+    inner = _repeated_spans(handed_on.select("digest", "data"), length, anchor_sizes[1:], limit)
+    lifted = handed_on.join(store(merge_spans(inner, ["digest"]), "inner-spans"), "digest").select(
+        "parent", "shift", F.inline("spans")
     )
+    return spans.unionByName(lifted.selectExpr("parent AS digest", "shift + start AS start", "shift + end AS end"))
 
 
-def _counted_windows(texts: DataFrame, length: int) -> DataFrame:
-    """The repeats among segments whose anchor is a whole window. These have next to no variety, so counting will do."""
-    windows = texts.groupBy("digest", "data").agg(F.count("*").alias("copies")).selectExpr(
-        "*", f"explode(sequence(0, length(data) - {length})) AS start"
-    )
-    total = F.expr(f"sum(copies) OVER (PARTITION BY substring(data, start + 1, {length}))")
-    return windows.withColumn("total", total).where("total > 1").selectExpr("digest", "start", f"start + {length} end")
-
-
-def _shared_segments(texts: DataFrame, runs: DataFrame, length: int, limit: int) -> DataFrame:
-    """The bytes of the runs whose anchor occurs twice, and whether that anchor is `crowded`."""
+def _shared_segments(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The bytes of the runs whose anchor occurs twice, and how many `segments` that anchor has."""
     shared = store(
         runs.groupBy("anchor")
-        .agg(F.sum("occurrences").alias("total"), (F.count("*") > limit).alias("crowded"))
+        .agg(F.sum("occurrences").alias("total"), F.count("*").alias("segments"))
         .where("total > 1"),
         "shared-anchors",
     )
     wanted = (
         runs.join(shared, "anchor")
         .groupBy("digest")
-        .agg(F.collect_list(F.struct("anchor", "crowded", "start", "windows")).alias("runs"))
+        .agg(F.collect_list(F.struct("anchor", "segments", "start", "windows")).alias("runs"))
     )
-    segment = f"struct(run.anchor, run.crowded, run.start, substring(whole, run.start + 1, run.windows + {length - 1}))"
+    cut = f"struct(run.anchor, run.segments, run.start, substring(whole, run.start + 1, run.windows + {length - 1}))"
     # As the variable of a lambda, the text is read once and not once per run.
-    segments = F.expr(f"transform(array(data), whole -> transform(runs, run -> {segment}))[0]")
+    segments = F.expr(f"transform(array(data), whole -> transform(runs, run -> {cut}))[0]")
     return (
         texts.dropDuplicates(["digest"])
         .join(wanted, "digest")
-        .select("digest", F.inline(segments).alias("anchor", "crowded", "start", "data"))
+        .select("digest", F.inline(segments).alias("anchor", "segments", "start", "data"))
     )
 
 
@@ -182,25 +176,38 @@ def _anchor_changes(
 
 
 def _repeats_in_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The spans of repeated windows, and with their `data` those that hold each distinct window of a salted anchor."""
+
     def window_counts(segments: pa.RecordBatch) -> np.ndarray:
         return byte_lengths(segments["data"]) - length + 1
 
-    for block, _ in group_blocks(batches, ["anchor"], SUFFIXES_AT_ONCE, window_counts):
+    for block, _ in group_blocks(batches, ["group"], SUFFIXES_AT_ONCE, window_counts):
         plain = bytes_of(block["data"])
         separated = np.insert(plain.values, np.repeat(plain.offsets[1:], 2), np.tile(_SEPARATOR, len(block)))
         segments = Ragged(np.pad(separated, (0, length)), offsets_of(plain.sizes + 2))
         order = sort_suffixes(segments.values, segments.offsets[:-1], window_counts(block), length)
-        equal = np.flatnonzero(common_prefixes(segments.values, order, length) == length)
-
-        is_repeated = np.zeros(len(separated), bool)
-        is_repeated[order[equal]] = is_repeated[order[equal + 1]] = True
-        repeated = np.flatnonzero(is_repeated)
-        runs = run_offsets(repeated - np.arange(len(repeated)))
-        first, last = repeated[runs[:-1]], repeated[runs[1:] - 1]
-        rows = segments.rows_at(first)
-        shift = block["start"].to_numpy()[rows] - segments.offsets[rows]
-        bounds = {"start": first + shift, "end": last + shift + length}
-        yield pa.record_batch({"digest": block["digest"].take(rows)} | bounds)
+        different = np.flatnonzero(common_prefixes(segments.values, order, length) < length)
+        classes = np.concatenate([[0], different + 1, [len(order)]])
+        yield _window_runs(block, segments, order[np.repeat(np.diff(classes) > 1, np.diff(classes))], length, False)
+
+        salted = block["salted"].to_numpy(zero_copy_only=False)
+        if salted.any():
+            firsts = np.minimum.reduceat(order, classes[:-1])
+            yield _window_runs(block, segments, firsts[salted[segments.rows_at(firsts)]], length, True)
+
+
+def _window_runs(
+    block: pa.RecordBatch, segments: Ragged, windows: np.ndarray, length: int, with_data: bool
+) -> pa.RecordBatch:
+    """Consecutive windows among the segments of a block, as spans of the texts that they were cut from."""
+    windows = np.sort(windows)
+    runs = run_offsets(windows - np.arange(len(windows)))
+    starts, ends = windows[runs[:-1]], windows[runs[1:] - 1] + length
+    rows = segments.rows_at(starts)
+    shift = block["start"].to_numpy()[rows] - segments.offsets[rows]
+    data = [segments.values[start:end].tobytes() if with_data else None for start, end in zip(starts, ends)]
+    spans = {"digest": block["digest"].take(rows), "start": starts + shift, "end": ends + shift}
+    return pa.record_batch(spans | {"data": pa.array(data, pa.binary())})
 
 
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, depth: int) -> np.ndarray:
