@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -44,6 +45,11 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _argument(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    return name, json.loads(value)
+
+
 OPTIONS = {
     "--inputs": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "--landing": {"help": "read the responses from this folder of text files instead of from --inputs"},
@@ -61,6 +67,7 @@ OPTIONS = {
     "--as-of": {"type": _utc_time, "required": True, "help": "end of the window, such as 2024-03-01T09:40"},
     "--days-back": {"type": int, "default": extracts.Lookback.days_back, "help": "length of the window"},
     "--days-forward": {"type": int, "default": extracts.Lookback.days_forward, "help": "days of weather forecast"},
+    "--set": {"type": _argument, "action": "append", "default": [], "help": "a query's argument, such as shorten=1"},
     "statement": {"help": "a SELECT over views such as bronze_load, silver_demand and gold_features"},
     "name": {"choices": sorted(catalog.all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -232,7 +239,8 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run a ready-made query on the input tables, and store it under queries/."""
-    return warehouse.save(f"queries/{args.name}", catalog.all_queries()[args.name](warehouse.spark, args.inputs))
+    query = catalog.all_queries()[args.name]
+    return warehouse.save(f"queries/{args.name}", query(warehouse.spark, args.inputs, **dict(args.set)))
 
 
 _FEED_OPTIONS = ("--inputs", "--import-history", "--no-european-load", "--series")
@@ -263,7 +271,7 @@ JOBS: dict[str, tuple[Callable[[Warehouse, Namespace], DataFrame], Sequence[str]
     "extract": (_extract, ("--as-of", "--days-back", "--days-forward")),
     "export-load": (_export_load, ()),
     "sql": (_sql, ("statement",)),
-    "query": (_query, ("name", "--inputs")),
+    "query": (_query, ("name", "--inputs", "--set")),
 }
 
 

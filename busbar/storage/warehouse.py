@@ -63,8 +63,10 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the session's shared folder. It serves one job, so it gets few, large files."""
-        return cls(spark, scratch_folder(spark, "warehouse"), grain="month", buckets=1)
+        """A new warehouse in the shared folder. It serves one job, in few files, and goes when the application ends."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), grain="month", buckets=1)
+        warehouse._files.remove_at_exit(warehouse.root)
+        return warehouse
 
     def _has_layer(self, layer: str) -> bool:
         return self._files.exists(f"{self.root}/{layer}")

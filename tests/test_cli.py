@@ -35,6 +35,11 @@ def test_every_job_runs_and_returns_rows(spark, small_data, tmp_path):
     assert run(spark, tmp_path, f"stream-bronze --inputs {small_data}").isEmpty()
 
 
+def test_a_query_takes_its_own_arguments(spark, awkward_data, tmp_path):
+    records = run(spark, tmp_path, f"""query requested_demand_records --inputs {awkward_data} --set 'regions=["NY"]'""")
+    assert records.isEmpty()
+
+
 def test_a_job_whose_input_is_missing_says_what_to_run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     with pytest.raises(SystemExit, match="run the silver job first"):
