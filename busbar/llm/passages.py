@@ -6,6 +6,9 @@ contain its token share that token as their min-hash (Peng, Wang and Deng, "Near
 for large language model memorization evaluation"). An interval join across the hash functions of a band gives
 *stretches*, the runs of passages that agree on all the band's min-hashes. Spark groups stretches by that signature,
 and each is verified against the earliest document that has it, so a group of any size costs one check per member.
+
+A passage that fails this check may still match a later member, which must then share something with it that the
+earliest one lacks. So the members are grouped once more, by the tokens and passages in which they differ from it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,9 +17,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from busbar.llm.arrays import (
     GOLDEN_RATIO,
@@ -42,8 +47,12 @@ PASSAGES_AT_ONCE = 2**14
 PASSAGES_PER_CANDIDATE = 256
 
 _STRETCHES = "array<struct<signature: long, first: int, count: int, centre: int>>"
+_SIDES = ("excerpt", "source_excerpt")
 _SOURCE_RUN = ("source_id", "source_first", "source_stop")
-_VERDICTS = "doc_id long, source_id long, first long, source_first long, count long, similarity double, content long"
+# An outcome is either a run of matching passages or a stretch for the next pass, and null in the other's columns.
+_MATCH = {"source_id": pa.int64(), "source_first": pa.int64(), "similarity": pa.float64(), "digest": pa.binary()}
+_DIFFERENCE = {"signature": pa.int64(), "centre": pa.int64(), "unmatched": pa.bool_()}
+_OUTCOMES = pa.schema({"doc_id": pa.int64(), "first": pa.int64(), "count": pa.int64()} | _MATCH | _DIFFERENCE)
 
 
 @dataclass(frozen=True)
@@ -75,8 +84,7 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
 
     The columns are `doc_id`, `start`, `end` (exclusive), `source_id`, `source_start`, the lowest `similarity` in the
     run, and the `digest` of the document's text. Runs may overlap. Words are runs of letters, digits and non-ASCII
-    characters, with A-Z lower-cased. Every match is verified. Passages that fail against the earliest holder of their
-    signature are still matched with each other if they are equal, so a looser earlier variant hides no exact repeat.
+    characters, with A-Z lower-cased. Every match is verified, and every exact repeat is found.
 
     Null and short texts have no passages, and rows without an id take no part. Repeated rows are one document. Of
     different texts under one id, only the one with the smallest digest is examined.
@@ -84,25 +92,16 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
     texts = documents.select(F.col("doc_id").cast("long"), document_text().alias("text")).where("doc_id IS NOT NULL")
     stretches = map_texts(partial(_stretches, SpanHasher(), rule), _STRETCHES, F.col("text"))
     index = store(texts.select("doc_id", stretches.alias("all")).select("doc_id", F.inline("all")), "stretches")
-    candidates = store(_candidates(index), "passage-candidates")
-    excerpts = store(_excerpts(texts, candidates, rule), "excerpts")
-    sources = excerpts.where("shift IS NULL").selectExpr(*_SOURCE_RUN, "excerpt AS source_excerpt")
-    pairs = excerpts.where("shift IS NOT NULL").drop("digest").join(sources, list(_SOURCE_RUN))
-    verdicts = store(pairs.mapInArrow(partial(_verify, rule), _VERDICTS), "verdicts")
-    return (
-        verdicts.where("content IS NULL")
-        .drop("content")
-        .unionByName(_equal_among_the_rest(verdicts.where("content IS NOT NULL")))
-        .join(excerpts.select("doc_id", "digest").distinct(), "doc_id")
-        .selectExpr(
-            "doc_id",
-            "first AS start",
-            f"first + count + {rule.min_words - 1} AS end",
-            "source_id",
-            "source_first AS source_start",
-            "similarity",
-            "digest",
-        )
+    by_min_hashes = _outcomes(texts, index.withColumn("unmatched", F.lit(True)), rule, with_differences=True)
+    by_differences = _outcomes(texts, by_min_hashes.where("signature IS NOT NULL").drop(*_MATCH), rule)
+    return by_min_hashes.unionByName(by_differences).where("source_id < doc_id").selectExpr(
+        "doc_id",
+        "first AS start",
+        f"first + count + {rule.min_words - 1} AS end",
+        "source_id",
+        "source_first AS source_start",
+        "similarity",
+        "digest",
     )
 
 
@@ -133,11 +132,19 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     )
 
 
+def _outcomes(texts: DataFrame, index: DataFrame, rule: PassageRule, with_differences: bool = False) -> DataFrame:
+    """Verify the `unmatched` stretches of an index against the earliest holders of their signatures."""
+    excerpts = store(_excerpts(texts, store(_candidates(index), "passage-candidates"), rule), "excerpts")
+    sources = excerpts.where("shift IS NULL").selectExpr(*_SOURCE_RUN, "excerpt AS source_excerpt")
+    pairs = excerpts.where("shift IS NOT NULL").join(sources, list(_SOURCE_RUN))
+    return store(pairs.mapInArrow(partial(_verify, rule, with_differences), from_arrow_schema(_OUTCOMES)), "outcomes")
+
+
 def _candidates(index: DataFrame) -> DataFrame:
-    """Runs of passages to compare with an earlier document at the `shift` that aligns their shared min-hash."""
+    """Runs of passages to compare with the first stretch of their signature, at the `shift` of their centres."""
     shared = store(
         index.groupBy("signature")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
+        .agg(F.expr("min(doc_id) AS source_id"), F.expr("max(if(unmatched, doc_id, null)) AS latest"))
         .where("source_id < latest")
         .drop("latest"),
         "shared-signatures",
@@ -150,8 +157,9 @@ def _candidates(index: DataFrame) -> DataFrame:
         "source-stretches",
     )
     return (
-        members.where("doc_id > source_id")
+        members.where("unmatched")
         .join(sources, "signature")
+        .where("doc_id > source_id OR first > source.first")
         .groupBy(
             "doc_id",
             "source_id",
@@ -205,24 +213,6 @@ def _quote_words(texts: pa.Array, requests: pa.Array) -> pa.Array:
     return list_array(pa.array(quotes, pa.binary()), offsets)
 
 
-def _equal_among_the_rest(passages: DataFrame) -> DataFrame:
-    """Match the passages that differ from their source with the earliest of them that has the same `content`."""
-    earliest = store(
-        passages.groupBy("content")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
-        .where("source_id < latest")
-        .drop("latest"),
-        "repeated-contents",
-    )
-    members = store(passages.select("content", "doc_id", "first").join(earliest, "content"), "equal-passages")
-    sources = members.where("doc_id = source_id").groupBy("content").agg(F.min("first").alias("source_first"))
-    return (
-        members.where("doc_id > source_id")
-        .join(store(sources, "source-passages"), "content")
-        .selectExpr("doc_id", "source_id", "first", "source_first", "1L AS count", "1D AS similarity")
-    )
-
-
 def _shingles(hasher: SpanHasher, rule: PassageRule, texts: pa.Array) -> Ragged:
     words = hasher.words(bytes_of(texts))
     counts = np.maximum(words.sizes - rule.shingle_words + 1, 0)
@@ -284,45 +274,94 @@ def _band_stretches(tokens: Ragged, rule: PassageRule, band: int) -> tuple[np.nd
     return signatures[joined[:-1]], firsts[joined[:-1]], stops[joined[1:] - 1], roots[joined[:-1]]
 
 
-def _verify(rule: PassageRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of matching passages, without `content`, and a hash of each passage that is not equal to its source."""
+def _verify(rule: PassageRule, with_differences: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = SpanHasher()
-    for block in text_blocks(batches, "excerpt", "source_excerpt"):
-        yield from _verify_block(hasher, rule, block)
-
-
-def _verify_block(hasher: SpanHasher, rule: PassageRule, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    own, source = (_shingles(hasher, rule, block[side]) for side in ("excerpt", "source_excerpt"))
-    rows = row_numbers(offsets_of(own.sizes - rule.tokens + 1))
-    doc_id, source_id, shift, own_origin, source_origin = (
-        block[name].to_numpy()[rows] for name in ("doc_id", "source_id", "shift", "first", "source_first")
-    )
-    own_at = ranges(own.offsets[:-1], own.sizes - rule.tokens + 1)
-    first = own_origin + own_at - own.offsets[rows]
-    source_first = np.clip(first + shift, source_origin, source_origin + source.sizes[rows] - rule.tokens)
-    source_at = source.offsets[rows] + source_first - source_origin
-
-    content = hasher.spans(own.values, own_at, own_at + rule.tokens)
-    differing = np.flatnonzero(content != hasher.spans(source.values, source_at, source_at + rule.tokens))
-    similarity = np.ones(len(rows))
-    for some in np.array_split(differing, len(differing) // PASSAGES_AT_ONCE + 1):
-        left = sliding_window_view(own.values, rule.tokens)[own_at[some]]
-        right = sliding_window_view(source.values, rule.tokens)[source_at[some]]
-        union = _distinct_counts(np.hstack([left, right]))
-        similarity[some] = (_distinct_counts(left) + _distinct_counts(right) - union) / union
-
-    def verdicts(at: np.ndarray, counts: np.ndarray, lowest: np.ndarray, hashes: pa.Array) -> pa.RecordBatch:
-        places = {"doc_id": doc_id, "source_id": source_id, "first": first, "source_first": source_first}
-        found = {"count": counts, "similarity": lowest, "content": hashes}
-        return pa.record_batch({name: column[at] for name, column in places.items()} | found)
-
-    matching = np.flatnonzero(similarity >= rule.similarity)
-    runs = run_offsets(rows[matching], matching - np.arange(len(matching)))
-    lowest = np.minimum.reduceat(similarity[matching], runs[:-1])
-    yield verdicts(matching[runs[:-1]], np.diff(runs), lowest, pa.nulls(len(lowest), pa.int64()))
-    # Equal passages have the same source, so hashing that in as well only makes collisions rarer.
-    rest = np.flatnonzero(similarity < rule.similarity)
-    yield verdicts(rest, np.ones_like(rest), similarity[rest], pa.array(content[rest].view(np.int64) ^ source_id[rest]))
+    for block in text_blocks(batches, *_SIDES):
+        comparison = _Comparison(hasher, rule, block)
+        yield comparison.matches()
+        if with_differences:
+            yield comparison.novel_passages()
+            yield comparison.novel_tokens()
+
+
+class _Comparison:
+    """Every passage in a block of candidates, beside the passage of its source that the candidate aligns it with."""
+
+    def __init__(self, hasher: SpanHasher, rule: PassageRule, block: pa.RecordBatch) -> None:
+        self._width, self._block = rule.tokens, block
+        self._own, self._source = own, source = [_shingles(hasher, rule, block[side]) for side in _SIDES]
+        # Per candidate, where its passages start among its own tokens.
+        counts = own.sizes - rule.tokens + 1
+        self._passages = Ragged(ranges(np.zeros_like(counts), counts), offsets_of(counts))
+        self._rows = rows = row_numbers(self._passages.offsets)
+
+        shift, own_origin, source_origin = (block[name].to_numpy()[rows] for name in ("shift", "first", "source_first"))
+        self._first = own_origin + self._passages.values
+        source_last = source_origin + source.sizes[rows] - rule.tokens
+        aligned = source.offsets[rows] + np.clip(self._first + shift, source_origin, source_last) - source_origin
+        own_at, self._contents = _passage_hashes(hasher, own, rule.tokens)
+        # An equal passage is the better partner wherever it lies in the source's excerpt.
+        others, contents = _passage_hashes(hasher, source, rule.tokens)
+        equal = _find_by_row(self._contents, rows, contents, source.rows_at(others))
+        source_at = np.where(equal < 0, aligned, others[equal])
+        self._source_first = source_origin + source_at - source.offsets[rows]
+
+        self._differing = differing = np.flatnonzero(equal < 0)
+        self._similarity = np.ones(len(rows))
+        for some in np.array_split(differing, len(differing) // PASSAGES_AT_ONCE + 1):
+            left = sliding_window_view(own.values, rule.tokens)[own_at[some]]
+            right = sliding_window_view(source.values, rule.tokens)[source_at[some]]
+            union = _distinct_counts(np.hstack([left, right]))
+            self._similarity[some] = (_distinct_counts(left) + _distinct_counts(right) - union) / union
+        self._matched = self._similarity >= rule.similarity
+
+    def matches(self) -> pa.RecordBatch:
+        """The runs of consecutive passages that reach the threshold."""
+        matching = np.flatnonzero(self._matched)
+        runs = run_offsets(self._rows[matching], matching - np.arange(len(matching)))
+        firsts = matching[runs[:-1]]
+        copied = {name: self._block[name].take(self._rows[firsts]) for name in ("source_id", "digest")}
+        lowest = np.minimum.reduceat(self._similarity[matching], runs[:-1])
+        return self._batch(firsts, np.diff(runs), source_first=self._source_first[firsts], similarity=lowest, **copied)
+
+    def novel_passages(self) -> pa.RecordBatch:
+        """For each passage that the source's excerpt lacks, a stretch under the hash of all its tokens."""
+        novel = self._differing
+        return self._regroup(self._contents[novel], novel, novel + 1, novel)
+
+    def novel_tokens(self) -> pa.RecordBatch:
+        """For each token that the source's excerpt lacks, the stretch of passages that contain it."""
+        own, source = ((side.values, row_numbers(side.offsets)) for side in (self._own, self._source))
+        novel = np.flatnonzero(_find_by_row(*own, *source) < 0)
+        rows, bounds = self._own.rows_at(novel), self._passages.offsets
+        centres = bounds[rows] + novel - self._own.offsets[rows]
+        firsts, stops = np.maximum(centres - self._width + 1, bounds[rows]), np.minimum(centres + 1, bounds[rows + 1])
+        return self._regroup(self._own.values[novel], firsts, stops, centres)
+
+    def _regroup(self, keys: np.ndarray, firsts: np.ndarray, stops: np.ndarray, centres: np.ndarray) -> pa.RecordBatch:
+        """Stretches that meet only if they were compared with the same source."""
+        signatures = mix(keys).view(np.int64) ^ self._block["source_id"].to_numpy()[self._rows[firsts]]
+        failed_before = offsets_of(~self._matched)
+        unmatched = failed_before[stops] > failed_before[firsts]
+        return self._batch(firsts, stops - firsts, signature=signatures, centre=centres - firsts, unmatched=unmatched)
+
+    def _batch(self, firsts: np.ndarray, counts: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        doc_ids = self._block["doc_id"].take(self._rows[firsts])
+        columns |= {"doc_id": doc_ids, "first": self._first[firsts], "count": counts}
+        nothing = {column.name: pa.nulls(len(firsts), column.type) for column in _OUTCOMES}
+        return pa.record_batch(nothing | columns, _OUTCOMES)
+
+
+def _passage_hashes(hasher: SpanHasher, tokens: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each passage of some excerpts starts among their tokens, and its hash."""
+    starts = ranges(tokens.offsets[:-1], tokens.sizes - width + 1)
+    return starts, hasher.spans(tokens.values, starts, starts + width)
+
+
+def _find_by_row(hashes: np.ndarray, rows: np.ndarray, among: np.ndarray, their_rows: np.ndarray) -> np.ndarray:
+    """For each hash, the first position `among` the others that has its value and its row, or -1."""
+    found = pc.index_in(hashes + rows.view(np.uint64), pa.array(among + their_rows.view(np.uint64)))
+    return found.fill_null(-1).to_numpy()
 
 
 def _distinct_counts(rows: np.ndarray) -> np.ndarray:
