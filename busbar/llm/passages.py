@@ -14,6 +14,7 @@ earliest one lacks. So the members are grouped once more, by the tokens and pass
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from busbar.llm.arrays import (
     list_array,
     mix,
     offsets_of,
+    portions,
     ranges,
     row_numbers,
     run_offsets,
@@ -43,6 +45,7 @@ from busbar.llm.documents import digest, document_text, with_fields, with_lookup
 from busbar.llm.scratch import store
 from busbar.llm.spans import SPANS, merge_spans, or_empty, span_array, without_spans
 
+HASHES_AT_ONCE = 2**19
 PASSAGES_AT_ONCE = 2**14
 PASSAGES_PER_CANDIDATE = 256
 
@@ -245,7 +248,8 @@ def compact_windows(hashes: Ragged, min_width: int) -> np.ndarray:
 def _stretches(hasher: SpanHasher, rule: PassageRule, texts: pa.Array) -> pa.Array:
     """Per text, the `count` passages from `first` that share a `signature`; `centre` is a min-hash's offset in it."""
     tokens = _shingles(hasher, rule, texts)
-    bands = [_band_stretches(tokens, rule, band) for band in range(rule.bands)]
+    intervals = _min_hash_intervals(tokens, rule)
+    bands = [_band_stretches(tokens, list(islice(intervals, rule.band_hashes))) for _ in range(rule.bands)]
     signature, first, stop, root = map(np.concatenate, zip(*bands))
     places = {"first": first - tokens.offsets[tokens.rows_at(first)], "count": stop - first, "centre": root - first}
     fields = {"signature": signature.view(np.int64)} | {name: place.astype(np.int32) for name, place in places.items()}
@@ -254,17 +258,26 @@ def _stretches(hasher: SpanHasher, rule: PassageRule, texts: pa.Array) -> pa.Arr
     return list_array(stretches, np.searchsorted(first[order], tokens.offsets))
 
 
-def _band_stretches(tokens: Ragged, rule: PassageRule, band: int) -> tuple[np.ndarray, ...]:
-    """Intersect the intervals of passage starts that the compact windows of a band's hash functions cover."""
-    intervals = []
-    for seed in mix(np.arange(rule.band_hashes, dtype=np.uint64) + np.uint64(band * rule.band_hashes + 1)):
-        hashes = mix(tokens.values ^ seed)
-        left, root, right = compact_windows(Ragged(hashes, tokens.offsets), rule.tokens)
-        first, last = np.maximum(left, root - rule.tokens + 1), np.minimum(root, right - rule.tokens)
-        intervals.append((first, last + 1, root, hashes[root]))
+def _min_hash_intervals(tokens: Ragged, rule: PassageRule) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per hash function, each compact window as the (first, stop) of its passages, its root and their min-hash.
 
+    The trees of several functions grow as one forest, since a level of a few short texts is too little work for NumPy.
+    """
+    size = len(tokens.values)
+    seeds = mix(np.arange(1, rule.bands * rule.band_hashes + 1, dtype=np.uint64))
+    for low, high in portions(np.full(len(seeds), size), HASHES_AT_ONCE):
+        hashes = np.concatenate([mix(tokens.values ^ seed) for seed in seeds[low:high]])
+        left, root, right = compact_windows(Ragged(hashes, offsets_of(np.tile(tokens.sizes, high - low))), rule.tokens)
+        first, stop = np.maximum(left, root - rule.tokens + 1), np.minimum(root, right - rule.tokens) + 1
+        for origin in size * np.arange(high - low):
+            own = slice(*np.searchsorted(root, [origin, origin + size]))
+            yield first[own] - origin, stop[own] - origin, root[own] - origin, hashes[root[own]]
+
+
+def _band_stretches(tokens: Ragged, intervals: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Intersect the intervals of passage starts that the compact windows of a band's hash functions cover."""
     # Each function's intervals tile the passages, so a sweep over all their starts is their interval join.
-    firsts = np.unique(np.concatenate([first for first, *_ in intervals]))
+    firsts = np.sort(np.concatenate([first for first, *_ in intervals]))
     signatures, stops = np.zeros(len(firsts), np.uint64), np.full(len(firsts), len(tokens.values))
     for first, stop, root, min_hash in intervals:
         covering = np.searchsorted(first, firsts, "right") - 1
