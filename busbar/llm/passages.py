@@ -320,8 +320,11 @@ class _Comparison:
         self._source_first = source_origin + source_at - source.offsets[rows]
 
         self._differing = differing = np.flatnonzero(equal < 0)
-        self._similarity = np.ones(len(rows))
-        for some in np.array_split(differing, len(differing) // PASSAGES_AT_ONCE + 1):
+        own_tokens, source_tokens = ((side.values, row_numbers(side.offsets)) for side in (own, source))
+        self._novel = np.flatnonzero(_find_by_row(*own_tokens, *source_tokens) < 0)
+        self._similarity = similarity_ceilings(own, self._novel, own_at, rule.tokens)
+        hopeful = differing[self._similarity[differing] >= rule.similarity]
+        for some in np.array_split(hopeful, len(hopeful) // PASSAGES_AT_ONCE + 1):
             left = sliding_window_view(own.values, rule.tokens)[own_at[some]]
             right = sliding_window_view(source.values, rule.tokens)[source_at[some]]
             union = _distinct_counts(np.hstack([left, right]))
@@ -344,9 +347,8 @@ class _Comparison:
 
     def novel_tokens(self) -> pa.RecordBatch:
         """For each token that the source's excerpt lacks, the stretch of passages that contain it."""
-        own, source = ((side.values, row_numbers(side.offsets)) for side in (self._own, self._source))
-        novel = np.flatnonzero(_find_by_row(*own, *source) < 0)
-        rows, bounds = self._own.rows_at(novel), self._passages.offsets
+        novel, bounds = self._novel, self._passages.offsets
+        rows = self._own.rows_at(novel)
         centres = bounds[rows] + novel - self._own.offsets[rows]
         firsts, stops = np.maximum(centres - self._width + 1, bounds[rows]), np.minimum(centres + 1, bounds[rows + 1])
         return self._regroup(self._own.values[novel], firsts, stops, centres)
@@ -365,6 +367,22 @@ class _Comparison:
         return pa.record_batch(nothing | columns, _OUTCOMES)
 
 
+def similarity_ceilings(tokens: Ragged, novel: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The most that the passage at each start can resemble one that lacks the tokens at the sorted `novel` positions.
+
+    A repeated novel token is held against a passage only where it first occurs in its row, so never twice.
+    """
+
+    def count_inside(positions: np.ndarray) -> np.ndarray:
+        before = offsets_of(np.bincount(positions, minlength=len(tokens.values)))
+        return before[starts + width] - before[starts]
+
+    lacking = tokens.values[novel], tokens.rows_at(novel)
+    distinct = novel[_find_by_row(*lacking, *lacking) == np.arange(len(novel))]
+    shared = width - count_inside(novel)
+    return shared / np.maximum(shared + count_inside(distinct), 1)
+
+
 def _passage_hashes(hasher: SpanHasher, tokens: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each passage of some excerpts starts among their tokens, and its hash."""
     starts = ranges(tokens.offsets[:-1], tokens.sizes - width + 1)
