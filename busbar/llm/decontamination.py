@@ -3,17 +3,17 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from busbar.llm.arrays import IN_WORD, LOWER_CASE, Ragged, Words, bytes_of, find_words, offsets_of
 from busbar.llm.batches import broadcast, map_texts
-from busbar.llm.documents import document_text, with_fields
+from busbar.llm.documents import digest, document_text, with_fields, with_lookup
 from busbar.llm.scratch import store
 from busbar.llm.spans import SPANS, span_array, without_spans
 
@@ -29,6 +29,8 @@ _HITS = {
     "word_spans": SPANS,
     "spans": SPANS,
 }
+# What the last automaton of a large benchmark must know of the others' hits.
+_CARRIED = ("longest_match", "item_ids", "word_spans")
 _NORMALISED = np.where(IN_WORD, LOWER_CASE, ord(" ")).astype(np.uint8).tobytes()
 
 
@@ -49,21 +51,17 @@ def find_contamination(
 
     Null texts have no words, on either side, and keep a null `clean_text`. An item without an id makes hits but is not
     listed. The benchmark is measured before it is broadcast: each `automaton_bytes` of it get their own automaton and
-    their own pass over the documents, with the same result.
+    their own pass over the documents, which stores only its hits. The result is the same.
     """
     items = benchmark.select(F.col("item_id").cast("string"), document_text().alias("text")).distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0]
     shards = math.ceil((total_bytes or 1) / automaton_bytes)
-    result_type = ", ".join(f"{name} {spark_type}" for name, spark_type in _HITS.items())
-    marked, earlier = documents, []
-    for shard in range(shards):
-        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
-        automaton = broadcast(documents.sparkSession, SuffixAutomaton(own_items, window_words))
-        hits = map_texts(partial(_scan_block, automaton), result_type, document_text(), *earlier)
-        marked, earlier = with_fields(marked, hits, list(_HITS)), [F.struct("longest_match", "item_ids", "word_spans")]
-        if shard < shards - 1:
-            marked = store(marked, "benchmark-hits")
-            automaton.destroy()
+    last, *others = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == n) for n in range(shards))
+    carried = []
+    if others:
+        documents = with_lookup(documents, _stored_hits(documents, others, window_words), digest=digest(document_text()))
+        carried = [F.struct(*_CARRIED)]
+    marked = with_fields(documents, _hits(_automaton(last, window_words), *carried), list(_HITS))
     return marked.withColumns(
         {
             "clean_text": F.when(F.isnotnull("text"), without_spans(document_text(), F.col("spans")).cast("string")),
@@ -72,6 +70,32 @@ def find_contamination(
     )
 
 
+def _automaton(items: DataFrame, window_words: int) -> Broadcast:
+    return broadcast(items.sparkSession, SuffixAutomaton(items.collect(), window_words))
+
+
+def _hits(automaton: Broadcast, *carried: Column) -> Column:
+    result_type = ", ".join(f"{name} {spark_type}" for name, spark_type in _HITS.items())
+    return map_texts(partial(_scan_block, automaton), result_type, document_text(), *carried)
+
+
+def _stored_hits(documents: DataFrame, shards: Sequence[DataFrame], window_words: int) -> DataFrame:
+    """One row for the `digest` of each text that some shards of a benchmark hit. One automaton is held at a time."""
+
+    def of_shard(items: DataFrame) -> DataFrame:
+        automaton = _automaton(items, window_words)
+        hit = with_fields(documents.select("text"), _hits(automaton), _CARRIED).where("longest_match > 0")
+        stored = store(hit.select(digest(document_text()).alias("digest"), *_CARRIED).distinct(), "benchmark-hits")
+        automaton.destroy()
+        return stored
+
+    merged = reduce(DataFrame.unionByName, map(of_shard, shards)).groupBy("digest").agg(
+        F.max("longest_match").alias("longest_match"),
+        *(F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "word_spans")),
+    )
+    return store(merged, "merged-hits")
+
+
 class SuffixAutomaton:
     """Accepts every run of consecutive words of every item, and knows which items own which windows."""
 
@@ -163,8 +187,8 @@ def _scan_block(shared: Broadcast, texts: pa.Array, earlier: pa.Array | None = N
     items: dict[int, set[str | None]] = defaultdict(set)
 
     for row, before in enumerate([] if earlier is None else earlier.to_pylist()):
-        longest[row], items[row] = before["longest_match"], set(before["item_ids"])
-        for span in before["word_spans"]:
+        longest[row], items[row] = before["longest_match"] or 0, set(before["item_ids"] or ())
+        for span in before["word_spans"] or ():
             hit[words.offsets[row] :][span["start"] : span["end"]] = 1
 
     # An unknown word sends the automaton back to its start, so only long enough runs of known words need streaming.
