@@ -45,7 +45,7 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A match is a hit if it
     has `window_words` words or covers a whole item. The added columns are `n_words`; `n_hit`; `longest_match`, the
-    words of the longest match that ends in a hit; `item_ids`, distinct and sorted as strings; the hit runs as
+    words of the longest hit from a single item; `item_ids`, distinct and sorted as strings; the hit runs as
     `word_spans` and, in bytes, as `spans`; `clean_text`, which lacks them; and `contaminated`, true if there are hits
     and they make up `max_hit_percent` of the words or more.
 
@@ -104,6 +104,7 @@ class SuffixAutomaton:
         self._moves: list[dict[int, int]] = [{}]
         self._links = [-1]
         self._lengths = [0]
+        self._window_words = window_words
         encoded = []
         for item_id, text in items:
             words = text.encode().translate(_NORMALISED).split()
@@ -117,7 +118,7 @@ class SuffixAutomaton:
         self._windows = self._place_windows(encoded, window_words)
 
     def hits(self, tokens: Sequence[int]) -> Iterator[tuple[int, int, int, set[str | None]]]:
-        """Stream tokens, and give (start, end, longest match there, item ids) for each window among them."""
+        """Stream tokens, and give (start, end, longest hit ending with it, item ids) for each window among them."""
         moves, links, lengths = self._moves, self._links, self._lengths
         state = matched = 0
         for end, token in enumerate(tokens, 1):
@@ -128,7 +129,7 @@ class SuffixAutomaton:
             matched = matched + 1 if state else 0
             for size, item_ids in self._windows[state]:
                 if size <= matched:
-                    yield end - size, end, matched, item_ids
+                    yield end - size, end, matched if size == self._window_words else size, item_ids
 
     def _extend(self, last: int, token: int) -> int:
         if token in self._moves[last]:

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import duckdb
 import pytest
@@ -29,6 +30,15 @@ def plain_hits(documents, items, window):
     return found
 
 
+def longest_hit(text, items, window):
+    """The most consecutive words of one item that a text has, if they are a window or more."""
+    spaced, lengths = f" {' '.join(words_of(text))} ", [0]
+    for words in filter(None, (words_of(item) for _, item in items)):
+        runs = (words[start:end] for start, end in combinations(range(len(words) + 1), 2))
+        lengths += [len(run) for run in runs if len(run) >= min(window, len(words)) and f" {' '.join(run)} " in spaced]
+    return max(lengths)
+
+
 def marked(spark, documents, items, window=13, **options):
     benchmark = frame(spark, items).withColumnRenamed("doc_id", "item_id")
     rows = frame(spark, documents).selectExpr("*", "'old' AS n_hit")
@@ -40,10 +50,12 @@ def marked(spark, documents, items, window=13, **options):
         assert row.contaminated == (bool(hit) and 20 * len(hit) >= len(words))
         assert words_of(row.clean_text) == [word for n, word in enumerate(words) if n not in hit]
         assert hit or row.clean_text == row.text
+        assert row.longest_match == longest_hit(row.text, items, window)
     return {row.doc_id: row for row in rows}
 
 
-def test_length_and_coverage_limits_and_odd_rows(spark):
+@pytest.mark.parametrize("automaton_bytes", [10**6, 150])
+def test_length_and_coverage_limits_and_odd_rows(spark, automaton_bytes):
     item = prose("item", 30).replace("é", "e").split()
     items = [(2, " ".join(item)), (10, " ".join(item[5:20])), (10, "Short one!")]
     items += [(None, "nameless"), (3, None), (4, "?")]
@@ -55,7 +67,7 @@ def test_length_and_coverage_limits_and_odd_rows(spark):
         (5, "a short\none, nameless"),
         *odd_documents(),
     ]
-    rows = marked(spark, documents, items + items[:1])
+    rows = marked(spark, documents, items + items[:1], automaton_bytes=automaton_bytes)
     assert [rows[n].contaminated for n in (1, 2, 3)] == [False, True, False]
     assert (rows[4].item_ids, rows[4].longest_match, rows[4].clean_text) == (["10", "2"], 30, "Before: , after")
     assert (rows[5].n_hit, rows[5].item_ids) == (3, ["10"])
