@@ -9,6 +9,9 @@ and each is verified against the earliest document that has it, so a group of an
 
 A passage that fails this check may still match a later member, which must then share something with it that the
 earliest one lacks. So the members are grouped once more, by the tokens and passages in which they differ from it.
+
+These two passes only settle the easy cases. Whatever is still unmatched goes, with all other holders of its
+signatures, through the exact join of `passage_join`, so no match that the min-hashes propose is lost.
 """
 
 from collections.abc import Iterable, Iterator
@@ -42,6 +45,7 @@ from busbar.llm.arrays import (
 )
 from busbar.llm.batches import map_texts, text_blocks
 from busbar.llm.documents import digest, document_text, with_fields, with_lookup
+from busbar.llm.passage_join import TILE_PASSAGES, earliest_matches
 from busbar.llm.scratch import store
 from busbar.llm.spans import SPANS, merge_spans, or_empty, span_array, without_spans
 
@@ -82,12 +86,16 @@ class PassageRule:
         return self.min_words - self.shingle_words + 1
 
 
-def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+def find_repeated_passages(
+    documents: DataFrame, rule: PassageRule = PassageRule(), tile_passages: int = TILE_PASSAGES
+) -> DataFrame:
     """Runs of passages that match those of a document with a smaller id, as positions of words counted from zero.
 
     The columns are `doc_id`, `start`, `end` (exclusive), `source_id`, `source_start`, the lowest `similarity` in the
     run, and the `digest` of the document's text. Runs may overlap. Words are runs of letters, digits and non-ASCII
-    characters, with A-Z lower-cased. Every match is verified, and every exact repeat is found.
+    characters, with A-Z lower-cased. Every match is verified. A passage is found if it shares a signature with any
+    earlier one that it matches, as every exact repeat does. `tile_passages` bounds what a task compares at once and
+    does not change the result.
 
     Null and short texts have no passages, and rows without an id take no part. Repeated rows are one document. Of
     different texts under one id, only the one with the smallest digest is examined.
@@ -95,9 +103,12 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
     texts = documents.select(F.col("doc_id").cast("long"), document_text().alias("text")).where("doc_id IS NOT NULL")
     stretches = map_texts(partial(_stretches, SpanHasher(), rule), _STRETCHES, F.col("text"))
     index = store(texts.select("doc_id", stretches.alias("all")).select("doc_id", F.inline("all")), "stretches")
-    by_min_hashes = _outcomes(texts, index.withColumn("unmatched", F.lit(True)), rule, with_differences=True)
-    by_differences = _outcomes(texts, by_min_hashes.where("signature IS NOT NULL").drop(*_MATCH), rule)
-    return by_min_hashes.unionByName(by_differences).where("source_id < doc_id").selectExpr(
+    members = _members(index.withColumn("unmatched", F.lit(True)))
+    by_min_hashes = _outcomes(texts, members, rule, with_differences=True)
+    by_differences = _outcomes(texts, _members(by_min_hashes.where("signature IS NOT NULL").drop(*_MATCH)), rule)
+    easy = by_min_hashes.unionByName(by_differences).where("source_id < doc_id").drop(*_DIFFERENCE)
+    rest = earliest_matches(_open_runs(texts, members, easy, rule), rule.tokens, rule.similarity, tile_passages)
+    return easy.unionByName(rest).selectExpr(
         "doc_id",
         "first AS start",
         f"first + count + {rule.min_words - 1} AS end",
@@ -135,16 +146,16 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     )
 
 
-def _outcomes(texts: DataFrame, index: DataFrame, rule: PassageRule, with_differences: bool = False) -> DataFrame:
-    """Verify the `unmatched` stretches of an index against the earliest holders of their signatures."""
-    excerpts = store(_excerpts(texts, store(_candidates(index), "passage-candidates"), rule), "excerpts")
+def _outcomes(texts: DataFrame, members: DataFrame, rule: PassageRule, with_differences: bool = False) -> DataFrame:
+    """Verify the `unmatched` members against the earliest holders of their signatures."""
+    excerpts = store(_excerpts(texts, store(_candidates(members), "passage-candidates"), rule), "excerpts")
     sources = excerpts.where("shift IS NULL").selectExpr(*_SOURCE_RUN, "excerpt AS source_excerpt")
     pairs = excerpts.where("shift IS NOT NULL").join(sources, list(_SOURCE_RUN))
     return store(pairs.mapInArrow(partial(_verify, rule, with_differences), from_arrow_schema(_OUTCOMES)), "outcomes")
 
 
-def _candidates(index: DataFrame) -> DataFrame:
-    """Runs of passages to compare with the first stretch of their signature, at the `shift` of their centres."""
+def _members(index: DataFrame) -> DataFrame:
+    """The stretches of each shared signature, with the first of them as `source_id` and `source`."""
     shared = store(
         index.groupBy("signature")
         .agg(F.expr("min(doc_id) AS source_id"), F.expr("max(if(unmatched, doc_id, null)) AS latest"))
@@ -159,9 +170,13 @@ def _candidates(index: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("first", "count", "centre")).alias("source")),
         "source-stretches",
     )
+    return members.join(sources, "signature")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Runs of passages to compare with the first stretch of their signature, at the `shift` of their centres."""
     return (
         members.where("unmatched")
-        .join(sources, "signature")
         .where("doc_id > source_id OR first > source.first")
         .groupBy(
             "doc_id",
@@ -191,9 +206,7 @@ def _excerpts(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
         .agg(F.collect_list(request).alias("request"))
     )
     return (
-        texts.select("doc_id", F.struct(digest(F.col("text")).alias("digest"), "text").alias("version"))
-        .groupBy("doc_id")
-        .agg(F.min("version").alias("version"))
+        _versions(texts)
         .join(requests, "doc_id")
         .withColumn("excerpt", map_texts(_quote_words, "array<binary>", F.col("version.text"), F.col("request")))
         .select("doc_id", "version.digest", F.inline(F.arrays_zip("request", "excerpt")))
@@ -202,6 +215,60 @@ def _excerpts(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
     )
 
 
+def _versions(texts: DataFrame) -> DataFrame:
+    """For each id, the `digest` and `text` of the `version` that is examined."""
+    version = F.struct(digest(F.col("text")).alias("digest"), "text").alias("version")
+    return texts.select("doc_id", version).groupBy("doc_id").agg(F.min("version").alias("version"))
+
+
+def _open_runs(texts: DataFrame, members: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The tokens of all holders of the signatures under which a passage is still without a match."""
+    region = ["doc_id", "region"]
+    settled = store(merge_spans(_by_region(matches), region).withColumnRenamed("spans", "settled"), "settled-passages")
+    unmatched = (
+        _by_region(members.where("doc_id > source_id"))
+        .join(settled, region, "left")
+        .where("settled IS NULL OR NOT exists(settled, span -> span.start <= start AND end <= span.end)")
+    )
+    requests = store(
+        merge_spans(_by_region(members.join(unmatched.select("signature").distinct(), "signature")), region)
+        .join(settled, region, "left")
+        .select("doc_id", F.inline("spans"), or_empty("settled").alias("settled"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end", "settled")).alias("request")),
+        "open-runs",
+    )
+    quote = partial(_quote_tokens, SpanHasher(), rule)
+    return (
+        _versions(texts.join(requests, "doc_id", "left_semi"))
+        .join(requests, "doc_id")
+        .withColumn("tokens", map_texts(quote, "array<array<long>>", F.col("version.text"), F.col("request")))
+        .select("doc_id", "version.digest", F.inline(F.arrays_zip("request", "tokens")))
+        .where(F.size("tokens") >= rule.tokens)
+        .selectExpr("doc_id", "digest", "request.start AS origin", "request.settled", "tokens")
+    )
+
+
+def _by_region(runs: DataFrame) -> DataFrame:
+    """Cut the `count` passages from `first` into spans of passage starts, each within one `region` of bounded size."""
+    size = PASSAGES_PER_CANDIDATE
+    regions = f"explode(sequence(first div {size}, (first + count - 1) div {size})) AS region"
+    return runs.selectExpr("*", regions).selectExpr(
+        "*", f"greatest(first, region * {size}) AS start", f"least(first + count, (region + 1) * {size}) AS end"
+    )
+
+
+def _quote_tokens(hasher: SpanHasher, rule: PassageRule, texts: pa.Array, requests: pa.Array) -> pa.Array:
+    """Per text, the tokens of the passages from the `start` to the `end` of each request, as far as it has them."""
+    tokens = _shingles(hasher, rule, texts)
+    offsets = offsets_of(requests.value_lengths().to_numpy())
+    rows = row_numbers(offsets)
+    starts, ends = (requests.flatten().field(name).to_numpy() for name in ("start", "end"))
+    counts = np.maximum(np.minimum(ends + rule.tokens - 1, tokens.sizes[rows]) - starts, 0)
+    quoted = tokens.values[ranges(tokens.offsets[rows] + starts, counts)].view(np.int64)
+    return list_array(list_array(quoted, offsets_of(counts)), offsets)
+
+
 def _quote_words(texts: pa.Array, requests: pa.Array) -> pa.Array:
     """Per text, its bytes from the `first` to the `last` word of each request; null if the text is too short."""
     data = bytes_of(texts)
