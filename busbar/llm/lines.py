@@ -22,7 +22,7 @@ def remove_repeated_lines(
 
     Lines end at line feeds. Two lines are linked if `max_edits` insertions, deletions or substitutions of code points
     turn one into the other, and a class is what the links connect. Lines of fewer than `min_chars` characters, not
-    counting spaces around them, resemble each other by chance and always stay.
+    counting spaces around them, resemble each other by chance, so only exact copies are linked. Blank lines stay.
 
     The added columns are `removed_lines`, each as its `number` from zero and the `source_id` and `source_number` of
     the line that stays; and `kept_text`, the other lines. A null text stays null. Null ids come last. Repeated rows
@@ -32,18 +32,20 @@ def remove_repeated_lines(
     lines = (
         documents.select(*(key.alias(name) for name, key in keys.items()), text_lines().alias("lines"))
         .select(*keys, F.posexplode("lines").alias("number", "line"))
-        .where(F.length(F.trim("line")) >= max(min_chars, 1))
+        .where(F.col("line").rlike(r"\S"))
         .withColumn("digest", digest(F.col("line")))
     )
+    long_line = is_long(F.col("line"), min_chars)
     # The ids are arbitrary, but fixed once they are stored.
     distinct = store(
-        lines.withColumn("keys", bucket_keys(F.col("line"), max_edits))
+        lines.withColumn("keys", F.when(long_line, bucket_keys(F.col("line"), max_edits)))
         .groupBy("digest")
         .agg(F.first("keys").alias("keys"), F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("first"))
         .withColumn("line_id", F.monotonically_increasing_id()),
         "distinct-lines",
     )
-    roots = connected_components(edit_links(distinct, lines, max_edits, bucket_bytes))
+    links = edit_links(distinct.where("keys IS NOT NULL"), lines.where(long_line), max_edits, bucket_bytes)
+    roots = connected_components(links)
     removal = F.expr(f"struct(number, nullif(kept.rank, {2**63 - 1}) AS source_id, kept.number AS source_number)")
     removed = (
         lines.join(_kept_places(distinct, roots), "digest")
@@ -63,6 +65,11 @@ def text_lines() -> Column:
     return F.split(document_text(), "\n")
 
 
+def is_long(line: Column, min_chars: int = MIN_CHARS) -> Column:
+    """Whether a line has enough characters not to resemble others by chance."""
+    return F.length(F.trim(line)) >= min_chars
+
+
 def _kept_places(distinct: DataFrame, roots: DataFrame) -> DataFrame:
     """For the `digest` of each line with a copy or a link, the place of the first line of its class as `kept`."""
     classes = roots.unionByName(roots.selectExpr("root AS node", "root").distinct()).toDF("line_id", "root")

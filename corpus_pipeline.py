@@ -20,10 +20,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the lines that repeat earlier ones. One that this leaves blank goes altogether."""
-    edited = F.size("removed_lines") > 0
-    cleaned = lines.remove_repeated_lines(_packed(docs)).where(~edited | F.col("kept_text").rlike(r"\S"))
-    return _unpacked(cleaned, edited, F.col("kept_text"))
+    """The documents without the lines that repeat earlier ones. One that this leaves blank goes altogether.
+
+    A document of one short line may equal a line elsewhere by chance, so it passes whole. If it is a copy of a whole
+    document, the near-duplicate stage drops it.
+    """
+    removed, has_text = F.size("removed_lines"), F.col("kept_text").rlike(r"\S")
+    one_short_line = (removed == 1) & ~lines.is_long(F.get(lines.text_lines(), F.get("removed_lines.number", 0)))
+    cleaned = lines.remove_repeated_lines(_packed(docs)).where((removed == 0) | has_text | one_short_line)
+    return _unpacked(cleaned, (removed > 0) & has_text, F.col("kept_text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ def plain_removal(documents):
     long_lines = (line for own in split.values() for line in own if len(line.strip(" ")) >= 20)
     # Two edits leave one of three pieces whole, which spares most pairs the recursion.
     groups = classes(long_lines, lambda a, b: (a[:6] in b or a[6:12] in b or a[12:18] in b) and is_within(a, b))
+    groups |= {line: line for own in split.values() for line in own if line.strip() and line not in groups}
     seen, removed = set(), {row: [] for row in ordered}
     for row, own in split.items():
         for number, line in enumerate(own):
@@ -95,7 +96,17 @@ def test_the_first_line_of_each_class_stays_also_among_odd_rows(spark):
         assert [line.number for line in row.removed_lines] == wanted[document]
         assert row.kept_text == without(row.text, wanted[document])
     removed = [[tuple(line) for line in rows[document].removed_lines] for document in documents[:6]]
-    assert removed == [[(0, 1, 1)], [(2, 1, 1)], [(0, 1, 1)], [(0, 3, 3)], [], [(0, 4, 0)]]
+    assert removed == [[(0, 1, 1), (1, 1, 0)], [(2, 1, 1)], [(0, 1, 1)], [(0, 3, 3)], [], [(0, 4, 0)]]
+
+
+def test_short_lines_go_as_exact_copies_only_and_blank_lines_stay(spark):
+    documents = [
+        (1, "Read more\n\n\r\n \t\nx\nnineteen characters"),
+        (2, "Read more\nRead mode\n\n\r\n \t\nx\ny\ny\nnineteen characters!"),
+    ]
+    rows = {row.doc_id: row for row in results(lines.remove_repeated_lines(frame(spark, documents)), documents)}
+    assert (rows[1].kept_text, rows[2].kept_text) == (documents[0][1], "Read mode\n\n\r\n \t\ny\nnineteen characters!")
+    assert [tuple(line) for line in rows[2].removed_lines] == [(0, 1, 0), (5, 1, 4), (7, 2, 6)]
 
 
 def test_no_documents_give_no_rows(spark):

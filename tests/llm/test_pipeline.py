@@ -53,6 +53,12 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, side_tables):
     assert len(tokens) == len(rows) and all(row.round_trip for row in tokens)
 
 
+def test_a_short_footer_goes_but_a_document_of_one_short_line_stays(spark, side_tables):
+    texts = {1: f"{prose(1, 9)}\nYes.\nRead more", 2: f"{prose(2, 9)}\nRead more", 3: "\nYes.\n", 4: "Read more\n" * 3}
+    kept = corpus_pipeline.drop_repeated_lines(spark, frame(spark, list(texts.items())), side_tables)
+    assert dict(kept.select("doc_id", "text").collect()) == {1: texts[1], 2: prose(2, 9), 3: texts[3]}
+
+
 def test_no_documents_pass_through_every_stage(spark, side_tables):
     docs = with_clashing_columns(spark, [])
     assert all(stage(spark, docs, side_tables).collect() == [] for _, stage in corpus_pipeline.STAGES)
