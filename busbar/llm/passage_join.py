@@ -33,8 +33,12 @@ _PAIRS = "doc_id long, first long, source_id long, source_first long, similarity
 _MARGIN = 1e-9
 
 
-def earliest_matches(runs: DataFrame, width: int, similarity: float, tile_passages: int = TILE_PASSAGES) -> DataFrame:
-    """Match each open passage of `width` tokens with the first one of an earlier document that reaches `similarity`.
+def earliest_matches(
+    runs: DataFrame, width: int, similarity: float, gap: int, tile_passages: int = TILE_PASSAGES
+) -> DataFrame:
+    """Match each open passage of `width` tokens with the first earlier one that reaches `similarity`.
+
+    A passage is earlier if its document has a smaller id, or if it starts at least `gap` tokens before in the same one.
 
     `runs` has a `doc_id` and its `digest`, the document's `tokens` from the position `origin` on, and as `settled` the
     spans of passage starts that need no partner. The result has the `count` passages from `first` that match the same
@@ -43,12 +47,12 @@ def earliest_matches(runs: DataFrame, width: int, similarity: float, tile_passag
     # The ids are arbitrary, but fixed once they are stored.
     runs = store(runs.withColumn("run_id", F.monotonically_increasing_id()), "passage-runs")
     entries = store(_with_repeats(runs).mapInArrow(partial(_prefixes, width, similarity), _ENTRIES), "prefixes")
-    members = _meetings(entries).join(runs.select("run_id", "origin", "tokens"), "run_id").selectExpr(
+    members = _meetings(entries, gap).join(runs.select("run_id", "origin", "tokens"), "run_id").selectExpr(
         *_BUCKET, "seeks", "doc_id", "first", "count", f"slice(tokens, first - origin + 1, count + {width - 1}) tokens"
     )
     tiles = _tiles(store(members, "bucket-members"), tile_passages).repartition(*_TILE).sortWithinPartitions(*_TILE)
     return (
-        tiles.mapInArrow(partial(_verify_tiles, width, similarity), _PAIRS)
+        tiles.mapInArrow(partial(_verify_tiles, width, similarity, gap), _PAIRS)
         .groupBy("doc_id", "first")
         .agg(F.expr("min(struct(source_id, source_first, similarity)) AS source"))
         .select("doc_id", "first", "source.*")
@@ -77,15 +81,18 @@ def _with_repeats(runs: DataFrame) -> DataFrame:
     return runs.drop("digest").join(repeats, "run_id")
 
 
-def _meetings(entries: DataFrame) -> DataFrame:
+def _meetings(entries: DataFrame, gap: int) -> DataFrame:
     """The seekers and holders of each bucket in which a seeker comes after a holder and their sizes fit."""
     holders = entries.where("NOT seeks")
-    held = holders.groupBy(*_BUCKET).agg(F.expr("min(doc_id) AS earliest"), F.expr("max(room) AS most_room"))
+    held = holders.groupBy(*_BUCKET).agg(
+        F.expr("min(doc_id) AS earliest"), F.expr("min(first) AS lowest"), F.expr("max(room) AS most_room")
+    )
     seekers = store(
         entries.where("seeks")
         .withColumnRenamed("size", "own_size")
         .join(held, "token")
-        .where("size <= room AND own_size <= most_room AND earliest < doc_id"),
+        .where("size <= room AND own_size <= most_room")
+        .where(f"earliest < doc_id OR earliest = doc_id AND lowest + {gap} < first + count"),
         "seekers",
     )
     sought = seekers.groupBy(*_BUCKET).agg(F.min("own_size").alias("least_size"))
@@ -192,7 +199,9 @@ def _passages(block: pa.RecordBatch, width: int, origin: str) -> tuple[Ragged, n
     return tokens, ranges(tokens.offsets[:-1], counts), doc_ids, ranges(block[origin].to_numpy(), counts)
 
 
-def _verify_tiles(width: int, similarity: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(
+    width: int, similarity: float, gap: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Compare all seekers of a tile with all its holders, and give each the earliest that matches."""
 
     def sizes(batch: pa.RecordBatch) -> np.ndarray:
@@ -212,7 +221,8 @@ def _verify_tiles(width: int, similarity: float, batches: Iterable[pa.RecordBatc
             for at in range(0, len(seekers), SEEKERS_AT_ONCE):
                 some = seekers[at : at + SEEKERS_AT_ONCE]
                 likeness = _TokenSets(windows[starts[some]]).similarities(held)
-                matching = (likeness >= similarity) & (doc_ids[holders] < doc_ids[some, None])
+                above = (doc_ids[holders] == doc_ids[some, None]) & (firsts[holders] + gap <= firsts[some, None])
+                matching = (likeness >= similarity) & (above | (doc_ids[holders] < doc_ids[some, None]))
                 hits = np.flatnonzero(matching.any(axis=1))
                 earliest = matching[hits].argmax(axis=1)
                 found.append((some[hits], holders[earliest], likeness[hits, earliest]))

@@ -1,4 +1,4 @@
-"""Finding and removing passages that nearly repeat a passage of an earlier document.
+"""Finding and removing passages that nearly repeat an earlier passage, of another document or of their own.
 
 A token is a word shingle, and a *passage* is any run of the minimum length. Under one hash function, the Cartesian
 tree of a document's token hashes has a *compact window* per node: all passages that lie within the node's subtree and
@@ -89,7 +89,9 @@ class PassageRule:
 def find_repeated_passages(
     documents: DataFrame, rule: PassageRule = PassageRule(), tile_passages: int = TILE_PASSAGES
 ) -> DataFrame:
-    """Runs of passages that match those of a document with a smaller id, as positions of words counted from zero.
+    """Runs of passages that match earlier ones, as positions of words counted from zero.
+
+    A passage is earlier if its document has a smaller id, or if it ends before the other starts in the same document.
 
     The columns are `doc_id`, `start`, `end` (exclusive), `source_id`, `source_start`, the lowest `similarity` in the
     run, and the `digest` of the document's text. Runs may overlap. Words are runs of letters, digits and non-ASCII
@@ -103,11 +105,14 @@ def find_repeated_passages(
     texts = documents.select(F.col("doc_id").cast("long"), document_text().alias("text")).where("doc_id IS NOT NULL")
     stretches = map_texts(partial(_stretches, SpanHasher(), rule), _STRETCHES, F.col("text"))
     index = store(texts.select("doc_id", stretches.alias("all")).select("doc_id", F.inline("all")), "stretches")
-    members = _members(index.withColumn("unmatched", F.lit(True)))
+    # A stretch that holds two passages side by side can repeat itself.
+    members = _members(index.withColumn("unmatched", F.lit(True)), f"sum(if(count > {rule.min_words}, 2, 1)) > 1")
     by_min_hashes = _outcomes(texts, members, rule, with_differences=True)
-    by_differences = _outcomes(texts, _members(by_min_hashes.where("signature IS NOT NULL").drop(*_MATCH)), rule)
-    easy = by_min_hashes.unionByName(by_differences).where("source_id < doc_id").drop(*_DIFFERENCE)
-    rest = earliest_matches(_open_runs(texts, members, easy, rule), rule.tokens, rule.similarity, tile_passages)
+    differences = by_min_hashes.where("signature IS NOT NULL").drop(*_MATCH)
+    by_differences = _outcomes(texts, _members(differences, "min(doc_id) < max(if(unmatched, doc_id, null))"), rule)
+    easy = by_min_hashes.unionByName(by_differences).where("source_id IS NOT NULL").drop(*_DIFFERENCE)
+    runs = _open_runs(texts, members, easy, rule)
+    rest = earliest_matches(runs, rule.tokens, rule.similarity, rule.min_words, tile_passages)
     return easy.unionByName(rest).selectExpr(
         "doc_id",
         "first AS start",
@@ -123,14 +128,16 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     """Cut the matches of `find_repeated_passages` out of each document; the earliest version of a passage stays.
 
     The added columns are `n_words`; the removed runs as `word_spans` and, in bytes, as `spans`; `kept_text`, empty for
-    a null text; `source_ids`, the documents that the runs repeat; and `is_source`, true if a later one repeats this.
+    a null text; `source_ids`, the documents that the runs repeat, which may include this one; and `is_source`, true if
+    a later document repeats this one.
     """
     matches = store(find_repeated_passages(documents, rule), "passage-matches")
     sources = matches.groupBy("doc_id", "digest").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"))
     cuts = merge_spans(matches, ["doc_id"]).join(sources, "doc_id").selectExpr(
         "doc_id", "struct(digest, spans, source_ids) AS word_spans"
     )
-    found = cuts.join(matches.selectExpr("source_id AS doc_id", "true AS is_source").distinct(), "doc_id", "full")
+    repeated = matches.where("source_id < doc_id").selectExpr("source_id AS doc_id", "true AS is_source")
+    found = cuts.join(repeated.distinct(), "doc_id", "full")
 
     own = F.when(F.col("word_spans.digest") == digest(document_text()), F.col("word_spans"))
     marked = with_lookup(documents, found, doc_id=F.col("doc_id").cast("long")).withColumns(
@@ -154,13 +161,13 @@ def _outcomes(texts: DataFrame, members: DataFrame, rule: PassageRule, with_diff
     return store(pairs.mapInArrow(partial(_verify, rule, with_differences), from_arrow_schema(_OUTCOMES)), "outcomes")
 
 
-def _members(index: DataFrame) -> DataFrame:
-    """The stretches of each shared signature, with the first of them as `source_id` and `source`."""
+def _members(index: DataFrame, is_shared: str) -> DataFrame:
+    """The stretches of each signature whose aggregate `is_shared`, with the first one as `source_id` and `source`."""
     shared = store(
         index.groupBy("signature")
-        .agg(F.expr("min(doc_id) AS source_id"), F.expr("max(if(unmatched, doc_id, null)) AS latest"))
-        .where("source_id < latest")
-        .drop("latest"),
+        .agg(F.expr("min(doc_id) AS source_id"), F.expr(is_shared).alias("is_shared"))
+        .where("is_shared")
+        .drop("is_shared"),
         "shared-signatures",
     )
     members = store(index.join(shared, "signature"), "shared-stretches")
@@ -226,7 +233,7 @@ def _open_runs(texts: DataFrame, members: DataFrame, matches: DataFrame, rule: P
     region = ["doc_id", "region"]
     settled = store(merge_spans(_by_region(matches), region).withColumnRenamed("spans", "settled"), "settled-passages")
     unmatched = (
-        _by_region(members.where("doc_id > source_id"))
+        _by_region(members.where(f"doc_id > source_id OR first + count > source.first + {rule.min_words}"))
         .join(settled, region, "left")
         .where("settled IS NULL OR NOT exists(settled, span -> span.start <= start AND end <= span.end)")
     )
@@ -396,7 +403,9 @@ class _Comparison:
             right = sliding_window_view(source.values, rule.tokens)[source_at[some]]
             union = _distinct_counts(np.hstack([left, right]))
             self._similarity[some] = (_distinct_counts(left) + _distinct_counts(right) - union) / union
-        self._matched = self._similarity >= rule.similarity
+        elsewhere = (block["source_id"].to_numpy() < block["doc_id"].to_numpy())[rows]
+        earlier = elsewhere | (self._source_first + rule.min_words <= self._first)
+        self._matched = earlier & (self._similarity >= rule.similarity)
 
     def matches(self) -> pa.RecordBatch:
         """The runs of consecutive passages that reach the threshold."""
