@@ -6,6 +6,7 @@ part that the toxic ones among them cause, and is not allowed below zero (Kiryo,
 word frequencies. Its weights are sparse and never negative, so harmless words cannot outweigh toxic ones.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from busbar.llm.arrays import SpanHasher, bytes_of, row_numbers
+from busbar.llm.arrays import SpanHasher, bytes_of, list_array, row_numbers
 from busbar.llm.batches import broadcast, map_texts
 from busbar.llm.documents import document_text
 from busbar.llm.samples import SampleSize, TermCounts, choose, collect_terms, labelled_texts, text_index
@@ -59,9 +60,10 @@ def fit_toxicity_model(
     """Learn from the documents that `labels` (`doc_id`, `label`) marks with 1, and from all documents as unlabelled.
 
     `prior` is the share of toxic texts in the corpus. By default it is estimated from the distinct labelled texts,
-    which is the only use of the label 0; give it if only toxic texts were labelled. Each side is a bounded sample in
-    which copies of a text count once. Null labels and labels of unknown or null ids are ignored. Without a toxic
-    example, every score is 0.
+    which is the only use of the label 0; give it if only toxic texts were labelled. The words of the `toxic_sample`
+    become features by their frequencies in all texts; the `unlabelled_sample` serves only the gradient steps. Copies
+    of a text count once. Null labels and labels of unknown or null ids are ignored. Without a toxic example, every
+    score is 0.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("The prior is a share between 0 and 1.")
@@ -73,7 +75,9 @@ def fit_toxicity_model(
     unlabelled = [row.key for row in choose(index.select("key", "size").distinct(), unlabelled_sample)]
     keys = sorted({*toxic, *unlabelled})
     prior = prior or _estimated_prior(labelled, len(unlabelled))
-    return train(collect_terms(documents, keys, count_words), np.isin(keys, toxic), np.isin(keys, unlabelled), prior)
+    counts, is_toxic = collect_terms(documents, keys, count_words), np.isin(keys, toxic)
+    terms, evidence = _telling_terms(documents, counts, is_toxic, prior)
+    return train(counts, is_toxic, np.isin(keys, unlabelled), prior, terms, evidence)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -92,9 +96,15 @@ def count_words(texts: pa.Array) -> TermCounts:
     return TermCounts.of(row_numbers(words.offsets), words.values >> 64 - TERM_BITS, len(texts))
 
 
-def train(counts: TermCounts, is_toxic: np.ndarray, is_unlabelled: np.ndarray, prior: float) -> ToxicityModel:
+def train(
+    counts: TermCounts,
+    is_toxic: np.ndarray,
+    is_unlabelled: np.ndarray,
+    prior: float,
+    terms: np.ndarray,
+    evidence: np.ndarray,
+) -> ToxicityModel:
     """Minimise the non-negative risk under the logistic loss, with Adam. A text may be on both sides."""
-    terms, evidence = _telling_terms(counts, is_toxic, is_unlabelled, prior)
     rows, columns, values = _features(counts, terms)
     trust = evidence / (evidence + HALF_TRUST)
     values *= trust[columns]
@@ -140,18 +150,49 @@ def _estimated_prior(labelled: DataFrame, unlabelled_count: int) -> float:
 
 
 def _telling_terms(
-    counts: TermCounts, is_toxic: np.ndarray, is_unlabelled: np.ndarray, prior: float
+    documents: DataFrame, counts: TermCounts, is_toxic: np.ndarray, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The words that more toxic texts have than the unlabelled ones lead one to expect, and the evidence for each."""
+    """The words that more toxic texts have than the whole corpus leads one to expect, and the evidence for each."""
     terms, observed = np.unique(counts.terms[is_toxic[counts.rows]], return_counts=True)
-    others = np.sort(counts.terms[is_unlabelled[counts.rows]])
-    frequency = np.searchsorted(others, terms, "right") - np.searchsorted(others, terms)
-    expected = (frequency + 1) * is_toxic.sum() / is_unlabelled.sum()
+    frequency, text_count = _document_frequencies(documents, terms)
+    expected = (frequency + 1) * is_toxic.sum() / text_count
     evidence = observed * np.log(observed / expected) - (observed - expected)
     telling = (prior * observed > max(MIN_TOXIC_SHARE, prior) * expected) & (evidence >= MIN_EVIDENCE)
     return terms[telling], evidence[telling]
 
 
+def _document_frequencies(documents: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many distinct texts have each of the `terms`, and how many there are."""
+    shared, size = broadcast(documents.sparkSession, terms), len(terms)
+
+    def positions(texts: pa.Array) -> pa.Array:
+        found = count_words(texts)
+        places = np.searchsorted(shared.value, found.terms)
+        known = np.flatnonzero(places < size)
+        known = known[shared.value[places[known]] == found.terms[known]]
+        return list_array(places[known].astype(np.int32), np.searchsorted(found.rows[known], np.arange(len(texts) + 1)))
+
+    def partial_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One more position than there are terms stands for the number of texts."""
+        totals = np.zeros(size + 1, np.int64)
+        for batch in batches:
+            totals += np.append(np.bincount(batch["positions"].flatten().to_numpy(), minlength=size), len(batch))
+        yield pa.record_batch({"position": np.flatnonzero(totals), "total": totals[totals > 0]})
+
+    text = document_text()
+    summed = (
+        documents.select(F.xxhash64(text).alias("key"), map_texts(positions, "array<int>", text).alias("positions"))
+        .dropDuplicates(["key"])
+        .mapInArrow(partial_totals, "position long, total long")
+        .groupBy("position")
+        .agg(F.sum("total").alias("total"))
+        .toArrow()
+    )
+    frequencies = np.zeros(size + 1, np.int64)
+    frequencies[summed["position"].to_numpy()] = summed["total"].to_numpy()
+    return frequencies[:-1], frequencies[-1]
+
+
 def _features(counts: TermCounts, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, positions in `terms` and values: the root of a word's count per `FREQUENCY_UNIT` words of its text."""
     lengths = np.bincount(counts.rows, counts.counts, counts.height)

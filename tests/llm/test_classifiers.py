@@ -75,6 +75,15 @@ def test_toxic_examples_and_a_prior_suffice_also_for_odd_rows(spark):
     assert {row.score for row in scored if not row.text} == {min(row.score for row in scored)}
 
 
+def test_a_rare_toxic_word_is_judged_by_all_distinct_texts_and_not_by_the_sample(spark):
+    documents = [(n, f"{prose(n, 20)} {INSULTS[n < 4]}" if n < 40 else prose(n, 20)) for n in range(2_000)]
+    documents += [(2_000 + n, documents[0][1]) for n in range(300)]
+    confirmed, few = labels_of(spark, [(n, 1) for n in range(40)]), samples.SampleSize(100)
+    model = toxicity.fit_toxicity_model(frame(spark, documents), confirmed, prior=0.02, unlabelled_sample=few)
+    rare, plain = model.scores(pa.array([INSULTS[1], "unseen"]))
+    assert rare > plain
+
+
 def test_without_labels_or_documents_scores_are_constant(spark):
     some, none, no_labels = frame(spark, [(1, "a b"), (2, None)]), frame(spark, []), labels_of(spark, [])
     for fit, score, wanted in (
