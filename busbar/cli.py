@@ -56,7 +56,7 @@ OPTIONS = {
     "landing_folder": {"help": "folder in which the responses land, with a subfolder per feed"},
     "--series": {"nargs": "+", "help": "load only these regions and countries"},
     "--refit": {"action": "store_true", "help": "first fit new models to all of gold, the newest rows included"},
-    "--partitions": {"type": int, "help": "partitions of the training rows; like the seed, it decides the samples"},
+    "--partitions": {"type": int, "help": "the most tasks of a pass over the training rows"},
     "--import-history": {"action": "store_true", "help": "start absent bronze tables from those in --inputs"},
     "--no-european-load": {"action": "store_true", "help": "leave out the European load feed"},
     "--approximate-medians": {"action": "store_true", "help": "fill weather gaps from a one-pass sketch"},
