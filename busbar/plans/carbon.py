@@ -11,7 +11,7 @@ from busbar.models.ensemble import feature_array
 from busbar.models.split import IS_TEST, IS_TRAIN, Split
 from busbar.operators.frames import summarize, with_formulas
 from busbar.operators.ordering import running_totals
-from busbar.runtime import map_concurrently, materialize, run_concurrently, store
+from busbar.runtime import materialize, run_concurrently, store
 from busbar.schemas import READING_KEY
 from busbar.storage.warehouse import Warehouse
 
@@ -27,6 +27,8 @@ _WEATHER = {
     "wind": "wind_speed_10m",
     "temperature": "temperature_2m",
 }
+# How many hours back the model looks at each measure.
+_DELAYS = {"intensity": (24, 48, 168), "demand": (24, 48), **dict.fromkeys(_WEATHER, (24,))}
 # An earlier intensity that was not measured is replaced by `known`: the most recent one that was, or else a mean.
 _FEATURES = {
     "intensity_24h": "known",
@@ -54,10 +56,26 @@ def hourly_intensity(generation: DataFrame, factors: DataFrame) -> DataFrame:
     return hourly.select("timestamp", "region", "generation_mwh", "gco2_per_kwh")
 
 
-def _delayed(rows: DataFrame, hours: int) -> DataFrame:
-    """Hourly rows as seen so many hours later, with `_<hours>h` after the name of each measure."""
-    measures = (f"{name} AS {name}_{hours}h" for name in rows.columns if name not in READING_KEY)
-    return rows.selectExpr("region", f"timestamp + INTERVAL {hours} HOURS AS timestamp", *measures)
+def _with_earlier_hours(intensity: DataFrame, demand: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each hour of `intensity` and each hour a day after one, with all measures and their `<measure>_<hours>h`.
+
+    One shuffle by region serves all of it. A region has one row per clock hour, so the calendar bounds its size.
+    """
+    rows = intensity.withColumn("wanted", F.lit(True))
+    for other in (demand, weather):
+        rows = rows.unionByName(other, allowMissingColumns=True)
+    measures = {name: f"max(IF(ahead = 0, {name}, NULL))" for name in rows.drop(*READING_KEY, "wanted").columns}
+    copied = rows.repartition("region").selectExpr("*", "explode(IF(wanted, array(0, 24), array(0))) AS ahead")
+    shifted = with_formulas(copied, {"timestamp": "timestamp + make_dt_interval(0, ahead)"})
+    hourly = summarize(shifted, READING_KEY, wanted="max(wanted)", **measures)
+    numbered = with_formulas(hourly, {"clock": "24L * unix_date(CAST(timestamp AS DATE)) + hour(timestamp)"})
+    window = "PARTITION BY region ORDER BY clock"
+    earlier = {
+        f"{name}_{hours}h": f"max({name}) OVER ({window} RANGE BETWEEN {hours} PRECEDING AND {hours} PRECEDING)"
+        for name, delays in _DELAYS.items()
+        for hours in delays
+    }
+    return with_formulas(numbered, earlier).where("wanted").drop("wanted", "clock")
 
 
 def model_rows(measured: DataFrame, demand: DataFrame, weather: DataFrame, split: Split = Split()) -> DataFrame:
@@ -67,12 +85,7 @@ def model_rows(measured: DataFrame, demand: DataFrame, weather: DataFrame, split
         _per_hour(demand, demand="avg(demand_mwh)"),
         _per_hour(weather, **{name: f"avg({formula})" for name, formula in _WEATHER.items()}),
     )
-    intensity, demand, weather = map_concurrently(measured.sparkSession, lambda rows: store(rows, "hourly"), sources)
-    rows = intensity.select(*READING_KEY).union(_delayed(intensity, 24).select(*READING_KEY)).distinct()
-    delays = ((intensity, 24), (intensity, 48), (intensity, 168), (weather, 24), (demand, 24), (demand, 48))
-    for other in (intensity, weather, *(_delayed(*delay) for delay in delays)):
-        rows = rows.join(other.hint("merge"), list(READING_KEY), "left")
-    rows = split.label(store(rows, "carbon-rows"))
+    rows = split.label(store(_with_earlier_hours(*sources), "carbon-rows"))
 
     region_means = store(summarize(rows.where(IS_TRAIN), ["region"], region_mean="avg(intensity)"), "carbon-means")
     fallbacks = ("intensity_24h", "intensity_48h", "intensity_168h", "region_mean")
