@@ -2,8 +2,8 @@
 
 from busbar.operators import pieces
 from busbar.plans import gold, silver
-from busbar.schemas import BRONZE_GENERATION, READING_KEY
-from tests.support import assert_same_rows, frame, generation_row, plan_of
+from busbar.schemas import BRONZE_DEMAND, BRONZE_GENERATION, READING_KEY
+from tests.support import assert_same_rows, demand_row, frame, generation_row, plan_of
 
 
 def test_generation_is_cleaned_and_added_up_with_one_shuffle(spark):
@@ -23,3 +23,13 @@ def test_more_rows_are_gathered_into_more_tasks(spark, tiny_pieces, monkeypatch)
     monkeypatch.setattr(pieces, "IN_MEMORY_ROWS", 100)
     tasks = 4 * spark.sparkContext.defaultParallelism
     assert pieces.gather_keys(spark.range(100 * tasks), ["id"]).rdd.getNumPartitions() > 0.8 * tasks
+
+
+def test_demand_meets_the_many_tasks_of_generation_without_a_second_shuffle(spark, tiny_pieces, monkeypatch):
+    monkeypatch.setattr(pieces, "IN_MEMORY_ROWS", 10)
+    hours = range(100 + 20 * spark.sparkContext.defaultParallelism)
+    generation = frame(spark, BRONZE_GENERATION, [generation_row(at, "NG", 1) for at in hours])
+    features = gold.features_from_bronze(frame(spark, BRONZE_DEMAND, [demand_row(3, 5)]), generation)
+    joined = features.select("demand_mwh", "total_gen_mwh")
+    assert plan_of(joined).count("Exchange") == 2
+    assert joined.collect() == [(5, 1)]
