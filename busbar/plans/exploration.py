@@ -35,9 +35,9 @@ SAMPLED_COLUMNS = ("demand_mwh", "temperature_2m", "wind_speed_10m", "shortwave_
 DEMAND_BINS = {"demand_mwh": 40, "demand_log": 40, "demand_vs_roll_mean": 50}
 
 
-def describe_features(gold: DataFrame) -> DataFrame:
+def describe_features(gold: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of the key columns."""
-    return distributions.describe(gold, KEY_COLUMNS)
+    return distributions.describe(gold, KEY_COLUMNS, known=known)
 
 
 def approx_feature_quartiles(gold: DataFrame) -> DataFrame:
@@ -45,20 +45,22 @@ def approx_feature_quartiles(gold: DataFrame) -> DataFrame:
     return distributions.approximate_quartiles(gold, KEY_COLUMNS).drop("null_count")
 
 
-def _histograms_with_median(gold: DataFrame, bins: Mapping[str, int]) -> DataFrame:
-    counted = distributions.column_frequencies(gold, list(bins))
+def _histograms_with_median(gold: DataFrame, bins: Mapping[str, int], known: DataFrame | None) -> DataFrame:
+    counted = distributions.column_frequencies(gold, list(bins), known=known)
     binned = distributions.histograms(counted, "feature", bins)
     return binned.join(distributions.quantiles(counted, "feature", {"median": 0.5}), "feature")
 
 
-def demand_histograms(gold: DataFrame) -> DataFrame:
+def demand_histograms(gold: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Histograms and medians of demand, log demand and the demand ratio."""
-    return _histograms_with_median(gold, DEMAND_BINS)
+    return _histograms_with_median(gold, DEMAND_BINS, known)
 
 
-def feature_histograms(gold: DataFrame, columns: Sequence[str] = HISTOGRAM_COLUMNS, bins: int = 35) -> DataFrame:
+def feature_histograms(
+    gold: DataFrame, columns: Sequence[str] = HISTOGRAM_COLUMNS, bins: int = 35, known: DataFrame | None = None
+) -> DataFrame:
     """A histogram and the median of each column, without its nulls."""
-    return _histograms_with_median(gold, dict.fromkeys(columns, bins))
+    return _histograms_with_median(gold, dict.fromkeys(columns, bins), known)
 
 
 def peak_histograms(gold: DataFrame, bins: int = 40) -> DataFrame:
@@ -67,14 +69,14 @@ def peak_histograms(gold: DataFrame, bins: int = 40) -> DataFrame:
     return distributions.histograms(counted, "is_peak_hour", {0: bins, 1: bins})
 
 
-def demand_outliers(gold: DataFrame) -> DataFrame:
+def demand_outliers(gold: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The readings outside the interquartile fences of demand over all regions. `gold` is read twice."""
-    return distributions.outlier_rows(gold.select("timestamp", "region", TARGET), TARGET)
+    return distributions.outlier_rows(gold.select("timestamp", "region", TARGET), TARGET, known=known)
 
 
-def demand_box_stats(gold: DataFrame) -> DataFrame:
+def demand_box_stats(gold: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Quartiles, fences, whiskers and outlier share of demand over all regions."""
-    return distributions.box_stats(gold, TARGET)
+    return distributions.box_stats(gold, TARGET, known=known)
 
 
 def weather_demand_sample(gold: DataFrame, size: int = 5000, seed: int = 42) -> DataFrame:
@@ -205,6 +207,9 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "weekend_pivot": weekend_pivot,
     "weather_demand_sample": weather_demand_sample,
 }
+# These reports take the `known` frequencies of the counted columns, so that one pass over gold serves them all.
+_FROM_FREQUENCIES = (describe_features, demand_histograms, feature_histograms, demand_outliers, demand_box_stats)
+_COUNTED_COLUMNS = sorted({*KEY_COLUMNS, *HISTOGRAM_COLUMNS, *DEMAND_BINS})
 
 
 def run(warehouse: Warehouse) -> DataFrame:
@@ -213,10 +218,12 @@ def run(warehouse: Warehouse) -> DataFrame:
     The gold table's files are listed once, so all reports see the same rows.
     """
     gold = warehouse.rewritable(GOLD_FEATURES).read_existing()
-    gold_rows = gold.count()
+    gold_rows, known = gold.count(), distributions.column_frequencies(gold, _COUNTED_COLUMNS)
 
     def store(name: str) -> dict:
-        stored = warehouse.save(f"reports/{name}", REPORTS[name](gold))
+        report = REPORTS[name]
+        rows = report(gold, known=known) if report in _FROM_FREQUENCIES else report(gold)
+        stored = warehouse.save(f"reports/{name}", rows)
         return {"report": name, "row_count": stored.count(), "gold_rows": gold_rows}
 
     listing = map_concurrently(warehouse.spark, store, REPORTS)
