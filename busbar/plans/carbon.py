@@ -11,7 +11,8 @@ from busbar.models.ensemble import feature_array
 from busbar.models.split import IS_TEST, IS_TRAIN, Split
 from busbar.operators.frames import summarize, with_formulas
 from busbar.operators.ordering import running_totals
-from busbar.runtime import materialize, run_concurrently, store
+from busbar.operators.pieces import WEEK, gather_keys, gather_sized, gather_weeks
+from busbar.runtime import run_concurrently, store
 from busbar.schemas import READING_KEY
 from busbar.storage.warehouse import Warehouse
 
@@ -42,7 +43,9 @@ _FEATURES = {
 
 
 def _per_hour(rows: DataFrame, **aggregates: str) -> DataFrame:
-    return summarize(with_formulas(rows, {"timestamp": times.start_of_hour("timestamp")}), READING_KEY, **aggregates)
+    """One row per region and clock hour. Rows that are gathered by week stay in their tasks."""
+    key = [*READING_KEY, WEEK] if WEEK in rows.columns else READING_KEY
+    return summarize(with_formulas(rows, {"timestamp": times.start_of_hour("timestamp")}), key, **aggregates).drop(WEEK)
 
 
 def hourly_intensity(generation: DataFrame, factors: DataFrame) -> DataFrame:
@@ -56,16 +59,18 @@ def hourly_intensity(generation: DataFrame, factors: DataFrame) -> DataFrame:
     return hourly.select("timestamp", "region", "generation_mwh", "gco2_per_kwh")
 
 
-def _with_earlier_hours(intensity: DataFrame, demand: DataFrame, weather: DataFrame) -> DataFrame:
+def _with_earlier_hours(intensity: DataFrame, demand: DataFrame, weather: DataFrame, size: int = 0) -> DataFrame:
     """Each hour of `intensity` and each hour a day after one, with all measures and their `<measure>_<hours>h`.
 
     One shuffle by region serves all of it. A region has one row per clock hour, so the calendar bounds its size.
+    `size` is about the number of rows in all.
     """
     rows = intensity.withColumn("wanted", F.lit(True))
     for other in (demand, weather):
         rows = rows.unionByName(other, allowMissingColumns=True)
     measures = {name: f"max(IF(ahead = 0, {name}, NULL))" for name in rows.drop(*READING_KEY, "wanted").columns}
-    copied = rows.repartition("region").selectExpr("*", "explode(IF(wanted, array(0, 24), array(0))) AS ahead")
+    gathered = gather_sized(rows, ["region"], size)
+    copied = gathered.selectExpr("*", "explode(IF(wanted, array(0, 24), array(0))) AS ahead")
     shifted = with_formulas(copied, {"timestamp": "timestamp + make_dt_interval(0, ahead)"})
     hourly = summarize(shifted, READING_KEY, wanted="max(wanted)", **measures)
     numbered = with_formulas(hourly, {"clock": "24L * unix_date(CAST(timestamp AS DATE)) + hour(timestamp)"})
@@ -79,13 +84,16 @@ def _with_earlier_hours(intensity: DataFrame, demand: DataFrame, weather: DataFr
 
 
 def model_rows(measured: DataFrame, demand: DataFrame, weather: DataFrame, split: Split = Split()) -> DataFrame:
-    """Every hour of `hourly_intensity` and every hour a day after one, with its `split` and the model's inputs."""
+    """Every hour of `hourly_intensity` and every hour a day after one, with its `split` and the model's inputs.
+
+    `weather` is read several times, and its size stands for that of the other two, which are read once.
+    """
     sources = (
         measured.selectExpr(*READING_KEY, "gco2_per_kwh AS intensity"),
         _per_hour(demand, demand="avg(demand_mwh)"),
-        _per_hour(weather, **{name: f"avg({formula})" for name, formula in _WEATHER.items()}),
+        _per_hour(gather_weeks(weather), **{name: f"avg({formula})" for name, formula in _WEATHER.items()}),
     )
-    rows = split.label(store(_with_earlier_hours(*sources), "carbon-rows"))
+    rows = split.label(store(_with_earlier_hours(*sources, size=len(sources) * weather.count()), "carbon-rows"))
 
     region_means = store(summarize(rows.where(IS_TRAIN), ["region"], region_mean="avg(intensity)"), "carbon-means")
     fallbacks = ("intensity_24h", "intensity_48h", "intensity_168h", "region_mean")
@@ -130,8 +138,9 @@ def green_windows(predictions: DataFrame, share: float = GREEN_SHARE) -> DataFra
     `window_end` is the end of the last hour. `saving_pct` compares the window with the mean of its days.
     `is_forecast` says that all its hours lie after those that the model was fitted to.
     """
-    day = "OVER (PARTITION BY region, CAST(timestamp AS DATE))"
-    green = predictions.selectExpr(
+    days = gather_keys(with_formulas(predictions, {"day": "CAST(timestamp AS DATE)"}), ["region", "day"])
+    day = "OVER (PARTITION BY region, day)"
+    green = days.selectExpr(
         *READING_KEY,
         "split",
         PREDICTED,
@@ -142,7 +151,7 @@ def green_windows(predictions: DataFrame, share: float = GREEN_SHARE) -> DataFra
     ).where(f"{PREDICTED} <= day_limit AND {PREDICTED} < least(day_mean, day_peak)")
 
     # Within a run of consecutive hours, the time minus the number of green hours so far stays the same.
-    numbered = running_totals(materialize(green), ["region"], ["timestamp"], ["hours"])
+    numbered = running_totals(store(green, "green-hours"), ["region"], ["timestamp"], ["hours"])
     return summarize(
         numbered.selectExpr("*", "timestamp - running_hours * INTERVAL '1' HOUR AS run"),
         ["region", "run"],
