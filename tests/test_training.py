@@ -128,6 +128,18 @@ def test_shared_fits_give_the_errors_of_separate_ones(task):
         assert trial.fold_mae[1] == pytest.approx(scored.selectExpr("avg(abs(label - prediction))").first()[0])
 
 
+def test_families_share_the_fit_of_each_fold_and_the_refit(warehouse, task, monkeypatch):
+    grids = [grid(SMALL, max_depth=(1, 2)), grid(replace(LEAF_LIMITED, trees=2), max_leaves=(2,))]
+    alone = cross_validate(task.training_set(), grids[1], task.folds).best
+    fits, boost = [], boosting._boost
+    monkeypatch.setattr(boosting, "_boost", lambda rows, settings: fits.append(len(settings)) or boost(rows, settings))
+    _, stumps = training.tune(ModelStore(warehouse, "demand"), task, grids).families
+
+    assert fits == [3, 3, 3, 2]
+    assert (stumps.search.best.number, stumps.search.best.fold_mae) == (1, pytest.approx(alone.fold_mae))
+    assert len(stumps.model.ensemble().roots) == 2
+
+
 def test_the_training_job_records_both_families_and_explains_the_winner(warehouse, readings):
     grids = [grid(SMALL, max_depth=(2, 4)), grid(replace(LEAF_LIMITED, trees=2), max_leaves=(2,))]
     baseline, deep, stump = training.run(warehouse, readings, ["a", "b"], grids).collect()
